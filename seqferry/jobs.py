@@ -378,3 +378,137 @@ def manifest_plan(spark: SparkSession, folder: str) -> DataFrame:
         entries.select("dataset", "rel_path", "sha256"), src, _t(spark, folder, "arch_objects"),
         _rules(spark, folder, "manifest_default"), MANIFEST_EXCLUDES,
     )
+
+
+# --- jobs that write --------------------------------------------------------------------------
+
+def _store(spark: SparkSession, folder: str, work: str):
+    from .sinks.archive import ArchiveStore
+
+    return ArchiveStore(spark, f"{work}/archive", _t(spark, folder, "arch_objects"), _t(spark, folder, "object_avus"))
+
+
+def copy_verified(spark: SparkSession, folder: str) -> DataFrame:
+    from .plans.transfer import copy_round
+
+    work = session.new_work_dir(spark, "copy_verified")
+    plan = _written(spark, _plan(spark, folder, QUIET_S), "copy_verified")
+    sources = inventory.source_files(_t(spark, folder, "src_entries"), with_content=True)
+    out = copy_round(spark, _store(spark, folder, work), plan, sources, 1, work, run_id=1)
+    return out.select("dataset", "rel_path", "round", "status", "bytes", "error")
+
+
+def transfer_with_retries(spark: SparkSession, folder: str) -> DataFrame:
+    from .plans import transfer
+
+    work = session.new_work_dir(spark, "transfer_with_retries")
+    plan = _written(spark, _plan(spark, folder, 0), "transfer_with_retries")
+    sources = inventory.source_files(_t(spark, folder, "src_entries"), with_content=True)
+    outcomes = transfer.transfer_with_retries(spark, _store(spark, folder, work), plan, sources, work, MAX_ROUNDS)
+    return transfer.final_outcomes(outcomes).select("dataset", "rel_path", "rounds", "status")
+
+
+def _gate_options(folder_age: bool) -> "ingest.GateOptions":
+    from .plans import ingest
+
+    return ingest.GateOptions(
+        as_of=AS_OF, name_regex=INGEST_NAME_REGEX, flag_pattern=COPY_FLAG, flag_age_s=COPY_FLAG_AGE_S,
+        folder_age=(MIN_AGE_S, READY_MAX_AGE_S) if folder_age else None,
+        complete_attr=COMPLETE_ATTR, complete_value=COMPLETE_VALUE,
+    )
+
+
+def ready_for_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    from .plans import ingest
+
+    options = _gate_options(folder_age=True)
+    gated = ingest.gate_runs(
+        _runs(spark, folder), _t(spark, folder, "src_entries"), _t(spark, folder, "object_avus"),
+        _required(spark, folder), options,
+    )
+    return gated.select("dataset", "status")
+
+
+def ingest_search_run(spark: SparkSession, folder: str) -> DataFrame:
+    from .plans import ingest
+
+    work = session.new_work_dir(spark, "ingest_search_run")
+    return ingest.ingest_search(
+        spark, _store(spark, folder, work), _t(spark, folder, "src_entries"), _runs(spark, folder),
+        _required(spark, folder), attrs.templates_for(_t(spark, folder, "attr_templates"), PROFILE),
+        _rules(spark, folder, "scan_default"), PLAN_EXCLUDES, _gate_options(folder_age=False), work,
+        quiet_s=0, max_rounds=MAX_ROUNDS,
+    )
+
+
+def ingest_single_run(spark: SparkSession, folder: str) -> DataFrame:
+    from .plans import ingest
+
+    work = session.new_work_dir(spark, "ingest_single_run")
+    return ingest.ingest_single(
+        spark, _store(spark, folder, work), _t(spark, folder, "src_entries"), HOT_RUN, ARCHIVE_ROOT + "/",
+        _rules(spark, folder, "scan_default"), PLAN_EXCLUDES, AS_OF, work,
+        complete_attr=COMPLETE_ATTR, complete_value=COMPLETE_VALUE, max_rounds=MAX_ROUNDS,
+    )
+
+
+def mark_completed_runs(spark: SparkSession, folder: str) -> DataFrame:
+    from .plans import ingest
+
+    work = session.new_work_dir(spark, "mark_completed_runs")
+    verdicts = reports.dataset_verdict(_t(spark, folder, "copy_results"))
+    templates = attrs.templates_for(_t(spark, folder, "attr_templates"), PROFILE)
+    table = ingest.mark_completed_runs(_store(spark, folder, work), verdicts, templates, AS_OF)
+    roots = verdicts.filter(F.col("verdict") == "success").select(archive_root(F.col("dataset")).alias("path")).distinct()
+    return table.join(roots, "path", "left_semi").select("path", "attr", "value", "units").distinct()
+
+
+def create_text_manifests(spark: SparkSession, folder: str) -> DataFrame:
+    from .plans import checksums
+
+    work = session.new_work_dir(spark, "create_text_manifests")
+    return checksums.create_text_manifests(spark, _t(spark, folder, "src_entries"), f"{work}/runs", work)
+
+
+def create_json_manifests(spark: SparkSession, folder: str) -> DataFrame:
+    from .plans import checksums
+
+    work = session.new_work_dir(spark, "create_json_manifests")
+    return checksums.create_json_manifests(spark, _t(spark, folder, "src_entries"), f"{work}/runs", work)
+
+
+def backfill_manifests(spark: SparkSession, folder: str) -> DataFrame:
+    from .plans import checksums
+
+    work = session.new_work_dir(spark, "backfill_manifests")
+    return checksums.backfill_manifests(
+        spark, _t(spark, folder, "src_entries"), "RTAComplete.txt", MANIFEST_PATTERN, f"{work}/runs", work
+    )
+
+
+def write_manifest_text(spark: SparkSession, folder: str) -> DataFrame:
+    from .plans import checksums
+
+    work = session.new_work_dir(spark, "write_manifest_text")
+    lines = checksums.manifest_lines(inventory.hash_content(_t(spark, folder, "src_entries")))
+    lines = _written(spark, lines, "write_manifest_text", "lines")
+    checksums.write_text_manifests(spark, lines, f"{work}/runs", work)
+    return lines.select("dataset", "rel_path", "line")
+
+
+def write_manifest_json(spark: SparkSession, folder: str) -> DataFrame:
+    from .plans import checksums
+
+    work = session.new_work_dir(spark, "write_manifest_json")
+    hashes = inventory.hash_content(_t(spark, folder, "src_entries")).select("dataset", "rel_path", "sha256")
+    return checksums.json_documents(spark, hashes, f"{work}/runs", work)
+
+
+def export_objects(spark: SparkSession, folder: str) -> DataFrame:
+    from .plans import export
+
+    work = session.new_work_dir(spark, "export_objects")
+    return export.export_objects(
+        spark, _t(spark, folder, "export_requests"), _t(spark, folder, "object_avus"), _t(spark, folder, "arch_objects"),
+        "/export", 4, f"{work}/files", work,
+    )

@@ -14,6 +14,9 @@ from ..functions.paths import ARCHIVE_ROOT, archive_path
 
 
 def with_archive_path(files: DataFrame, root: str = ARCHIVE_ROOT) -> DataFrame:
+    """Adds the search-mode archive path, unless the files already name their destination."""
+    if "dst_path" in files.columns:
+        return files
     return files.withColumn("dst_path", archive_path(F.col("dataset"), F.col("rel_path"), root))
 
 

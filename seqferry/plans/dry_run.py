@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.digests import sha256_hex
-from ..functions.paths import ARCHIVE_ROOT, archive_path
 from ..operators.diff import digest_action, resolve_digests
 from ..operators.filters import excluded, settled
 from ..operators.rules import Rule, file_verdict
@@ -23,15 +22,13 @@ def select_files(files: DataFrame, excludes: Sequence[str], rules: list[Rule]) -
     return files.filter(~excluded(F.col("rel_path"), excludes) & file_verdict(F.col("rel_path"), rules))
 
 
-def plan_transfer(files: DataFrame, arch_objects: DataFrame, as_of: int, quiet_s: int,
-                  archive: str = ARCHIVE_ROOT) -> DataFrame:
+def plan_transfer(files: DataFrame, arch_objects: DataFrame, as_of: int, quiet_s: int) -> DataFrame:
     """Action per selected file: defer unsettled files, else compare digests with the archive.
 
-    `files` has dataset, rel_path, size, mtime and `sha256` of the bytes.
+    `files` has dataset, rel_path, size, mtime and `sha256` of the bytes, and
+    optionally `dst_path`; without it files go to the search-mode archive path.
     """
     resolved = resolve_digests(files, None, destination_digests(arch_objects))
-    if archive != ARCHIVE_ROOT:
-        resolved = resolved.withColumn("dst_path", archive_path(F.col("dataset"), F.col("rel_path"), archive))
     action = F.when(~settled(F.col("mtime"), quiet_s, as_of), "defer").otherwise(digest_action())
     return resolved.select("dataset", "rel_path", "dst_path", "size", action.alias("action"))
 
