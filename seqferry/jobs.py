@@ -512,3 +512,44 @@ def export_objects(spark: SparkSession, folder: str) -> DataFrame:
         spark, _t(spark, folder, "export_requests"), _t(spark, folder, "object_avus"), _t(spark, folder, "arch_objects"),
         "/export", 4, f"{work}/files", work,
     )
+
+
+# --- streams -------------------------------------------------------------------------------------
+
+def stream_quiet_datasets(spark: SparkSession, folder: str) -> DataFrame:
+    from .sources.tables import read_table_stream
+    from .streaming import quiet
+
+    work = session.new_work_dir(spark, "stream_quiet_datasets")
+    return quiet.stream_quiet_datasets(spark, read_table_stream(spark, folder, "fs_events"), f"{work}/sessions",
+                                       f"{work}/checkpoint")
+
+
+def stream_progress(spark: SparkSession, folder: str) -> DataFrame:
+    from .sources.tables import read_table_stream
+    from .streaming import progress
+
+    work = session.new_work_dir(spark, "stream_progress")
+    return progress.stream_progress(spark, read_table_stream(spark, folder, "copy_results"), f"{work}/totals",
+                                    f"{work}/checkpoint")
+
+
+def stream_late_events(spark: SparkSession, folder: str) -> DataFrame:
+    from .sources.tables import read_table_stream
+    from .streaming import late_events
+
+    work = session.new_work_dir(spark, "stream_late_events")
+    return late_events.stream_late_events(spark, read_table_stream(spark, folder, "fs_events"), f"{work}/state",
+                                          f"{work}/checkpoint", COPY_FLAG)
+
+
+def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    from .sources.tables import read_table_stream
+    from .streaming import ingest
+
+    work = session.new_work_dir(spark, "stream_ingest")
+    return ingest.stream_ingest(
+        spark, read_table_stream(spark, folder, "fs_events"), _t(spark, folder, "src_entries"),
+        _store(spark, folder, work), _rules(spark, folder, "scan_default"), PLAN_EXCLUDES,
+        f"{work}/state", f"{work}/checkpoint", COPY_FLAG, COMPLETE_ATTR, COMPLETE_VALUE, MAX_ROUNDS,
+    )
