@@ -22,8 +22,8 @@ def spark() -> SparkSession:
         .config("spark.driver.memory", "8g")
     )
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
+    if not session.conf.get("spark.checkpoint.dir", None) and session.sparkContext.getCheckpointDir() is None:
+        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     session.sparkContext.setLogLevel("ERROR")
     configure(session)
     yield session
