@@ -31,24 +31,56 @@ def _self_entries(manifests: DataFrame) -> DataFrame:
     )
 
 
+def _path_rows(manifest_files: DataFrame, with_self: bool) -> DataFrame:
+    """All manifests parsed once: one row per (manifest, path) with its winning digest.
+
+    `n` counts the clean lines naming the path, `listed` those the manifest
+    itself holds (not the added entry for the manifest file), `bad` the
+    defective ones and `unsafe` those escaping the run.
+    """
+    rows = parse_manifests(manifest_files)
+    if with_self:
+        rows = rows.unionByName(_self_entries(parsed_manifest_list(manifest_files)))
+    clean = F.col("error").isNull()
+    return rows.groupBy(*MANIFEST_KEY, "format", "rel_path").agg(
+        F.count_if(clean).alias("n"),
+        F.count_if(clean & (F.col("pos") >= 0)).alias("listed"),
+        F.count_if(~clean).alias("bad"),
+        F.count_if(F.col("error") == "unsafe_path").alias("unsafe"),
+        F.max_by(F.when(clean, F.col("sha256")), F.when(clean, F.col("pos"))).alias("sha256"),
+    )
+
+
+def _verdicts(path_rows: DataFrame) -> DataFrame:
+    """Per manifest: rejected (a bad line, malformed JSON or a path repeated outside text),
+    whether any line escapes the run, whether any text line is bad, and its entry count."""
+    defect = (F.col("bad") > 0) | ((F.col("format") != "text") & (F.col("n") > 1))
+    return path_rows.groupBy(*MANIFEST_KEY).agg(
+        F.bool_or(defect).alias("rejected"),
+        F.bool_or(F.col("unsafe") > 0).alias("unsafe"),
+        F.bool_or((F.col("format") == "text") & (F.col("bad") > 0)).alias("text_bad"),
+        F.count_if(F.col("n") > 0).alias("entries"),
+    )
+
+
 def _resolve(manifest_files: DataFrame, with_self: bool) -> tuple[DataFrame, DataFrame]:
     """Entries of accepted manifests and the list of accepted manifests.
 
     A manifest with a parse error is rejected; so is a JSON or sample
     manifest naming a path twice.  In a text manifest the last line wins.
+    The verdict per manifest is an aggregate of the parsed rows, so
+    rejection costs one small join instead of a second pass over the text.
     """
-    manifests = parsed_manifest_list(manifest_files)
-    rows = parse_manifests(manifest_files)
-    if with_self:
-        rows = rows.unionByName(_self_entries(manifests))
-    failed = rows.filter(F.col("error").isNotNull()).select(*MANIFEST_KEY).distinct()
-    grouped = rows.filter(F.col("error").isNull()).groupBy(*MANIFEST_KEY, "format", "rel_path").agg(
-        F.count(F.lit(1)).alias("n"), F.max_by("sha256", "pos").alias("sha256")
+    path_rows = _path_rows(manifest_files, with_self)
+    verdicts = _verdicts(path_rows)
+    accepted = parsed_manifest_list(manifest_files).join(
+        verdicts.filter(F.col("rejected")).select(*MANIFEST_KEY), MANIFEST_KEY, "left_anti"
+    )
+    entries = (
+        path_rows.filter(F.col("n") > 0)
+        .join(verdicts.filter(~F.col("rejected")).select(*MANIFEST_KEY), MANIFEST_KEY, "left_semi")
+        .select(*ENTRY_KEY, "format", "sha256")
     )
-    repeated = grouped.filter((F.col("format") != "text") & (F.col("n") > 1)).select(*MANIFEST_KEY).distinct()
-    rejected = failed.unionByName(repeated).distinct()
-    accepted = manifests.join(rejected, MANIFEST_KEY, "left_anti")
-    entries = grouped.join(rejected, MANIFEST_KEY, "left_anti").select(*ENTRY_KEY, "format", "sha256")
     return entries, accepted
 
 
@@ -119,34 +151,39 @@ def manifest_status(src_entries: DataFrame, manifest_files: DataFrame, pattern:
 
     Status is the locating status when not `ok`; then `unreadable` for a
     manifest without readable body, `unsafe_path`, `invalid` (a bad line,
-    malformed JSON or a repeated path), `empty`, or `ok`.
+    malformed JSON or a repeated path), `empty`, or `ok`.  Entries include
+    the manifest file itself; missing sources count only the paths the
+    manifest lists.  Every manifest is parsed once for all of these.
     """
     located = locate_manifests(src_entries, pattern)
     known = manifest_files.select(*MANIFEST_KEY, F.col("body").isNotNull().alias("has_body")).distinct()
-    lines = parse_text_manifests(manifest_files).filter(F.col("error").isNotNull()).groupBy(*MANIFEST_KEY).agg(
-        F.bool_or(F.col("error") == "unsafe_path").alias("unsafe")
-    )
-    entries = add_manifest_entry(manifest_files)
-    per_manifest = entries.groupBy(*MANIFEST_KEY).agg(
-        F.count_if(F.col("status") == "ok").alias("entries"), F.bool_or(F.col("status") == "empty").alias("empty")
+    path_rows = _path_rows(manifest_files, with_self=True)
+    verdicts = parsed_manifest_list(manifest_files).join(_verdicts(path_rows), MANIFEST_KEY, "left").select(
+        *MANIFEST_KEY,
+        F.lit(True).alias("parsed"),
+        F.coalesce("rejected", F.lit(False)).alias("rejected"),
+        F.coalesce("unsafe", F.lit(False)).alias("unsafe"),
+        F.coalesce("text_bad", F.lit(False)).alias("text_bad"),
+        F.coalesce("entries", F.lit(0)).alias("entries"),
     )
+    files = src_entries.filter(~F.col("is_dir")).select("dataset", "rel_path").distinct()
     missing = (
-        find_missing_sources(resolve_manifest_duplicates(manifest_files), src_entries)
+        path_rows.filter(F.col("listed") > 0)
+        .join(files, ["dataset", "rel_path"], "left_anti")
         .groupBy(*MANIFEST_KEY)
         .agg(F.count(F.lit(1)).alias("missing_sources"))
     )
     joined = (
         located.join(known, MANIFEST_KEY, "left")
-        .join(lines, MANIFEST_KEY, "left")
-        .join(per_manifest, MANIFEST_KEY, "left")
+        .join(verdicts, MANIFEST_KEY, "left")
         .join(missing, MANIFEST_KEY, "left")
     )
     status = (
         F.when(F.col("status") != "ok", F.col("status"))
         .when(~F.coalesce("has_body", F.lit(False)), "unreadable")
-        .when(F.coalesce("unsafe", F.lit(False)), "unsafe_path")
-        .when(F.col("unsafe").isNotNull() | F.col("entries").isNull(), "invalid")
-        .when(F.coalesce("empty", F.lit(False)), "empty")
+        .when(F.col("unsafe"), "unsafe_path")
+        .when(F.col("text_bad") | F.col("rejected") | F.col("parsed").isNull(), "invalid")
+        .when(F.col("entries") == 0, "empty")
         .otherwise("ok")
     )
     return joined.select(

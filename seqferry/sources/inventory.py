@@ -20,21 +20,22 @@ from ..functions.paths import glob_regex, run_name
 ENTRY_KEY = ["dataset", "rel_path"]
 
 
-def _latest_order() -> Column:
-    # Greatest mtime first (nulls lowest), then greatest size; the remaining
-    # fields only make the choice deterministic among equally ranked rows.
-    return F.struct(
-        F.col("mtime"),
-        F.col("size"),
-        F.col("is_dir"),
-        F.col("readable"),
-        F.xxhash64("content"),
-    )
+def _latest_order(columns: Sequence[str]) -> Column:
+    # Greatest mtime first (nulls lowest), then greatest size; the other
+    # picked columns only make the choice deterministic among equally ranked
+    # rows.  Bytes enter the ordering as a hash, and only when they are
+    # picked, so a listing that does not ask for content never reads it.
+    rest = [
+        F.xxhash64(c) if c == "content" else F.col(c)
+        for c in ["is_dir", "readable", *columns]
+        if c not in ("mtime", "size")
+    ]
+    return F.struct(F.col("mtime"), F.col("size"), *rest)
 
 
 def pick_latest(entries: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per (dataset, rel_path): the listing row that stands for the path."""
-    picked = entries.groupBy(*ENTRY_KEY).agg(F.max_by(F.struct(*columns), _latest_order()).alias("_row"))
+    picked = entries.groupBy(*ENTRY_KEY).agg(F.max_by(F.struct(*columns), _latest_order(columns)).alias("_row"))
     return picked.select(*ENTRY_KEY, *[F.col(f"_row.{c}").alias(c) for c in columns])
 
 

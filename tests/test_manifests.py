@@ -114,3 +114,36 @@ def test_duplicates_and_self_entry(spark):
         (f"{RUN}/empty.txt", "empty.txt"): (None, "ok"),
         (f"{RUN}/lists_self.txt", "lists_self.txt"): ("hh", "ok"),
     }
+
+
+def test_manifest_status_per_run(spark):
+    from seqferry.operators.manifest_checks import manifest_status
+
+    # Made-up runs: one manifest of each kind of defect, plus a clean one.
+    runs = {name: f"/mnt/seq/x/{name}" for name in ("clean", "empty", "badline", "unsafe", "broken", "nomani")}
+    entries = []
+    for name, run in runs.items():
+        entries.append((run, ".", True, 0, 1, True))
+        if name != "nomani":
+            entries.append((run, "sha256sums.txt", False, 10, 1, True))
+    entries.append((runs["clean"], "a.txt", False, 1, 1, True))
+    src = spark.createDataFrame(entries, "dataset string, rel_path string, is_dir boolean, size bigint, "
+                                         "mtime bigint, readable boolean")
+    bodies = {
+        "clean": ("text", "aa  a.txt\nbb  gone.txt\n"),
+        "empty": ("text", ""),
+        "badline": ("text", "aa  a.txt\nno separator\n"),
+        "unsafe": ("text", "aa  ../a.txt\n"),
+        "broken": ("json", "{not json"),
+    }
+    mf = manifests(spark, *[(f"{runs[n]}/sha256sums.txt", runs[n], f, b) for n, (f, b) in bodies.items()])
+    got = {r.dataset.rsplit("/", 1)[1]: (r.status, r.entries, r.missing_sources)
+           for r in manifest_status(src, mf, "sha256sums.txt").collect()}
+    assert got == {
+        "clean": ("ok", 3, 1),
+        "empty": ("ok", 1, 0),
+        "badline": ("invalid", 0, 0),
+        "unsafe": ("unsafe_path", 0, 0),
+        "broken": ("invalid", 0, 0),
+        "nomani": ("missing", 0, 0),
+    }
