@@ -72,70 +72,86 @@ def _rules(spark: SparkSession, folder: str, rule_set: str) -> list[rules.Rule]:
 # --- sources -----------------------------------------------------------------
 
 def scan_tree(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean inventory of the source listing: one row per entry, with whether its run listed cleanly."""
     return inventory.scan_tree(_t(spark, folder, "src_entries"))
 
 
 def discover_datasets(spark: SparkSession, folder: str) -> DataFrame:
+    """Run folders at the configured depth below a source root whose root folder is readable."""
     return _runs(spark, folder)
 
 
 def glob_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Entries of every run whose relative path fits the log-file wildcard."""
     return inventory.glob_files(_t(spark, folder, "src_entries"), LOG_PATTERN)
 
 
 def hash_content(spark: SparkSession, folder: str) -> DataFrame:
+    """SHA-256 and byte length of each readable source file."""
     return inventory.hash_content(_t(spark, folder, "src_entries"))
 
 
 def read_catalog_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """The archive catalog with stored digests decoded to lower-case hex."""
     return catalog.read_catalog_digests(_t(spark, folder, "arch_objects"))
 
 
 def compute_missing_catalog_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive objects lacking a usable stored digest, hashed from their stored bytes."""
     return catalog.compute_missing_catalog_digests(_t(spark, folder, "arch_objects"))
 
 
 def parse_text_manifests(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of every text manifest as path and digest, or the reason it is unusable."""
     return manifests.parse_text_manifests(_t(spark, folder, "manifest_files"))
 
 
 def parse_json_manifests(spark: SparkSession, folder: str) -> DataFrame:
+    """Every data object of every generic JSON manifest with its hex digest."""
     return manifests.parse_json_manifests(_t(spark, folder, "manifest_files"))
 
 
 def parse_sample_manifests(spark: SparkSession, folder: str) -> DataFrame:
+    """Every read file of every sample delivery manifest with its path inside the run."""
     return manifests.parse_sample_manifests(_t(spark, folder, "manifest_files"))
 
 
 def validate_manifests(spark: SparkSession, folder: str) -> DataFrame:
+    """Schema violations of JSON and sample manifests, one row per distinct violation."""
     return manifests.validate_manifests(_t(spark, folder, "manifest_files"))
 
 
 # --- manifests -----------------------------------------------------------------
 
 def resolve_manifest_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean entries of accepted manifests; repeated text lines resolve to the last one."""
     return manifest_checks.resolve_manifest_duplicates(_t(spark, folder, "manifest_files"))
 
 
 def add_manifest_entry(spark: SparkSession, folder: str) -> DataFrame:
+    """Manifest entries plus the manifest file itself when it lies inside its run."""
     return manifest_checks.add_manifest_entry(_t(spark, folder, "manifest_files"))
 
 
 def locate_manifests(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run, the one readable manifest matching the pattern, or why there is none."""
     return manifest_checks.locate_manifests(_t(spark, folder, "src_entries"), MANIFEST_PATTERN)
 
 
 def find_missing_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Manifest entries naming a file its run does not have."""
     entries = manifest_checks.resolve_manifest_duplicates(_t(spark, folder, "manifest_files"))
     return manifest_checks.find_missing_sources(entries, _t(spark, folder, "src_entries"))
 
 
 def manifest_digest_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    """Manifest entries whose digest disagrees with the bytes on the source."""
     entries = manifest_checks.resolve_manifest_duplicates(_t(spark, folder, "manifest_files"))
     return manifest_checks.manifest_digest_mismatches(entries, _t(spark, folder, "src_entries"))
 
 
 def manifest_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run, whether its manifest is usable, with entry and missing-source counts."""
     return manifest_checks.manifest_status(
         _t(spark, folder, "src_entries"), _t(spark, folder, "manifest_files"), MANIFEST_PATTERN
     )
@@ -144,30 +160,36 @@ def manifest_status(spark: SparkSession, folder: str) -> DataFrame:
 # --- filters and rules ---------------------------------------------------------------
 
 def filter_dataset_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Discovered runs whose base name matches the run-name pattern, ignoring case."""
     return filters.filter_dataset_names(_runs(spark, folder), RUN_NAME_REGEX).select("dataset", "name")
 
 
 def exclude_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Source files left after dropping temporary and partial-copy paths."""
     return filters.exclude_paths(inventory.file_keys(_t(spark, folder, "src_entries")), SCAN_EXCLUDES)
 
 
 def apply_dir_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the directory rules of a rule set keep each source directory."""
     src = _t(spark, folder, "src_entries")
     dirs = src.filter(F.col("is_dir") & (F.col("rel_path") != ".")).select("dataset", "rel_path").distinct()
     return rules.apply_dir_rules(dirs, _rules(spark, folder, "interop_only"))
 
 
 def apply_file_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the scan rule set keeps each source file."""
     files = inventory.file_keys(_t(spark, folder, "src_entries"))
     return rules.apply_file_rules(files, _rules(spark, folder, "scan_default"))
 
 
 def find_rule_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Source files matched by more than one file-name rule."""
     files = inventory.file_keys(_t(spark, folder, "src_entries"))
     return rules.find_rule_conflicts(files, _rules(spark, folder, "manifest_default"))
 
 
 def filter_settled_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each source file has been quiet long enough to copy."""
     files = inventory.source_files(_t(spark, folder, "src_entries"))
     return filters.filter_settled_files(files, QUIET_S, AS_OF).select("dataset", "rel_path", "eligible")
 
@@ -175,18 +197,22 @@ def filter_settled_files(spark: SparkSession, folder: str) -> DataFrame:
 # --- gates --------------------------------------------------------------------------
 
 def folder_mtime(spark: SparkSession, folder: str) -> DataFrame:
+    """Newest file modification time below every source directory."""
     return gates.folder_mtime(_t(spark, folder, "src_entries"))
 
 
 def gate_folder_age(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs whose newest file is neither too recent nor too old."""
     return gates.gate_folder_age(_runs(spark, folder), _t(spark, folder, "src_entries"), MIN_AGE_S, MAX_AGE_S, AS_OF)
 
 
 def gate_flag_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs carrying a completion flag file whose newest copy is old enough."""
     return gates.gate_flag_file(_runs(spark, folder), _t(spark, folder, "src_entries"), FLAG_PATTERN, FLAG_AGE_S, AS_OF)
 
 
 def gate_not_complete(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs whose archive root is not yet marked complete."""
     return gates.gate_not_complete(
         _dst_runs(spark, folder), _t(spark, folder, "object_avus"), COMPLETE_ATTR, COMPLETE_VALUE
     ).select("dataset", "dst_root")
@@ -197,21 +223,25 @@ def _required(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gate_timestamps(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run and required timestamp attribute: present, numeric and old enough, or why not."""
     return gates.gate_timestamps(
         _dst_runs(spark, folder), _t(spark, folder, "object_avus"), _required(spark, folder), AS_OF
     )
 
 
 def map_destinations(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive root of every discovered run, with base-name collisions flagged."""
     return _dst_runs(spark, folder)
 
 
 def map_destination_single(spark: SparkSession, folder: str) -> DataFrame:
+    """Destination paths of the hot run's files when it is imported on its own."""
     files = inventory.file_keys(_t(spark, folder, "src_entries"))
     return layout.map_destination_single(files, HOT_RUN, "/arch/incoming")
 
 
 def strip_parent_dirs(spark: SparkSession, folder: str) -> DataFrame:
+    """Export path of every archive object with its leading folders removed."""
     return layout.strip_parent_dirs(catalog.archive_objects(_t(spark, folder, "arch_objects")), 4, "/export")
 
 
@@ -222,12 +252,14 @@ def _files_and_catalog(spark: SparkSession, folder: str) -> tuple[DataFrame, Dat
 
 
 def diff_size_mtime(spark: SparkSession, folder: str) -> DataFrame:
+    """Copy, replace or skip per source file, judged by size and modification time."""
     src, arch = _files_and_catalog(spark, folder)
     out = diffs.diff_size_mtime(inventory.source_files(src), catalog.read_catalog_digests(arch))
     return out.select("dataset", "rel_path", "action")
 
 
 def diff_checksum(spark: SparkSession, folder: str) -> DataFrame:
+    """Copy, replace or skip per source file, judged by SHA-256 of the bytes alone."""
     src, arch = _files_and_catalog(spark, folder)
     files = inventory.source_file_digests(src).withColumnRenamed("sha256", "src_sha256")
     stored = catalog.archive_objects(arch).select("path", F.sha2("content", 256).alias("dst_sha256"))
@@ -235,6 +267,7 @@ def diff_checksum(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def diff_exists(spark: SparkSession, folder: str) -> DataFrame:
+    """Copy or skip per source file, judged only by presence in the archive."""
     src, arch = _files_and_catalog(spark, folder)
     out = diffs.diff_exists(inventory.file_keys(src), catalog.archive_objects(arch).select("path"))
     return out.select("dataset", "rel_path", "action")
@@ -248,6 +281,7 @@ def _single_manifest_entries(manifest_files: DataFrame) -> DataFrame:
 
 
 def resolve_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Source and destination digest per source file, preferring trusted stored values."""
     src, arch = _files_and_catalog(spark, folder)
     listed = _single_manifest_entries(_t(spark, folder, "manifest_files")).select(
         "dataset", "rel_path", F.col("sha256").alias("manifest_sha256")
@@ -257,6 +291,7 @@ def resolve_digests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_worklists(spark: SparkSession, folder: str) -> DataFrame:
+    """Scanned and manifest-listed files as one keyed work list; the manifest row wins."""
     src = _t(spark, folder, "src_entries")
     scanned = dry_run.select_files(inventory.file_keys(src), MANIFEST_EXCLUDES, _rules(spark, folder, "scan_default"))
     listed = dry_run.select_files(
@@ -269,26 +304,31 @@ def merge_worklists(spark: SparkSession, folder: str) -> DataFrame:
 # --- lookups and attributes ---------------------------------------------------------------
 
 def lookup_object_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive paths of objects carrying a requested object id."""
     return lookup.lookup_object_ids(_t(spark, folder, "export_requests"), _t(spark, folder, "object_avus"))
 
 
 def find_missing_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Requested object ids that no archive object carries."""
     return lookup.find_missing_ids(_t(spark, folder, "export_requests"), _t(spark, folder, "object_avus"))
 
 
 def merge_export_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Every archive path to export: found by id or requested by path."""
     requests = _t(spark, folder, "export_requests")
     found = lookup.lookup_object_ids(requests, _t(spark, folder, "object_avus"))
     return lookup.merge_export_requests(found, requests)
 
 
 def find_collections(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive collections outside the trash matching a name and attribute predicates."""
     return lookup.find_collections(
         _t(spark, folder, "object_avus"), "%_NV0%", [("ingest_complete", "=", "yes"), ("processed_at", ">", "1706000000")]
     )
 
 
 def render_attributes(spark: SparkSession, folder: str) -> DataFrame:
+    """Attributes each run would receive on success, with templates filled in."""
     templates = attrs.templates_for(_t(spark, folder, "attr_templates"), PROFILE)
     return attrs.render_attributes(_dst_runs(spark, folder), templates, AS_OF).select("dataset", "attr", "value")
 
@@ -302,10 +342,12 @@ def _successful_updates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_attributes(spark: SparkSession, folder: str) -> DataFrame:
+    """Attribute table after setting rendered attributes on successfully transferred runs."""
     return attrs.upsert_attributes(_t(spark, folder, "object_avus"), _successful_updates(spark, folder))
 
 
 def edit_attributes(spark: SparkSession, folder: str) -> DataFrame:
+    """Attribute table after removing one name everywhere and adding a value on complete runs."""
     avus = _t(spark, folder, "object_avus")
     targets = avus.filter(F.col("attr") == COMPLETE_ATTR).select("path").distinct()
     add = targets.select(
@@ -316,20 +358,24 @@ def edit_attributes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def default_attributes(spark: SparkSession, folder: str) -> DataFrame:
+    """Default completion attribute rows for collections that lack it."""
     return attrs.default_attributes(_t(spark, folder, "object_avus"), COMPLETE_ATTR, "no", "")
 
 
 # --- transfer reports ------------------------------------------------------------------------
 
 def dataset_verdict(spark: SparkSession, folder: str) -> DataFrame:
+    """Per transfer run and dataset: success when every file's last outcome is good."""
     return reports.dataset_verdict(_t(spark, folder, "copy_results"))
 
 
 def transfer_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Progress and throughput figures of each transfer run."""
     return reports.transfer_stats(_t(spark, folder, "copy_results"))
 
 
 def replan_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Files whose last attempt failed: retried next round, or dead-lettered after the last."""
     out = reports.replan_failures(_t(spark, folder, "copy_results"), MAX_ROUNDS)
     work = session.new_work_dir(spark, "replan_failures")
     out.filter(F.col("next") == "dead_letter").write.parquet(f"{work}/dead_letter")
@@ -353,14 +399,17 @@ def _written(spark: SparkSession, df: DataFrame, job: str, name: str = "plan") -
 
 
 def dry_run_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Transfer plan of every run without touching the archive: one action per candidate file."""
     return _written(spark, _plan(spark, folder, QUIET_S), "dry_run_plan")
 
 
 def plan_volume_by_action(spark: SparkSession, folder: str) -> DataFrame:
+    """Files, bytes and runs per action of the dry-run plan."""
     return dry_run.plan_volume_by_action(_plan(spark, folder, QUIET_S))
 
 
 def plan_directories(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive folders to create before copying the planned files."""
     plan = _plan(spark, folder, QUIET_S).filter(F.col("action").isin("copy", "replace"))
     planned = plan.select(archive_root(F.col("dataset")).alias("dst_root"), "rel_path")
     collections = catalog.archive_objects(_t(spark, folder, "arch_objects")).select("collection").distinct()
@@ -368,6 +417,7 @@ def plan_directories(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def manifest_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Transfer plan driven by usable manifests, including entries whose source is missing."""
     src, mf = _t(spark, folder, "src_entries"), _t(spark, folder, "manifest_files")
     usable = manifest_checks.manifest_status(src, mf, MANIFEST_PATTERN).filter(F.col("status") == "ok")
     located = manifest_checks.locate_manifests(src, MANIFEST_PATTERN).join(usable.select("dataset"), "dataset", "left_semi")
@@ -389,6 +439,7 @@ def _store(spark: SparkSession, folder: str, work: str):
 
 
 def copy_verified(spark: SparkSession, folder: str) -> DataFrame:
+    """One verified copy round of the dry-run plan into a fresh archive store."""
     from .plans.transfer import copy_round
 
     work = session.new_work_dir(spark, "copy_verified")
@@ -399,6 +450,7 @@ def copy_verified(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def transfer_with_retries(spark: SparkSession, folder: str) -> DataFrame:
+    """Copy rounds with retries until nothing fails or the round limit is reached."""
     from .plans import transfer
 
     work = session.new_work_dir(spark, "transfer_with_retries")
@@ -419,6 +471,7 @@ def _gate_options(folder_age: bool) -> "ingest.GateOptions":
 
 
 def ready_for_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Per discovered run, the first gate it fails, or ready."""
     from .plans import ingest
 
     options = _gate_options(folder_age=True)
@@ -430,6 +483,7 @@ def ready_for_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_search_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Discover, gate, plan, copy, verify and mark every run; one status row per run."""
     from .plans import ingest
 
     work = session.new_work_dir(spark, "ingest_search_run")
@@ -442,6 +496,7 @@ def ingest_search_run(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_single_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Import the hot run alone behind the completion gate; final outcome per file."""
     from .plans import ingest
 
     work = session.new_work_dir(spark, "ingest_single_run")
@@ -453,6 +508,7 @@ def ingest_single_run(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mark_completed_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Render and upsert completion attributes for runs whose last transfer succeeded."""
     from .plans import ingest
 
     work = session.new_work_dir(spark, "mark_completed_runs")
@@ -464,6 +520,7 @@ def mark_completed_runs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def create_text_manifests(spark: SparkSession, folder: str) -> DataFrame:
+    """Hash every file of every run and write one text manifest per run."""
     from .plans import checksums
 
     work = session.new_work_dir(spark, "create_text_manifests")
@@ -471,6 +528,7 @@ def create_text_manifests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def create_json_manifests(spark: SparkSession, folder: str) -> DataFrame:
+    """Hash every file of every run and write one JSON manifest document per run."""
     from .plans import checksums
 
     work = session.new_work_dir(spark, "create_json_manifests")
@@ -478,6 +536,7 @@ def create_json_manifests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def backfill_manifests(spark: SparkSession, folder: str) -> DataFrame:
+    """Write a text manifest for every flagged run that has none yet."""
     from .plans import checksums
 
     work = session.new_work_dir(spark, "backfill_manifests")
@@ -487,6 +546,7 @@ def backfill_manifests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_manifest_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the computed digests as one text manifest per run."""
     from .plans import checksums
 
     work = session.new_work_dir(spark, "write_manifest_text")
@@ -497,6 +557,7 @@ def write_manifest_text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_manifest_json(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the computed digests as one JSON manifest document per run."""
     from .plans import checksums
 
     work = session.new_work_dir(spark, "write_manifest_json")
@@ -505,6 +566,7 @@ def write_manifest_json(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_objects(spark: SparkSession, folder: str) -> DataFrame:
+    """Copy requested archive objects to the export folder without overwriting."""
     from .plans import export
 
     work = session.new_work_dir(spark, "export_objects")
@@ -517,6 +579,7 @@ def export_objects(spark: SparkSession, folder: str) -> DataFrame:
 # --- streams -------------------------------------------------------------------------------------
 
 def stream_quiet_datasets(spark: SparkSession, folder: str) -> DataFrame:
+    """From the change feed, emit each run once it has been quiet for the quiet period."""
     from .sources.tables import read_table_stream
     from .streaming import quiet
 
@@ -526,6 +589,7 @@ def stream_quiet_datasets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """Running totals per transfer run from outcomes read as a stream."""
     from .sources.tables import read_table_stream
     from .streaming import progress
 
@@ -535,6 +599,7 @@ def stream_progress(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_late_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Change events arriving for runs already declared complete by their flag file."""
     from .sources.tables import read_table_stream
     from .streaming import late_events
 
@@ -544,6 +609,7 @@ def stream_late_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Copy growing runs from the change feed, then verify and mark them once ready."""
     from .sources.tables import read_table_stream
     from .streaming import ingest
 

@@ -21,15 +21,14 @@ ENTRY_KEY = ["dataset", "rel_path"]
 
 
 def _latest_order(columns: Sequence[str]) -> Column:
-    # Greatest mtime first (nulls lowest), then greatest size; the other
-    # picked columns only make the choice deterministic among equally ranked
-    # rows.  Bytes enter the ordering as a hash, and only when they are
-    # picked, so a listing that does not ask for content never reads it.
-    rest = [
-        F.xxhash64(c) if c == "content" else F.col(c)
-        for c in ["is_dir", "readable", *columns]
-        if c not in ("mtime", "size")
-    ]
+    # Greatest mtime first (nulls lowest), then greatest size; then a row
+    # that is a directory, is readable and knows its bytes beats one that
+    # does not, and the greater digest decides the rest, so every job picks
+    # the same row.  Bytes enter the ordering only as their digest, and only
+    # when they are picked, so a listing that does not ask for content never
+    # reads it and no shuffle carries them twice.
+    keys = ["is_dir", "readable", *[c for c in columns if c not in ("mtime", "size", "is_dir", "readable")]]
+    rest = [F.sha2(F.col(c), 256) if c == "content" else F.col(c) for c in keys]
     return F.struct(F.col("mtime"), F.col("size"), *rest)
 
 
