@@ -101,6 +101,11 @@ def compute_missing_catalog_digests(spark: SparkSession, folder: str) -> DataFra
     return catalog.compute_missing_catalog_digests(_t(spark, folder, "arch_objects"))
 
 
+def stale_catalog_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive objects whose stored digest disagrees with their stored bytes."""
+    return catalog.stale_catalog_digests(_t(spark, folder, "arch_objects"))
+
+
 def parse_text_manifests(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of every text manifest as path and digest, or the reason it is unusable."""
     return manifests.parse_text_manifests(_t(spark, folder, "manifest_files"))
@@ -273,6 +278,13 @@ def diff_exists(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("dataset", "rel_path", "action")
 
 
+def archive_only_objects(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive objects of the search-mode tree that no source file accounts for."""
+    src, arch = _files_and_catalog(spark, folder)
+    runs = src.select("dataset").distinct()
+    return diffs.archive_only_objects(inventory.file_keys(src), runs, catalog.archive_objects(arch), ARCHIVE_ROOT)
+
+
 def _single_manifest_entries(manifest_files: DataFrame) -> DataFrame:
     """Entries of runs that have exactly one manifest row, as trusted digests."""
     single = manifest_files.groupBy("dataset").agg(F.count(F.lit(1)).alias("n")).filter("n = 1").select("dataset")

@@ -2,7 +2,8 @@
 
 Source files and archive objects meet in one equi-join on the archive path.
 The key holds the file's relative path, so a run with many files spreads
-over many partitions.  Objects only in the archive are never visited.
+over many partitions.  Objects only in the archive are never visited by
+the comparisons; `archive_only_objects` reports them.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.paths import ARCHIVE_ROOT, archive_path
+from ..functions.paths import ARCHIVE_ROOT, archive_path, run_name
 
 
 def with_archive_path(files: DataFrame, root: str = ARCHIVE_ROOT) -> DataFrame:
@@ -84,3 +85,27 @@ def resolve_digests(files: DataFrame, listed: DataFrame | None, destinations: Da
         F.when(F.col("manifest_sha256").isNotNull(), "manifest").when(F.col("sha256").isNotNull(), "computed"),
     )
     return _against(with_archive_path(src), destinations.select("path", "dst_sha256", "dst_origin"))
+
+
+def archive_only_objects(files: DataFrame, runs: DataFrame, objects: DataFrame, root: str) -> DataFrame:
+    """Archive objects below `root` that no source file maps to.
+
+    The comparisons are one-way: they never visit objects that exist only in
+    the archive, such as files deleted at the source after an earlier copy.
+    This report lists them, with the run folder they sit in and whether any
+    source run of that name still exists.  `files` has dataset and rel_path,
+    `runs` has dataset, `objects` has path and size.
+    """
+    prefix = root.rstrip("/") + "/"
+    mapped = files.select(archive_path(F.col("dataset"), F.col("rel_path"), root).alias("path"))
+    known = runs.select(run_name(F.col("dataset")).alias("run_name")).distinct().withColumn(
+        "source_run_known", F.lit(True)
+    )
+    below = objects.filter(F.col("path").startswith(prefix)).withColumn(
+        "run_name", F.substring_index(F.substr(F.col("path"), F.lit(len(prefix) + 1)), "/", 1)
+    )
+    return (
+        below.join(mapped, "path", "left_anti")
+        .join(known, "run_name", "left")
+        .select("path", "size", "run_name", F.coalesce("source_run_known", F.lit(False)).alias("source_run_known"))
+    )

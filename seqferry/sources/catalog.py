@@ -49,3 +49,18 @@ def compute_missing_catalog_digests(arch_objects: DataFrame) -> DataFrame:
     return objects.filter(catalog_digest_hex(F.col("checksum")).isNull()).select(
         "path", F.col("checksum").alias("stored"), sha256_hex(F.col("content")).alias("sha256")
     )
+
+
+def stale_catalog_digests(arch_objects: DataFrame) -> DataFrame:
+    """Objects whose stored digest decodes but disagrees with the SHA-256 of their stored bytes.
+
+    A stale stored digest is trusted by every checksum comparison, so a file
+    that matches the source is copied again and a damaged copy can pass;
+    this audit finds such objects.  Objects without a usable stored digest
+    are left to `compute_missing_catalog_digests`.
+    """
+    objects = archive_objects(arch_objects).select(
+        "path", catalog_digest_hex(F.col("checksum")).alias("stored_sha256"),
+        sha256_hex(F.col("content")).alias("content_sha256"),
+    )
+    return objects.filter(F.col("stored_sha256").isNotNull() & (F.col("stored_sha256") != F.col("content_sha256")))
