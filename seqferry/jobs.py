@@ -456,8 +456,7 @@ def copy_verified(spark: SparkSession, folder: str) -> DataFrame:
 
     work = session.new_work_dir(spark, "copy_verified")
     plan = _written(spark, _plan(spark, folder, QUIET_S), "copy_verified")
-    sources = inventory.source_files(_t(spark, folder, "src_entries"), with_content=True)
-    out = copy_round(spark, _store(spark, folder, work), plan, sources, 1, work, run_id=1)
+    out = copy_round(spark, _store(spark, folder, work), plan, _t(spark, folder, "src_entries"), 1, work, run_id=1)
     return out.select("dataset", "rel_path", "round", "status", "bytes", "error")
 
 
@@ -467,8 +466,9 @@ def transfer_with_retries(spark: SparkSession, folder: str) -> DataFrame:
 
     work = session.new_work_dir(spark, "transfer_with_retries")
     plan = _written(spark, _plan(spark, folder, 0), "transfer_with_retries")
-    sources = inventory.source_files(_t(spark, folder, "src_entries"), with_content=True)
-    outcomes = transfer.transfer_with_retries(spark, _store(spark, folder, work), plan, sources, work, MAX_ROUNDS)
+    outcomes = transfer.transfer_with_retries(
+        spark, _store(spark, folder, work), plan, _t(spark, folder, "src_entries"), work, MAX_ROUNDS
+    )
     return transfer.final_outcomes(outcomes).select("dataset", "rel_path", "rounds", "status")
 
 

@@ -96,8 +96,7 @@ def ingest_search(spark: SparkSession, store: ArchiveStore, src_entries: DataFra
         dry_run.dry_run_plan(src_entries, ready, store.objects(), rules, excludes, options.as_of, quiet_s),
         f"{work_dir}/plan",
     )
-    sources = inventory.source_files(src_entries, with_content=True)
-    outcomes = transfer_with_retries(spark, store, plan, sources, work_dir, max_rounds)
+    outcomes = transfer_with_retries(spark, store, plan, src_entries, work_dir, max_rounds)
     last = final_outcomes(outcomes).join(plan.select("dataset", "rel_path", "size", "action"), ["dataset", "rel_path"])
     moving = F.col("action").isin("copy", "replace")
     per_run = last.groupBy("dataset").agg(
@@ -156,8 +155,7 @@ def ingest_single(spark: SparkSession, store: ArchiveStore, src_entries: DataFra
         dry_run.plan_transfer(files, store.objects(), as_of, 0),
         f"{work_dir}/plan",
     )
-    sources = inventory.source_files(run, with_content=True)
-    outcomes = transfer_with_retries(spark, store, plan, sources, work_dir, max_rounds)
+    outcomes = transfer_with_retries(spark, store, plan, run, work_dir, max_rounds)
     result = _materialise(
         spark,
         plan.select("dataset", "rel_path", "action").join(final_outcomes(outcomes), ["dataset", "rel_path"]).select(

@@ -12,20 +12,29 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.digests import sha256_hex
 from ..operators.reports import replan_failures
 from ..sinks import storage
 from ..sinks.archive import ArchiveStore
+from ..sources.inventory import source_bytes, source_file_facts
 
 OUTCOME_COLUMNS = ["run_id", "dataset", "rel_path", "dst_path", "round", "status", "bytes", "finished_at", "error"]
 
 
-def copy_round(spark: SparkSession, store: ArchiveStore, plan: DataFrame, sources: DataFrame, round_no: int,
+# Most files a copy round sends to every task as join keys (about 200 bytes
+# each); above this the bytes are fetched with a shuffle join instead.
+MAX_BROADCAST_FILES = 200_000
+
+
+def copy_round(spark: SparkSession, store: ArchiveStore, plan: DataFrame, src_entries: DataFrame, round_no: int,
                work_dir: str, run_id: int) -> DataFrame:
     """One round: copy every `copy`/`replace` row, verify what landed, and return one outcome per row.
 
-    `sources` has dataset, rel_path, mtime and content of the source files.
-    A round whose outcomes are already written is not run again.
+    `src_entries` is the source listing with file bytes.  Which listing row
+    stands for a file, and its digest, are decided from metadata first; the
+    bytes of the chosen rows are then fetched in one join, so file content
+    crosses the network at most once per round and only for files that move
+    when they are few.  A round whose outcomes are already written is not
+    run again.
     """
     final = f"{work_dir}/outcomes/round={round_no}"
     if storage.is_committed(spark, final):
@@ -34,18 +43,24 @@ def copy_round(spark: SparkSession, store: ArchiveStore, plan: DataFrame, source
     pending = f"{work_dir}/outcomes_pending/round={round_no}"
 
     moving = plan.filter(F.col("action").isin("copy", "replace"))
-    with_bytes = moving.join(sources.select("dataset", "rel_path", "mtime", "content"), ["dataset", "rel_path"], "left")
+    facts = source_file_facts(src_entries).select("dataset", "rel_path", "mtime", "sha256", "content_size")
+    with_facts = moving.join(facts, ["dataset", "rel_path"], "left")
     # One object per destination path; when two runs aim at one path the greater run name is written.
-    chosen = with_bytes.filter(F.col("content").isNotNull() & F.col("mtime").isNotNull()).groupBy("dst_path").agg(
-        F.max_by(F.struct("mtime", "content"), "dataset").alias("_o")
-    ).select("dst_path", "_o.mtime", "_o.content")
+    winners_path = f"{work_dir}/winners/round={round_no}"
+    with_facts.filter(F.col("sha256").isNotNull() & F.col("mtime").isNotNull()).groupBy("dst_path").agg(
+        F.max_by(F.struct("dataset", "rel_path", "mtime", "sha256"), "dataset").alias("_o")
+    ).select("dst_path", "_o.*").write.mode("overwrite").parquet(winners_path)
+    winners = spark.read.parquet(winners_path)
+    few = winners.count() <= MAX_BROADCAST_FILES
+    chosen = winners.join(source_bytes(src_entries, winners, broadcast_keys=few), ["dataset", "rel_path"]).select(
+        "dst_path", "mtime", "content"
+    )
     staged = store.stage(chosen, staging)
     landed = store.verify(staged)
 
-    expected = with_bytes.select(
+    expected = with_facts.select(
         "dataset", "rel_path", "dst_path", "size", "mtime",
-        sha256_hex(F.col("content")).alias("src_sha256"),
-        F.octet_length("content").cast("bigint").alias("src_len"),
+        F.col("sha256").alias("src_sha256"), F.col("content_size").alias("src_len"),
     )
     checked = expected.join(landed, "dst_path", "left")
     good = (
@@ -87,7 +102,7 @@ def copy_round(spark: SparkSession, store: ArchiveStore, plan: DataFrame, source
     return spark.read.parquet(final)
 
 
-def transfer_with_retries(spark: SparkSession, store: ArchiveStore, plan: DataFrame, sources: DataFrame,
+def transfer_with_retries(spark: SparkSession, store: ArchiveStore, plan: DataFrame, src_entries: DataFrame,
                           work_dir: str, max_rounds: int = 2, run_id: int | None = None) -> DataFrame:
     """Runs copy rounds until no file fails or `max_rounds` is reached; returns all outcomes.
 
@@ -97,7 +112,7 @@ def transfer_with_retries(spark: SparkSession, store: ArchiveStore, plan: DataFr
     rounds: list[DataFrame] = []
     todo = plan
     for round_no in range(1, max_rounds + 1):
-        outcomes = copy_round(spark, store, todo, sources, round_no, work_dir, run_id)
+        outcomes = copy_round(spark, store, todo, src_entries, round_no, work_dir, run_id)
         rounds.append(outcomes)
         if outcomes.filter(F.col("status") == "failed").limit(1).count() == 0:
             break

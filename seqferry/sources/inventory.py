@@ -54,6 +54,44 @@ def source_file_digests(src_entries: DataFrame) -> DataFrame:
     return pick_latest(files, ["size", "mtime", "readable", "sha256"])
 
 
+def source_file_facts(src_entries: DataFrame) -> DataFrame:
+    """One row per source file: size, mtime, readability, SHA-256 and byte length of its chosen row.
+
+    Bytes are hashed and measured where they are read, so the shuffle that
+    picks the chosen row carries digests, never content.
+    """
+    files = (
+        src_entries.filter(~F.col("is_dir"))
+        .withColumn("sha256", sha256_hex(F.col("content")))
+        .withColumn("content_size", F.octet_length("content").cast("bigint"))
+    )
+    return pick_latest(files, ["size", "mtime", "readable", "sha256", "content_size"])
+
+
+def source_bytes(src_entries: DataFrame, wanted: DataFrame, broadcast_keys: bool) -> DataFrame:
+    """The bytes of the chosen listing row of each wanted file, one row per file.
+
+    `wanted` has dataset, rel_path, mtime and sha256 of the chosen row, as
+    `source_file_facts` gives them; a listing row supplies the bytes when it
+    has that mtime and digest.  With `broadcast_keys` (the caller has checked
+    that `wanted` is small) the keys go to every task and only the bytes of
+    wanted files cross the network, once, to drop repeated listing rows.
+    Otherwise both sides meet in one shuffle join on the file key, which
+    leaves the result partitioned by that key, so dropping repeats costs no
+    second shuffle.
+    """
+    rows = src_entries.filter(~F.col("is_dir") & F.col("content").isNotNull()).select(
+        "dataset", "rel_path", F.col("mtime").alias("_mtime"), "content"
+    )
+    keys = wanted.select("dataset", "rel_path", "mtime", "sha256")
+    if broadcast_keys:
+        keys = F.broadcast(keys)
+    matched = rows.join(keys, ENTRY_KEY).filter(
+        (F.col("_mtime") == F.col("mtime")) & (sha256_hex(F.col("content")) == F.col("sha256"))
+    )
+    return matched.dropDuplicates(ENTRY_KEY).select(*ENTRY_KEY, "content")
+
+
 def file_keys(src_entries: DataFrame) -> DataFrame:
     """Distinct (dataset, rel_path) of source files."""
     return src_entries.filter(~F.col("is_dir")).select(*ENTRY_KEY).distinct()

@@ -44,7 +44,6 @@ def stream_ingest(spark: SparkSession, events: DataFrame, src_entries: DataFrame
                   complete_value: str = "yes", max_rounds: int = 2) -> DataFrame:
     seen_dir, marks_dir = f"{state_dir}/events", f"{state_dir}/marked"
     copies_dir, late_dir = f"{state_dir}/copies", f"{state_dir}/late"
-    sources = inventory.source_files(src_entries, with_content=True)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         work = f"{state_dir}/work/batch={batch_id}"
@@ -65,12 +64,13 @@ def stream_ingest(spark: SparkSession, events: DataFrame, src_entries: DataFrame
         lacking = diffs.diff_exists(growing, store.objects().select(
             F.concat("collection", F.lit("/"), "name").alias("path"))).filter(F.col("action") == "copy")
         grown = copy_round(spark, store, lacking.select("dataset", "rel_path", "dst_path", "size", "action"),
-                           sources, 1, f"{work}/grow", run_id=batch_id)
+                           src_entries, 1, f"{work}/grow", run_id=batch_id)
 
         all_seen = seen.drop("batch").unionByName(fresh)
         ready = _flags(all_seen, flag_name).join(marked.select("dataset"), "dataset", "left_anti")
         plan = dry_run.dry_run_plan(src_entries, ready, store.objects(), rules, excludes, 0, 0)
-        outcomes = transfer_with_retries(spark, store, plan, sources, f"{work}/verify", max_rounds, run_id=batch_id)
+        outcomes = transfer_with_retries(spark, store, plan, src_entries, f"{work}/verify", max_rounds,
+                                         run_id=batch_id)
         last = final_outcomes(outcomes)
         blocked = last.filter(F.col("status").isin("failed", "deferred")).select("dataset").distinct()
         verdict = ready.join(blocked.withColumn("_blocked", F.lit(True)), "dataset", "left").select(

@@ -14,6 +14,9 @@ from seqferry.sources import inventory
 from seqferry.sources.tables import read_table
 
 
+LISTING = "dataset string, rel_path string, is_dir boolean, size bigint, mtime bigint, readable boolean, content binary"
+
+
 @pytest.fixture(scope="module")
 def sf0001(data_root):
     return os.path.join(data_root, "sf0.001")
@@ -37,7 +40,7 @@ def test_second_transfer_finds_everything_unchanged(spark, sf0001):
     src = read_table(spark, sf0001, "src_entries")
     sources = inventory.source_files(src, with_content=True)
     plan = plan_of(spark, sf0001, store).cache()
-    outcomes = transfer.transfer_with_retries(spark, store, plan, sources, f"{work}/one", 2)
+    outcomes = transfer.transfer_with_retries(spark, store, plan, src, f"{work}/one", 2)
     final = transfer.final_outcomes(outcomes)
     unreadable = plan.join(sources.filter(F.col("content").isNull()), ["dataset", "rel_path"], "left_semi")
     failed = final.filter(F.col("status") == "failed")
@@ -63,7 +66,7 @@ def test_replace_that_fails_keeps_old_object(spark, sf0001):
     victim = objects.select("path").orderBy("path").first().path
     plan = spark.createDataFrame([("r", "f", victim, 1, "replace")],
                                  "dataset string, rel_path string, dst_path string, size bigint, action string")
-    sources = spark.createDataFrame([("r", "f", 1, None)], "dataset string, rel_path string, mtime bigint, content binary")
+    sources = spark.createDataFrame([("r", "f", False, 1, 1, True, None)], LISTING)
     out = transfer.copy_round(spark, store, plan, sources, 1, f"{work}/r", run_id=7).collect()
     assert [(o.status, o.bytes) for o in out] == [("failed", None)]
     assert out[0].error
@@ -76,8 +79,7 @@ def test_copy_sets_mtime_and_verifies(spark, sf0001):
     work, store = store_for(spark, sf0001)
     plan = spark.createDataFrame([("r", "a b%.txt", "/arch/new/a b%.txt", 3, "copy")],
                                  "dataset string, rel_path string, dst_path string, size bigint, action string")
-    sources = spark.createDataFrame([("r", "a b%.txt", 1700000000, bytearray(b"abc"))],
-                                    "dataset string, rel_path string, mtime bigint, content binary")
+    sources = spark.createDataFrame([("r", "a b%.txt", False, 3, 1700000000, True, bytearray(b"abc"))], LISTING)
     out = transfer.copy_round(spark, store, plan, sources, 1, f"{work}/c", run_id=1).collect()
     assert [(o.status, o.bytes, o.error) for o in out] == [("copied", 3, None)]
     obj = store.objects().filter((F.col("collection") == "/arch/new") & (F.col("name") == "a b%.txt")).collect()
@@ -89,6 +91,32 @@ def test_copy_sets_mtime_and_verifies(spark, sf0001):
     assert store.objects().filter(F.col("name") == "a b%.txt").count() == 1
 
 
+@pytest.mark.parametrize("broadcast_limit", [0, 1000])
+def test_copy_picks_one_listing_row_per_file(spark, sf0001, monkeypatch, broadcast_limit):
+    # Bytes are fetched by a broadcast of the wanted keys or by a shuffle join; both give one object per file.
+    monkeypatch.setattr(transfer, "MAX_BROADCAST_FILES", broadcast_limit)
+    work, store = store_for(spark, sf0001)
+    plan = spark.createDataFrame(
+        [("r", "dup", "/arch/new/dup", 2, "copy"), ("r", "newer", "/arch/new/newer", 3, "copy"),
+         ("r", "nobytes", "/arch/new/nobytes", 1, "copy")],
+        "dataset string, rel_path string, dst_path string, size bigint, action string",
+    )
+    listing = spark.createDataFrame([
+        ("r", "dup", False, 2, 100, True, bytearray(b"aa")),
+        ("r", "dup", False, 2, 100, True, bytearray(b"aa")),  # listed twice
+        ("r", "newer", False, 3, 100, True, bytearray(b"old")),
+        ("r", "newer", False, 3, 200, True, bytearray(b"new")),  # the later listing wins
+        ("r", "nobytes", False, 1, 100, False, None),
+        ("r", "dir", True, None, 100, True, None),
+    ], LISTING)
+    out = {o.rel_path: (o.status, o.bytes) for o in
+           transfer.copy_round(spark, store, plan, listing, 1, f"{work}/p", run_id=3).collect()}
+    assert out == {"dup": ("copied", 2), "newer": ("copied", 3), "nobytes": ("failed", None)}
+    objects = {o.name: bytes(o.content) for o in store.objects().filter(F.col("collection") == "/arch/new").collect()}
+    assert objects == {"dup": b"aa", "newer": b"new"}
+    assert store.objects().filter(F.col("collection") == "/arch/new").count() == 2
+
+
 def test_ingest_twice_reports_complete(spark, sf0001):
     work, store = store_for(spark, sf0001)
     args = dict(
