@@ -267,7 +267,7 @@ def diff_checksum(spark: SparkSession, folder: str) -> DataFrame:
     """Copy, replace or skip per source file, judged by SHA-256 of the bytes alone."""
     src, arch = _files_and_catalog(spark, folder)
     files = inventory.source_file_digests(src).withColumnRenamed("sha256", "src_sha256")
-    stored = catalog.archive_objects(arch).select("path", F.sha2("content", 256).alias("dst_sha256"))
+    stored = catalog.content_digests(arch).withColumnRenamed("content_sha256", "dst_sha256")
     return diffs.diff_checksum(files, stored).select("dataset", "rel_path", "action")
 
 

@@ -93,7 +93,7 @@ def ingest_search(spark: SparkSession, store: ArchiveStore, src_entries: DataFra
     ready = gated.filter(F.col("status") == "ready")
     plan = _materialise(
         spark,
-        dry_run.dry_run_plan(src_entries, ready, store.objects(), rules, excludes, options.as_of, quiet_s),
+        dry_run.dry_run_plan(src_entries, ready, store.object_digests(), rules, excludes, options.as_of, quiet_s),
         f"{work_dir}/plan",
     )
     outcomes = transfer_with_retries(spark, store, plan, src_entries, work_dir, max_rounds)
@@ -152,7 +152,7 @@ def ingest_single(spark: SparkSession, store: ArchiveStore, src_entries: DataFra
     )
     plan = _materialise(
         spark,
-        dry_run.plan_transfer(files, store.objects(), as_of, 0),
+        dry_run.plan_transfer(files, store.object_digests(), as_of, 0),
         f"{work_dir}/plan",
     )
     outcomes = transfer_with_retries(spark, store, plan, run, work_dir, max_rounds)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ..functions.digests import hex_to_catalog_checksum, sha256_hex
 from ..functions.paths import file_name, parent_dir
+from ..sources.catalog import with_content_digest
 from . import storage
 
 OBJECT_COLUMNS = ["collection", "name", "size", "modify_time", "checksum", "content"]
@@ -49,17 +50,26 @@ class ArchiveStore:
         return sorted(n for n in storage.list_children(self.spark, self.objects_dir) if n.startswith("layer="))
 
     def objects(self) -> DataFrame:
-        """Current catalog: the newest layer's row for every (collection, name)."""
+        """Current catalog with stored bytes: the newest layer's row for every (collection, name)."""
+        return self._newest(lambda frame: frame)
+
+    def object_digests(self) -> DataFrame:
+        """Current catalog for planning: stored bytes replaced by their digest where no stored
+        checksum decodes.  Hashing happens where the bytes are read, so resolving layers moves
+        no content between tasks."""
+        return self._newest(with_content_digest)
+
+    def _newest(self, project) -> DataFrame:
         layers = self._layers()
-        base = self.base_objects.withColumn("layer", F.lit(0).cast("bigint"))
         if not layers:
-            return self.base_objects
+            return project(self.base_objects)
         committed = self.spark.read.option("basePath", self.objects_dir).parquet(
             *[f"{self.objects_dir}/{n}" for n in layers]
         )
-        both = base.unionByName(committed.select(*OBJECT_COLUMNS, F.col("layer").cast("bigint")))
+        base = project(self.base_objects.withColumn("layer", F.lit(0).cast("bigint")))
+        both = base.unionByName(project(committed.select(*OBJECT_COLUMNS, F.col("layer").cast("bigint"))))
         newest = both.groupBy("collection", "name").agg(F.max("layer").alias("layer"))
-        return both.join(newest, ["collection", "name", "layer"], "left_semi").select(*OBJECT_COLUMNS)
+        return both.join(newest, ["collection", "name", "layer"], "left_semi").drop("layer")
 
     def attributes(self) -> DataFrame:
         versions = sorted(

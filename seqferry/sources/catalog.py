@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.digests import catalog_digest_hex, sha256_hex
@@ -26,31 +26,66 @@ def read_catalog_digests(arch_objects: DataFrame) -> DataFrame:
     )
 
 
+def with_content_digest(objects: DataFrame, where: Column | None = None) -> DataFrame:
+    """Catalog rows with `content` replaced by `content_sha256`.
+
+    The bytes are hashed where they are read, before any shuffle, and only
+    on rows where `where` holds (default: the stored checksum does not
+    decode, the only rows whose bytes a plan needs).  A frame that already
+    carries `content_sha256` is returned as it is.
+    """
+    if "content" not in objects.columns:
+        return objects
+    need = catalog_digest_hex(F.col("checksum")).isNull() if where is None else where
+    return objects.withColumn("content_sha256", F.when(need, sha256_hex(F.col("content")))).drop("content")
+
+
 def destination_digests(arch_objects: DataFrame) -> DataFrame:
     """Per object path: the stored digest when usable, else the digest of the stored bytes.
 
     The stored value is trusted as it is; bytes are hashed only where it is
-    missing, which is where most reading is saved.
+    missing, which is where most reading is saved, and before repeated
+    catalog rows are dropped, so no shuffle carries them.
     """
-    objects = archive_objects(arch_objects)
+    objects = archive_objects(with_content_digest(arch_objects))
     stored = catalog_digest_hex(F.col("checksum"))
     return objects.select(
         "path",
         "size",
         F.unix_seconds("modify_time").alias("mtime"),
-        F.coalesce(stored, sha256_hex(F.col("content"))).alias("dst_sha256"),
+        F.coalesce(stored, F.col("content_sha256")).alias("dst_sha256"),
         F.when(stored.isNotNull(), F.lit("catalog")).otherwise(F.lit("computed")).alias("dst_origin"),
     )
 
 
 def compute_missing_catalog_digests(arch_objects: DataFrame) -> DataFrame:
     """Objects without a usable stored digest, with the digest of their bytes."""
-    objects = archive_objects(arch_objects)
+    objects = archive_objects(with_content_digest(arch_objects))
     return objects.filter(catalog_digest_hex(F.col("checksum")).isNull()).select(
-        "path", F.col("checksum").alias("stored"), sha256_hex(F.col("content")).alias("sha256")
+        "path", F.col("checksum").alias("stored"), F.col("content_sha256").alias("sha256")
     )
 
 
+def content_digests(arch_objects: DataFrame) -> DataFrame:
+    """Per object path: the SHA-256 of the stored bytes, hashed before repeated rows are dropped."""
+    hashed = with_content_digest(arch_objects, where=F.lit(True))
+    return archive_objects(hashed).select("path", "content_sha256")
+
+
+def object_bytes(arch_objects: DataFrame, paths: DataFrame, broadcast_keys: bool) -> DataFrame:
+    """Stored bytes of the objects whose path is in `paths` (column `path`), one row per path.
+
+    With `broadcast_keys` (the caller has checked that `paths` is small) the
+    paths go to every task and only the wanted bytes cross the network, once.
+    Otherwise one shuffle join on the path, which also drops repeated rows.
+    """
+    rows = arch_objects.select(object_path(F.col("collection"), F.col("name")).alias("path"), "content")
+    keys = paths.select("path").distinct()
+    if broadcast_keys:
+        keys = F.broadcast(keys)
+    return rows.join(keys, "path").dropDuplicates(["path"])
+
+
 def stale_catalog_digests(arch_objects: DataFrame) -> DataFrame:
     """Objects whose stored digest decodes but disagrees with the SHA-256 of their stored bytes.
 
@@ -59,8 +94,8 @@ def stale_catalog_digests(arch_objects: DataFrame) -> DataFrame:
     this audit finds such objects.  Objects without a usable stored digest
     are left to `compute_missing_catalog_digests`.
     """
-    objects = archive_objects(arch_objects).select(
-        "path", catalog_digest_hex(F.col("checksum")).alias("stored_sha256"),
-        sha256_hex(F.col("content")).alias("content_sha256"),
+    stored = catalog_digest_hex(F.col("checksum"))
+    objects = archive_objects(with_content_digest(arch_objects, where=stored.isNotNull()))
+    return objects.select("path", stored.alias("stored_sha256"), "content_sha256").filter(
+        F.col("stored_sha256").isNotNull() & (F.col("stored_sha256") != F.col("content_sha256"))
     )
-    return objects.filter(F.col("stored_sha256").isNotNull() & (F.col("stored_sha256") != F.col("content_sha256")))

@@ -68,7 +68,7 @@ def stream_ingest(spark: SparkSession, events: DataFrame, src_entries: DataFrame
 
         all_seen = seen.drop("batch").unionByName(fresh)
         ready = _flags(all_seen, flag_name).join(marked.select("dataset"), "dataset", "left_anti")
-        plan = dry_run.dry_run_plan(src_entries, ready, store.objects(), rules, excludes, 0, 0)
+        plan = dry_run.dry_run_plan(src_entries, ready, store.object_digests(), rules, excludes, 0, 0)
         outcomes = transfer_with_retries(spark, store, plan, src_entries, f"{work}/verify", max_rounds,
                                          run_id=batch_id)
         last = final_outcomes(outcomes)
