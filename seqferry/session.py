@@ -7,8 +7,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings a job relies on: UTC clocks, adaptive execution with skew
-# handling (one run can hold a large share of all files), and variant JSON
-# parsing that keeps the last of repeated keys, as Python's json module does.
+# handling (one run can hold a large share of all files), variant JSON
+# parsing that keeps the last of repeated keys, as Python's json module does,
+# and streaming state kept in RocksDB (on local disk, checkpointed to the
+# shared folder), since exact de-duplication of outcomes and events keeps
+# state that grows with the feed.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -16,6 +19,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
