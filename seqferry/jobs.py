@@ -305,9 +305,9 @@ def resolve_digests(spark: SparkSession, folder: str) -> DataFrame:
 def merge_worklists(spark: SparkSession, folder: str) -> DataFrame:
     """Scanned and manifest-listed files as one keyed work list; the manifest row wins."""
     src = _t(spark, folder, "src_entries")
-    scanned = dry_run.select_files(inventory.file_keys(src), MANIFEST_EXCLUDES, _rules(spark, folder, "scan_default"))
+    scanned = dry_run.select_files(inventory.file_keys(src), SCAN_EXCLUDES, _rules(spark, folder, "scan_default"))
     listed = dry_run.select_files(
-        _single_manifest_entries(_t(spark, folder, "manifest_files")), MANIFEST_EXCLUDES,
+        _single_manifest_entries(_t(spark, folder, "manifest_files")), SCAN_EXCLUDES,
         _rules(spark, folder, "manifest_default"),
     )
     return worklist.merge_worklists(scanned, listed)
