@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.paths import ancestors, glob_regex, parent_dir
+from .config import literal_rows, small_rows
 
 
 def folder_mtime(src_entries: DataFrame) -> DataFrame:
@@ -92,13 +93,11 @@ NUMERIC_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 def gate_timestamps(dst_runs: DataFrame, object_avus: DataFrame, required: DataFrame, as_of: int) -> DataFrame:
     """Per run and required timestamp attribute: `missing`, `invalid`, `too_new` (with wait) or `ok`.
 
-    `required` holds (attr, min_age_s).  Every run is paired with every
-    required attribute by joining on the profile, a small configuration table.
+    `required` holds (attr, min_age_s), a small configuration table; it is
+    read once with a size check and every run expands it from a literal.
     """
-    req = required.select("attr", "min_age_s").distinct().withColumn("_profile", F.lit(1))
-    wanted = dst_runs.select("dataset", "dst_root").withColumn("_profile", F.lit(1)).join(
-        F.broadcast(req), "_profile"
-    ).drop("_profile")
+    rows = small_rows(required.select("attr", "min_age_s").distinct(), "required timestamp table")
+    wanted = dst_runs.select("dataset", "dst_root", F.inline(literal_rows(rows, {"attr": "string", "min_age_s": "bigint"})))
     values = (
         object_avus.select(F.col("path").alias("dst_root"), "attr", "value")
         .distinct()

@@ -22,11 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.paths import file_name, parent_dir, prefix_regex
-
-# Largest rule set compiled into one expression; rule sets are hand-written
-# configuration, far below this.
-MAX_RULES = 1000
-
+from .config import small_rows
 
 @dataclass(frozen=True)
 class Rule:
@@ -43,16 +39,13 @@ class Rule:
 
 def load_rules(path_rules: DataFrame, rule_set: str) -> list[Rule]:
     """The rules of one set, in position order, after checking the set is small."""
-    rows = (
+    table = (
         path_rules.filter(F.col("rule_set") == rule_set)
         .select("pos", "include", "dir", "file_regex")
         .distinct()
         .orderBy("pos", "dir", "file_regex")
-        .limit(MAX_RULES + 1)
-        .collect()
     )
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"rule set {rule_set!r} has more than {MAX_RULES} rules")
+    rows = small_rows(table, f"rule set {rule_set!r}")
     return [Rule(int(r.pos), bool(r.include), r.dir, r.file_regex) for r in rows]
 
 
