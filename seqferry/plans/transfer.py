@@ -26,15 +26,18 @@ MAX_BROADCAST_FILES = 200_000
 
 
 def copy_round(spark: SparkSession, store: ArchiveStore, plan: DataFrame, src_entries: DataFrame, round_no: int,
-               work_dir: str, run_id: int) -> DataFrame:
+               work_dir: str, run_id: int, contenders: DataFrame | None = None) -> DataFrame:
     """One round: copy every `copy`/`replace` row, verify what landed, and return one outcome per row.
 
     `src_entries` is the source listing with file bytes.  Which listing row
     stands for a file, and its digest, are decided from metadata first; the
     bytes of the chosen rows are then fetched in one join, so file content
     crosses the network at most once per round and only for files that move
-    when they are few.  A round whose outcomes are already written is not
-    run again.
+    when they are few.  When two runs aim at one archive path, the greater
+    run name owns it; `contenders` (default: `plan`) is the whole plan that
+    decides this, so a later round never lets the other run overwrite it.
+    A file with bytes but no known mtime is copied with no modify time.  A
+    round whose outcomes are already written is not run again.
     """
     final = f"{work_dir}/outcomes/round={round_no}"
     if storage.is_committed(spark, final):
@@ -42,14 +45,22 @@ def copy_round(spark: SparkSession, store: ArchiveStore, plan: DataFrame, src_en
     staging = f"{work_dir}/staging/round={round_no}"
     pending = f"{work_dir}/outcomes_pending/round={round_no}"
 
-    moving = plan.filter(F.col("action").isin("copy", "replace"))
     facts = source_file_facts(src_entries).select("dataset", "rel_path", "mtime", "sha256", "content_size")
+    moving = plan.filter(F.col("action").isin("copy", "replace"))
     with_facts = moving.join(facts, ["dataset", "rel_path"], "left")
-    # One object per destination path; when two runs aim at one path the greater run name is written.
+    owners_path = f"{work_dir}/owners/round={round_no}"
+    everyone = (contenders if contenders is not None else plan).filter(F.col("action").isin("copy", "replace"))
+    everyone.join(facts, ["dataset", "rel_path"]).filter(F.col("sha256").isNotNull()).groupBy("dst_path").agg(
+        F.max_by(F.struct("dataset", "rel_path"), "dataset").alias("_o")
+    ).select("dst_path", F.col("_o.dataset").alias("owner_dataset"), F.col("_o.rel_path").alias("owner_rel_path")).write.mode(
+        "overwrite"
+    ).parquet(owners_path)
+    owners = spark.read.parquet(owners_path)
     winners_path = f"{work_dir}/winners/round={round_no}"
-    with_facts.filter(F.col("sha256").isNotNull() & F.col("mtime").isNotNull()).groupBy("dst_path").agg(
-        F.max_by(F.struct("dataset", "rel_path", "mtime", "sha256"), "dataset").alias("_o")
-    ).select("dst_path", "_o.*").write.mode("overwrite").parquet(winners_path)
+    with_facts.filter(F.col("sha256").isNotNull()).join(
+        owners, (F.col("dataset") == F.col("owner_dataset")) & (F.col("rel_path") == F.col("owner_rel_path"))
+        & (with_facts.dst_path == owners.dst_path), "left_semi"
+    ).select("dst_path", "dataset", "rel_path", "mtime", "sha256").write.mode("overwrite").parquet(winners_path)
     winners = spark.read.parquet(winners_path)
     few = winners.count() <= MAX_BROADCAST_FILES
     chosen = winners.join(source_bytes(src_entries, winners, broadcast_keys=few), ["dataset", "rel_path"]).select(
@@ -58,19 +69,20 @@ def copy_round(spark: SparkSession, store: ArchiveStore, plan: DataFrame, src_en
     staged = store.stage(chosen, staging)
     landed = store.verify(staged)
 
-    expected = with_facts.select(
+    expected = with_facts.join(owners, "dst_path", "left").select(
         "dataset", "rel_path", "dst_path", "size", "mtime",
         F.col("sha256").alias("src_sha256"), F.col("content_size").alias("src_len"),
+        ((F.col("owner_dataset") == F.col("dataset")) & (F.col("owner_rel_path") == F.col("rel_path"))).alias("owns"),
     )
     checked = expected.join(landed, "dst_path", "left")
     good = (
         (F.col("stored_sha256") == F.col("src_sha256"))
         & (F.col("stored_size") == F.col("src_len"))
-        & (F.col("stored_mtime") == F.col("mtime"))
+        & F.col("stored_mtime").eqNullSafe(F.col("mtime"))
     )
     error = (
         F.when(F.col("src_sha256").isNull(), "source unreadable")
-        .when(F.col("mtime").isNull(), "source mtime unknown")
+        .when(~F.coalesce(F.col("owns"), F.lit(False)), "archive path belongs to another run")
         .when(~F.coalesce(good, F.lit(False)), "verification failed")
     )
     moved = checked.select(
@@ -112,7 +124,7 @@ def transfer_with_retries(spark: SparkSession, store: ArchiveStore, plan: DataFr
     rounds: list[DataFrame] = []
     todo = plan
     for round_no in range(1, max_rounds + 1):
-        outcomes = copy_round(spark, store, todo, src_entries, round_no, work_dir, run_id)
+        outcomes = copy_round(spark, store, todo, src_entries, round_no, work_dir, run_id, contenders=plan)
         rounds.append(outcomes)
         if outcomes.filter(F.col("status") == "failed").limit(1).count() == 0:
             break

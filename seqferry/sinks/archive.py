@@ -92,9 +92,10 @@ class ArchiveStore:
         """Write the objects of a copy round under the staging folder and read them back.
 
         `plan_with_bytes` has dst_path, mtime and content; rows without
-        content or mtime cannot be copied and are not staged.
+        content cannot be copied and are not staged, and an unknown mtime
+        leaves the object without a modify time.
         """
-        staged = plan_with_bytes.filter(F.col("content").isNotNull() & F.col("mtime").isNotNull()).select(
+        staged = plan_with_bytes.filter(F.col("content").isNotNull()).select(
             parent_dir(F.col("dst_path")).alias("collection"),
             file_name(F.col("dst_path")).alias("name"),
             F.octet_length("content").cast("bigint").alias("size"),

@@ -87,7 +87,7 @@ def source_bytes(src_entries: DataFrame, wanted: DataFrame, broadcast_keys: bool
     if broadcast_keys:
         keys = F.broadcast(keys)
     matched = rows.join(keys, ENTRY_KEY).filter(
-        (F.col("_mtime") == F.col("mtime")) & (sha256_hex(F.col("content")) == F.col("sha256"))
+        F.col("_mtime").eqNullSafe(F.col("mtime")) & (sha256_hex(F.col("content")) == F.col("sha256"))
     )
     return matched.dropDuplicates(ENTRY_KEY).select(*ENTRY_KEY, "content")
 

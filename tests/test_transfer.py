@@ -44,8 +44,14 @@ def test_second_transfer_finds_everything_unchanged(spark, sf0001):
     final = transfer.final_outcomes(outcomes)
     unreadable = plan.join(sources.filter(F.col("content").isNull()), ["dataset", "rel_path"], "left_semi")
     failed = final.filter(F.col("status") == "failed")
-    # Only files whose bytes cannot be read fail, and they fail in both rounds.
-    assert failed.select("dataset", "rel_path").subtract(unreadable.select("dataset", "rel_path")).count() == 0
+    shared = plan.groupBy("dst_path").count().filter("count > 1").select("dst_path")
+    # Files fail only when their bytes cannot be read, or when the archive path belongs to another run
+    # of the same name; they fail in both rounds, so the owner's object is never overwritten.
+    others = failed.select("dataset", "rel_path", "error").join(
+        unreadable.select("dataset", "rel_path"), ["dataset", "rel_path"], "left_anti"
+    )
+    assert others.filter(F.col("error") != "archive path belongs to another run").count() == 0
+    assert others.join(plan, ["dataset", "rel_path"]).join(shared, "dst_path", "left_anti").count() == 0
     assert failed.filter(F.col("rounds") != 2).count() == 0
     assert plan.count() == final.count()
     dead = spark.read.parquet(f"{work}/one/dead_letter")
@@ -53,7 +59,6 @@ def test_second_transfer_finds_everything_unchanged(spark, sf0001):
 
     again = plan_of(spark, sf0001, store)
     # Paths targeted by two runs sharing a name hold one run's bytes; every other copied file is now unchanged.
-    shared = plan.groupBy("dst_path").count().filter("count > 1").select("dst_path")
     copied = final.filter(F.col("status") == "copied").join(plan, ["dataset", "rel_path"]).select("dataset", "rel_path", "dst_path")
     rechecked = again.join(copied, ["dataset", "rel_path"]).join(shared, "dst_path", "left_anti")
     assert rechecked.filter(F.col("action") != "skip").count() == 0
@@ -157,3 +162,29 @@ def test_export_never_overwrites(spark, sf0001, tmp_path):
     second = export.export_objects(spark, requests, avus, objects, "/export", 4, str(tmp_path), f"{work}/e2").collect()
     assert {r.status for r in second} <= {"exists", "failed"}
     assert second[0].copied_total == 0
+
+
+def test_shared_archive_path_keeps_its_owner_and_unknown_mtime_copies(spark, sf0001):
+    work, store = store_for(spark, sf0001)
+    plan = spark.createDataFrame(
+        [("/a/run9", "f", "/arch/shared/run9/f", 1, "copy"), ("/b/run9", "f", "/arch/shared/run9/f", 1, "copy"),
+         ("/a/run9", "g", "/arch/shared/run9/g", 1, "copy")],
+        "dataset string, rel_path string, dst_path string, size bigint, action string",
+    )
+    listing = spark.createDataFrame([
+        ("/a/run9", "f", False, 1, 100, True, bytearray(b"A")),
+        ("/b/run9", "f", False, 1, 100, True, bytearray(b"B")),
+        ("/a/run9", "g", False, 1, None, True, bytearray(b"G")),  # bytes but no known mtime
+    ], LISTING)
+    outcomes = transfer.transfer_with_retries(spark, store, plan, listing, f"{work}/shared", 2)
+    final = {(r.dataset, r.rel_path): (r.rounds, r.status, r.error) for r in transfer.final_outcomes(outcomes).collect()}
+    # The greater run name owns the path; the other run fails in both rounds without overwriting it.
+    assert final == {
+        ("/b/run9", "f"): (1, "copied", None),
+        ("/a/run9", "f"): (2, "failed", "archive path belongs to another run"),
+        ("/a/run9", "g"): (1, "copied", None),
+    }
+    stored = {r.name: (bytes(r.content), r.modify_time) for r in
+              store.objects().filter(F.col("collection") == "/arch/shared/run9").collect()}
+    assert stored["f"][0] == b"B"
+    assert stored["g"] == (b"G", None)
