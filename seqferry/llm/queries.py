@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqferry.llm.exact import find_exact_copies
+from seqferry.llm.main_text import extract_main_text
+from seqferry.llm.matrices import token_matrices
 from seqferry.llm.mixing import plan_mix
 from seqferry.llm.packing import pack_documents
 
@@ -29,3 +31,13 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that the training mix takes from every document, repeats counted."""
     plan = plan_mix(_table(spark, folder, "documents"))
     return plan.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def token_id_matrices(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as binary matrices of token ids, 2,048 to a row, with their segments."""
+    return token_matrices(_table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_main_text(_table(spark, folder, "pages"))
