@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqferry.llm.exact import find_exact_copies
+from seqferry.llm.fingerprints import compare_edited
+from seqferry.llm.language import add_language, train_on
 from seqferry.llm.main_text import extract_main_text
 from seqferry.llm.matrices import token_matrices
 from seqferry.llm.mixing import plan_mix
@@ -41,3 +43,19 @@ def token_id_matrices(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     return extract_main_text(_table(spark, folder, "pages"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, by a model fitted to three quarters of the labelled ones.
+
+    The last quarter, by the checksum of doc_id, is held out to measure accuracy.
+    """
+    docs = _table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    model = train_on(docs.where(~held_out))
+    return add_language(docs.select("doc_id", held_out.alias("held_out"), "text"), model).drop("text")
+
+
+def fingerprinted_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy of it, with their likeness."""
+    return compare_edited(_table(spark, folder, "documents"))
