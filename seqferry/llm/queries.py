@@ -12,6 +12,7 @@ from seqferry.llm.main_text import extract_main_text
 from seqferry.llm.matrices import token_matrices
 from seqferry.llm.mixing import plan_mix
 from seqferry.llm.packing import pack_documents
+from seqferry.llm.repeated_bytes import remove_earlier_bytes
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -59,3 +60,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def fingerprinted_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and of an edited copy of it, with their likeness."""
     return compare_edited(_table(spark, folder, "documents"))
+
+
+def documents_without_earlier_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the 100-byte strings that start earlier in the corpus."""
+    cut = remove_earlier_bytes(_table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
