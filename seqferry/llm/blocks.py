@@ -159,3 +159,31 @@ def anchor_runs(units: np.ndarray, ends: np.ndarray, window: int, gram: int) ->
     stops[:-1] &= (anchor[1:] != anchor[:-1]) | ~inside[1:]
     first = np.flatnonzero(begins)
     return Runs(first, np.flatnonzero(stops), grams[anchor[first]])
+
+
+_SPACE = np.zeros(256, bool)
+_SPACE[[9, 10, 11, 12, 13, 32]] = True
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
+# Powers of an odd number and of its inverse, for hashes of any stretch of bytes from running sums.
+_BASE = 0x2545F4914F6CDD1D
+
+
+def _powers(base: int, count: int) -> np.ndarray:
+    powers = np.full(count + 1, base, np.uint64)
+    powers[0] = 1
+    return np.cumprod(powers, dtype=np.uint64)
+
+
+def word_units(data: np.ndarray, ends: np.ndarray, fold_case: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Words of documents that follow each other in `data`: hash, first byte and end of each, and each document's end in words."""
+    space = _SPACE[data]
+    edge = np.zeros(len(data) + 1, bool)
+    edge[ends] = edge[0] = True
+    word = ~space
+    begins = np.flatnonzero(word & (edge[:-1] | np.concatenate([[True], space[:-1]])))
+    stops = np.flatnonzero(word & (edge[1:] | np.concatenate([space[1:], [True]]))) + 1
+    values = (_LOWER[data] if fold_case else data).astype(np.uint64) + np.uint64(1)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * _powers(_BASE, len(data))[:-1])])
+    hashes = (sums[stops] - sums[begins]) * _powers(pow(_BASE, -1, 1 << 64), len(data))[begins]
+    return mix(hashes + (stops - begins).astype(np.uint64)), begins, stops, np.searchsorted(begins, ends)

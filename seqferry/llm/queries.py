@@ -13,6 +13,7 @@ from seqferry.llm.matrices import token_matrices
 from seqferry.llm.mixing import plan_mix
 from seqferry.llm.packing import pack_documents
 from seqferry.llm.repeated_bytes import remove_earlier_bytes
+from seqferry.llm.repeated_words import remove_repeated_words
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -66,3 +67,9 @@ def documents_without_earlier_bytes(spark: SparkSession, folder: str) -> DataFra
     """Every document without the 100-byte strings that start earlier in the corpus."""
     cut = remove_earlier_bytes(_table(spark, folder, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_without_repeated_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages of 35 words that also stand elsewhere."""
+    cut = remove_repeated_words(_table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
