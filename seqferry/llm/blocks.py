@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 KEYS = "block int, bucket int, keys binary"
+SHARED = KEYS + ", counts binary"
 
 
 @dataclass
@@ -75,7 +76,7 @@ def deal(values: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def shared_keys(blocks: DataFrame, keys_of: Callable[[Block], np.ndarray]) -> DataFrame:
-    """Keys (64-bit, evenly spread) that stand in two or more blocks: a row for each block and bucket that has any.
+    """Keys (64-bit, evenly spread) that stand in two or more blocks, and in how many: a row for each block and bucket that has any.
 
     Only the low half of a key travels, as the bucket tells of the rest; a chance
     match costs a closer look and no more.  A key crosses the shuffle once per
@@ -96,24 +97,38 @@ def shared_keys(blocks: DataFrame, keys_of: Callable[[Block], np.ndarray]) -> Da
         keys, of = np.concatenate(rows), np.repeat(np.arange(len(rows)), [len(r) for r in rows])
         order = np.argsort(keys, kind="stable")
         same = keys[order][1:] == keys[order][:-1]
-        shared = np.zeros(len(keys), bool)
-        shared[order[1:][same]] = shared[order[:-1][same]] = True
+        group = np.concatenate([[0], np.cumsum(~same)])
+        blocks_with = np.empty(len(keys), np.uint32)
+        blocks_with[order] = np.bincount(group)[group]
+        shared = blocks_with > 1
         counts = np.bincount(of[shared], minlength=len(rows))
-        parts = np.split(keys[shared], np.cumsum(counts)[:-1])
-        full = np.flatnonzero(counts)
-        return pa.table({"block": table["block"].combine_chunks().take(pa.array(full)).cast(pa.int32()), "bucket": table["bucket"].combine_chunks().take(pa.array(full)).cast(pa.int32()),
-                         "keys": pa.array([parts[i].tobytes() for i in full], pa.binary())})
+        full, cuts = np.flatnonzero(counts), np.cumsum(counts)[:-1]
+        parts, spreads = np.split(keys[shared], cuts), np.split(blocks_with[shared], cuts)
+        place = {n: table[n].combine_chunks().take(pa.array(full)).cast(pa.int32()) for n in ("block", "bucket")}
+        return pa.table(place | {"keys": pa.array([parts[i].tobytes() for i in full], pa.binary()), "counts": pa.array([spreads[i].tobytes() for i in full], pa.binary())})
 
-    return blocks.groupBy("block").applyInArrow(send, KEYS).groupBy("bucket").applyInArrow(meet, KEYS)
+    return blocks.groupBy("block").applyInArrow(send, KEYS).groupBy("bucket").applyInArrow(meet, SHARED)
+
+
+def spread(distinct: np.ndarray, shared: pa.Table, buckets: int) -> np.ndarray:
+    """In how many blocks each of a block's distinct keys stands, by what `shared_keys` found."""
+    out = np.ones(len(distinct), np.int64)
+    if not shared.num_rows or not len(distinct):
+        return out
+    parts = [np.frombuffer(k, np.uint32).astype(np.uint64) | np.uint64(b << 32) for b, k in zip(shared["bucket"].to_pylist(), shared["keys"].to_pylist(), strict=True)]
+    known, counts = np.concatenate(parts), np.frombuffer(b"".join(shared["counts"].to_pylist()), np.uint32)
+    order = np.argsort(known)
+    short = ((distinct >> np.uint64(32)) % np.uint64(buckets)) << np.uint64(32) | distinct & np.uint64(0xFFFFFFFF)
+    at = np.minimum(np.searchsorted(known[order], short), len(known) - 1)
+    hit = known[order][at] == short
+    out[hit] = counts[order][at[hit]]
+    return out
 
 
 def repeated(values: np.ndarray, shared: pa.Table, buckets: int) -> np.ndarray:
     """Which of a block's keys stand elsewhere too: in another block by `shared`, or again in this one."""
     distinct, back, counts = np.unique(values, return_inverse=True, return_counts=True)
-    parts = [np.frombuffer(k, np.uint32).astype(np.uint64) | np.uint64(b << 32) for b, k in zip(shared["bucket"].to_pylist(), shared["keys"].to_pylist(), strict=True)]
-    short = ((distinct >> np.uint64(32)) % np.uint64(buckets)) << np.uint64(32) | distinct & np.uint64(0xFFFFFFFF)
-    found = np.isin(short, np.concatenate(parts)) if parts else np.zeros(len(distinct), bool)
-    return (found | (counts > 1))[back]
+    return ((spread(distinct, shared, buckets) > 1) | (counts > 1))[back]
 
 
 @dataclass

@@ -15,9 +15,12 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+
+from seqferry.llm.columns import free_name
 
 UNKNOWN = "und"
 BUCKETS = 1 << 16  # of hashed features
@@ -242,18 +245,24 @@ def label_texts(texts: list[str | None], model: LanguageModel) -> list[tuple[str
     return out
 
 
-def add_language(docs: DataFrame, model: LanguageModel, prediction: str = "lang_pred", score: str = "score") -> DataFrame:
+def add_language(docs: DataFrame, model: LanguageModel, prediction: str = "lang_pred", score: str = "score", without: tuple[str, ...] = ()) -> DataFrame:
     """`docs` with the predicted language of every whole text and the share of its words (0 to 1) that speaks for it.
 
-    `und` and 0 for a null text or one without letters.  Nothing is shuffled; repeated rows are labelled alike.
+    `und` and 0 for a null text or one without letters.  Columns named in `without` are left out of
+    the result.  Nothing is shuffled; repeated rows are labelled alike.
     """
+    kept = [f for f in docs.schema.fields if f.name not in without]
 
-    def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            labels = label_texts(batch["text"].tolist(), model)
-            yield batch.assign(**{prediction: [x[0] for x in labels], score: [x[1] for x in labels]})
+            labels = label_texts(batch["text"].to_pylist(), model)
+            columns = [batch[f.name] for f in kept] + [pa.array([x[0] for x in labels], pa.string()), pa.array([x[1] for x in labels], pa.float64())]
+            yield pa.RecordBatch.from_arrays(columns, names=[*[f.name for f in kept], prediction, score])
+
+    return docs.mapInArrow(label, StructType([*kept, StructField(prediction, StringType()), StructField(score, DoubleType())]))
 
-    from pyspark.sql.types import DoubleType, StringType, StructType
 
-    schema = StructType(list(docs.schema.fields)).add(prediction, StringType()).add(score, DoubleType())
-    return docs.mapInPandas(label, schema)
+def keep_known_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """`docs` without the rows whose text has no language: null, empty or without any letter."""
+    prediction, score = free_name(docs, "lang_pred"), free_name(docs, "score")
+    return add_language(docs, model, prediction, score).where(F.col(prediction) != UNKNOWN).select(*docs.columns)

@@ -11,6 +11,7 @@ from seqferry.llm.language import add_language, train_on
 from seqferry.llm.main_text import extract_main_text
 from seqferry.llm.matrices import token_matrices
 from seqferry.llm.mixing import plan_mix
+from seqferry.llm.near_copies import find_near_copies
 from seqferry.llm.packing import pack_documents
 from seqferry.llm.repeated_bytes import remove_earlier_bytes
 from seqferry.llm.repeated_words import remove_repeated_words
@@ -55,7 +56,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
     model = train_on(docs.where(~held_out))
-    return add_language(docs.select("doc_id", held_out.alias("held_out"), "text"), model).drop("text")
+    return add_language(docs.select("doc_id", held_out.alias("held_out"), "text"), model, without=("text",))
 
 
 def fingerprinted_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,3 +74,8 @@ def documents_without_repeated_words(spark: SparkSession, folder: str) -> DataFr
     """Every document without the passages of 35 words that also stand elsewhere."""
     cut = remove_repeated_words(_table(spark, folder, "documents"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates that every document belongs to, at a similarity of 0.8 over five-word shingles."""
+    return find_near_copies(_table(spark, folder, "documents"))
