@@ -54,8 +54,8 @@ def read_block(table: pa.Table) -> Block:
 
 
 def text_blocks(docs: DataFrame) -> DataFrame:
-    """block, doc_id and text (null: empty) of every document; four blocks to a shuffle partition."""
-    blocks = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """block, doc_id and text (null: empty) of every document; two blocks to a shuffle partition."""
+    blocks = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ids = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63)))
     placed = docs.select(ids.alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     return placed.select(F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int").alias("block"), "doc_id", "text")
@@ -82,7 +82,7 @@ def shared_keys(blocks: DataFrame, keys_of: Callable[[Block], np.ndarray]) -> Da
     match costs a closer look and no more.  A key crosses the shuffle once per
     block, however often the block has it.
     """
-    buckets = 4 * int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = 2 * int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def send(key: tuple, table: pa.Table) -> pa.Table:
         values = np.unique(keys_of(read_block(table)))

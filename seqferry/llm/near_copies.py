@@ -11,17 +11,21 @@ meet under a key are compared exactly.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seqferry.llm.blocks import Block, mix, read_block, shared_keys, spread, text_blocks, word_units
 from seqferry.llm.columns import free_name
 from seqferry.session import new_work_dir
 
-SETS = "doc_id bigint, set_key bigint, n_shingles bigint, keys array<bigint>, shingles binary"
+SETS = "doc_id bigint, set_key bigint, n_shingles bigint, keys array<bigint>, parities array<bigint>, shingles binary"
+# Words of 64 bits in a set's parity sketch.
+PARITIES = 32
 
 
 def block_sets(block: Block, words: int) -> Iterator[np.ndarray]:
@@ -87,10 +91,27 @@ def index_keys(shingles: np.ndarray, percent: int, bands: list[int]) -> list[tup
     return out
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """For each of 64 * PARITIES hash values, whether an odd number of shingles has it.
+
+    A shingle that only one of two sets has flips one bit, so sketches never differ in more bits than sets do in shingles.
+    """
+    odd = np.bincount((mix(shingles) >> np.uint64(40)).astype(np.int64) % (64 * PARITIES), minlength=64 * PARITIES) % 2
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def may_be_similar(one: tuple[str, str], other: tuple[str, str], percent: int) -> Column:
+    """False only if sketches (size, parities) prove that two sets differ in too many shingles."""
+    (size, bits), (other_size, other_bits) = one, other
+    differ = reduce(add, [F.bit_count(F.col(bits)[i].bitwiseXOR(F.col(other_bits)[i])) for i in range(PARITIES)])
+    sizes = F.col(size) + F.col(other_size)
+    return (100 + percent) * differ <= (100 - percent) * sizes
+
+
 def indexed_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Every document's shingle set: its identity, its size and, if another set may be similar, its keys and shingles."""
     blocks = text_blocks(docs)
-    buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bands = size_bands(percent, 1 << 31)
 
     def keys_of(block: Block) -> np.ndarray:
@@ -124,14 +145,15 @@ def indexed_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
             if len(places):
                 chosen.setdefault(identity, []).append(distinct[places])
         told: set[int] = set()
-        keys_column, shingle_column = [], []
+        keys_column, parity_column, shingle_column = [], [], []
         for identity in identities:
             new = identity in chosen and identity not in told
             told.add(identity)
             keys_column.append(np.concatenate(chosen[identity]).view(np.int64) if new else None)
+            parity_column.append(parity_sketch(sets[identity]) if new else None)
             shingle_column.append(sets[identity].tobytes() if new else None)
         return pa.table({"doc_id": pa.array(block.doc_ids, pa.int64()), "set_key": pa.array(identities, pa.int64()), "n_shingles": pa.array(sizes, pa.int64()),
-                         "keys": pa.array(keys_column, pa.list_(pa.int64())), "shingles": pa.array(shingle_column, pa.binary())})
+                         "keys": pa.array(keys_column, pa.list_(pa.int64())), "parities": pa.array(parity_column, pa.list_(pa.int64())), "shingles": pa.array(shingle_column, pa.binary())})
 
     return blocks.groupBy("block").cogroup(shared_keys(blocks, keys_of).groupBy("block")).applyInArrow(index, SETS)
 
@@ -184,25 +206,28 @@ def find_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     `percent` times all of theirs.  Equal sets are compared once.  Documents without words link with nothing, not even each other.
 
     Sets under one key are first compared with the smallest of them.  Only where that leaves several
-    groups under a key are sets of different groups compared with each other.
+    groups under a key are sets of different groups compared with each other, if their sketches allow it.
     """
     spark = docs.sparkSession
     folder = new_work_dir(spark, "near-copies")
     indexed_sets(docs, words, percent).write.parquet(f"{folder}/sets")
     members = spark.read.parquet(f"{folder}/sets")
-    sets = members.where("keys is not null").groupBy("set_key").agg(F.first("n_shingles").alias("n"), F.first("keys").alias("keys"), F.first("shingles").alias("shingles"))
-    keyed = members.where("keys is not null").select("set_key", F.explode("keys").alias("key")).distinct()
+    indexed = members.where("keys is not null")
+    sets = indexed.groupBy("set_key").agg(F.first("shingles").alias("shingles"))
+    sketches = indexed.groupBy("set_key").agg(F.first("n_shingles").alias("n"), F.first("parities").alias("bits"))
+    keyed = indexed.select("set_key", F.explode("keys").alias("key")).distinct()
     firsts = keyed.groupBy("key").agg(F.min("set_key").alias("a"), F.max("set_key").alias("last")).where("a != last").select("key", "a")
     stars = keyed.join(firsts, "key").where("a != set_key").select("a", F.col("set_key").alias("b")).distinct()
-    verify(stars, sets, percent).write.parquet(f"{folder}/stars")
+    near = stars.join(sketches.toDF("a", "n_a", "bits_a"), "a").join(sketches.toDF("b", "n_b", "bits_b"), ["b"])
+    verify(near.where(may_be_similar(("n_a", "bits_a"), ("n_b", "bits_b"), percent)).select("a", "b"), sets, percent).write.parquet(f"{folder}/stars")
     links = spark.read.parquet(f"{folder}/stars")
     labels = components(links, f"{folder}/first")
     labelled = keyed.join(labels, F.col("set_key") == F.col("node"), "left").select("key", "set_key", F.coalesce("label", "set_key").alias("label"))
     mixed = labelled.groupBy("key").agg(F.min("label").alias("least"), F.max("label").alias("most"), F.min("set_key").alias("first")).where("least != most").select("key", "first")
-    apart = labelled.join(mixed, "key").where("set_key != first")
-    other = apart.select("key", F.col("set_key").alias("b"), F.col("label").alias("other"))
-    crossing = apart.select("key", F.col("set_key").alias("a"), "label").join(other, "key").where("a < b and label != other").select("a", "b").distinct()
-    verify(crossing, sets, percent).write.parquet(f"{folder}/crossing")
+    apart = labelled.join(mixed, "key").where("set_key != first").drop("first").join(sketches, "set_key")
+    one, other = apart.toDF("a", "key", "label_a", "n_a", "bits_a"), apart.toDF("b", "key", "label_b", "n_b", "bits_b")
+    crossing = one.join(other, (one["key"] == other["key"]) & F.expr("a < b and label_a != label_b") & may_be_similar(("n_a", "bits_a"), ("n_b", "bits_b"), percent))
+    verify(crossing.select("a", "b").distinct(), sets, percent).write.parquet(f"{folder}/crossing")
     found = components(links.union(spark.read.parquet(f"{folder}/crossing")), f"{folder}/second")
     grouped = members.join(found, F.col("set_key") == F.col("node"), "left").where("n_shingles > 0").select("doc_id", "n_shingles", F.coalesce("label", "set_key").alias("label"))
     smallest = grouped.groupBy("label").agg(F.min("doc_id").alias("component_id"))

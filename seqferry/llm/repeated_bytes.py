@@ -104,7 +104,7 @@ def remove_earlier_bytes(docs: DataFrame, length: int = 100) -> DataFrame:
     characters), n_bytes, n_removed, n_spans.  A null text is empty; of repeated rows only the first keeps its text.
     """
     blocks = text_blocks(docs)
-    buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def runs_of(block: Block):
         for first, last in block.stretches():

@@ -69,7 +69,7 @@ def remove_repeated_words(docs: DataFrame, window: int = 35) -> DataFrame:
     space), n_words and n_removed.  A null text has no words; repeated rows of `window` words or more lose all of them.
     """
     blocks = text_blocks(docs)
-    buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def runs_of(block: Block):
         """Per stretch: runs, and first and last byte of every word in the block, with the number of words before."""
