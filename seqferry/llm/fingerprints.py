@@ -26,7 +26,7 @@ def with_fingerprint(df: DataFrame, text: str, fingerprint: str) -> DataFrame:
     words count as one shingle; all texts without words have the same fingerprint, as null has.
     """
     # Each step is a column of its own: a lambda would otherwise evaluate the step before for every element.
-    words, hashes, bins = (free_name(df, n) for n in ("words", "hashes", "bins"))
+    words, hashes, bins, by_bin = (free_name(df, n) for n in ("words", "hashes", "bins", "by_bin"))
     lower = F.translate(F.coalesce(F.col(text), F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     word_hashes = F.transform(F.regexp_extract_all(lower, F.lit(WORDS), F.lit(0)), lambda w: F.xxhash64(w))
 
@@ -40,10 +40,9 @@ def with_fingerprint(df: DataFrame, text: str, fingerprint: str) -> DataFrame:
         return (i == 0) | (bin_of(value) != bin_of(F.get(F.col(hashes), i - 1)))
 
     def value_of(number: Column) -> Column:
-        own = F.array_max(F.filter(F.col(bins), lambda v: bin_of(v) == number))
         # The full bin with the smallest hash of (empty bin, full bin); its place travels in the lowest bits.
         order = F.transform(F.col(bins), lambda v, i: F.shiftleft(F.hash(number, bin_of(v)).cast("long"), BIN_BITS + 1) + i)
-        return F.coalesce(own, F.get(F.col(bins), F.array_min(order).bitwiseAND(F.lit((1 << (BIN_BITS + 1)) - 1)).cast("int")))
+        return F.coalesce(F.try_element_at(F.col(by_bin), number), F.get(F.col(bins), F.array_min(order).bitwiseAND(F.lit((1 << (BIN_BITS + 1)) - 1)).cast("int")))
 
     def digits(number: Column) -> Column:
         return F.substring(F.hex(value_of(number).bitwiseAND(F.lit((1 << LOW_BITS) - 1)) + F.lit(1 << LOW_BITS)), 2, LOW_BITS // 4)
@@ -51,8 +50,9 @@ def with_fingerprint(df: DataFrame, text: str, fingerprint: str) -> DataFrame:
     stepped = df.withColumn(words, word_hashes)
     stepped = stepped.withColumn(hashes, F.sort_array(F.transform(F.sequence(F.lit(0), F.greatest(F.size(words) - SHINGLE, F.lit(0))), shingle)))
     stepped = stepped.withColumn(bins, F.filter(F.col(hashes), first_of_bin))
+    stepped = stepped.withColumn(by_bin, F.map_from_arrays(F.transform(F.col(bins), bin_of), F.col(bins)))
     joined = F.array_join(F.transform(F.sequence(F.lit(0), F.lit((1 << BIN_BITS) - 1)), digits), "")
-    return stepped.withColumn(fingerprint, joined).drop(words, hashes, bins)
+    return stepped.withColumn(fingerprint, joined).drop(words, hashes, bins, by_bin)
 
 
 def likeness(one: Column, other: Column) -> Column:

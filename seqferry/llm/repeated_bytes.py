@@ -24,6 +24,7 @@ def sort_suffixes(text: np.ndarray, wanted: np.ndarray, depth: int) -> np.ndarra
     """The wanted places of `text` (a mask) in the order of the suffixes that begin there, compared over `depth` bytes at least."""
     padded = np.concatenate([text, np.zeros(depth + 1, np.uint8)])
     falls = padded[: len(text)] > padded[1 : len(text) + 1]
+    falls[-1:] = False  # the last suffix has no successor to follow from
     needed = wanted.copy()
     more = np.flatnonzero(wanted & falls) + 1
     while len(more := more[more < len(text)]):  # an induced suffix needs its successor

@@ -56,7 +56,7 @@ def _make_encoder(path: str):
         def __missing__(self, piece: str) -> bytes:
             if len(self) >= REMEMBERED_WORDS:
                 self.clear()
-            characters = piece if piece.isascii() else piece.encode().decode("latin-1").translate(visible)
+            characters = piece if piece.isascii() and piece.isprintable() else piece.encode().decode("latin-1").translate(visible)
             ids = self[piece] = b"".join([t.id.to_bytes(4, "little") for t in model.tokenize(characters)])
             return ids
 
