@@ -24,7 +24,9 @@ def file_name(rel_path: Column) -> Column:
 
 def parent_dir(rel_path: Column) -> Column:
     """Directory holding a relative path; the empty string for the top of the run."""
-    return F.when(F.instr(rel_path, "/") > 0, F.regexp_extract(rel_path, r"^(.*)/[^/]*$", 1)).otherwise(F.lit(""))
+    # Cut by length: names may hold line breaks, at which patterns stop.
+    above = F.length(rel_path) - F.length(file_name(rel_path)) - 1
+    return F.when(above > 0, F.substr(rel_path, F.lit(1), above)).otherwise(F.when(rel_path.isNotNull(), F.lit("")))
 
 
 def strip_dot_slash(path: Column) -> Column:
@@ -111,4 +113,4 @@ def glob_regex(pattern: str) -> str:
             if c == "/":
                 segment_start = True
             i += 1
-    return "^" + "".join(out) + "$"
+    return "^" + "".join(out) + r"\z"

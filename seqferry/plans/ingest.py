@@ -176,8 +176,11 @@ def ingest_single(spark: SparkSession, store: ArchiveStore, src_entries: DataFra
 
 def mark_completed_runs(store: ArchiveStore, verdicts: DataFrame, templates: DataFrame, as_of: int,
                         dest: str = ARCHIVE_ROOT) -> DataFrame:
-    """Render and upsert the templates for runs whose last transfer succeeded; returns the new table."""
-    done = verdicts.filter(F.col("verdict") == "success").select("dataset").distinct()
-    runs = done.select("dataset", archive_root(F.col("dataset"), dest).alias("dst_root"))
+    """Render and upsert the templates for runs whose last transfer succeeded; returns the new table.
+
+    Of runs that share an archive folder, the greatest path gives the values, as it owns the folder's files.
+    """
+    done = verdicts.filter(F.col("verdict") == "success")
+    runs = done.groupBy(archive_root(F.col("dataset"), dest).alias("dst_root")).agg(F.max("dataset").alias("dataset"))
     updates = attrs.render_attributes(runs, templates, as_of).select(F.col("dst_root").alias("path"), "attr", "value")
     return store.write_attributes(attrs.upsert_attributes(store.attributes(), updates))

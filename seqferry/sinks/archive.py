@@ -47,7 +47,8 @@ class ArchiveStore:
         return f"{self.root}/attributes"
 
     def _layers(self) -> list[str]:
-        return sorted(n for n in storage.list_children(self.spark, self.objects_dir) if n.startswith("layer="))
+        names = sorted(n for n in storage.list_children(self.spark, self.objects_dir) if n.startswith("layer="))
+        return [n for n in names if storage.is_committed(self.spark, f"{self.objects_dir}/{n}")]
 
     def objects(self) -> DataFrame:
         """Current catalog with stored bytes: the newest layer's row for every (collection, name)."""

@@ -30,6 +30,11 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not rename {src} to {dst}")
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names directly below a folder (used for the handful of snapshot folders of a store)."""
     fs, hpath = _fs(spark, path)
@@ -39,5 +44,11 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
 
 
 def local_path(path: str) -> str:
-    """A `file:` URI or plain path as a path for Python file I/O on executors."""
-    return path[len("file:"):] if path.startswith("file:") else path
+    """A `file:` URI or plain path as a path for Python file I/O on executors.
+
+    Any other scheme is refused: Python would take it for a relative path on each executor's own disk.
+    """
+    path = path[len("file:"):] if path.startswith("file:") else path
+    if "://" in path:
+        raise ValueError(f"single files can only be written to a mounted folder, not to {path}")
+    return "/" + path.lstrip("/") if path.startswith("//") else path

@@ -238,7 +238,7 @@ def _sample_violations() -> Column:
         checks.append(_violation(F.exists(samples, _in_pairs(pairs_of, _has_space(name))), f"pattern:{name}"))
     checks.append(_violation(F.exists(samples, lambda s: F.exists(
         pairs_of(s), lambda p: F.try_variant_get(p, "$.checksum", "variant").isNotNull()
-        & ~F.coalesce(F.try_variant_get(p, "$.checksum", "string").rlike("^[0-9a-f]{64}$"), F.lit(False)))),
+        & ~F.coalesce(F.try_variant_get(p, "$.checksum", "string").rlike(r"^[0-9a-f]{64}\z"), F.lit(False)))),
         "pattern:checksum"))
     as_json = F.transform(samples, lambda s: F.to_json(s))
     checks.append(_violation(F.size(F.array_distinct(as_json)) < F.size(as_json), "unique:samples"))

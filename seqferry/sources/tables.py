@@ -6,6 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..sinks.storage import is_folder
+
 # The tables an ingest site keeps, each stored as `<folder>/<name>.parquet`.
 TABLES = (
     "src_entries",
@@ -41,7 +43,7 @@ def read_table_stream(spark: SparkSession, folder: str, name: str, max_files_per
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if os.path.isdir(path) or "://" in path and not path.startswith("file:"):
+    if is_folder(spark, path):
         return reader.parquet(path)
     parent, base = os.path.split(path)
     return reader.option("pathGlobFilter", base).parquet(parent)

@@ -3,8 +3,9 @@
 WITH rows AS (SELECT DISTINCT * FROM copy_results),
 last AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run_id, dataset, rel_path
                                                   ORDER BY round DESC, finished_at DESC, status DESC, bytes DESC NULLS LAST, error DESC NULLS LAST) AS rn FROM rows) WHERE rn = 1),
-ok AS (SELECT DISTINCT dataset FROM (SELECT run_id, dataset FROM last GROUP BY run_id, dataset
-                                     HAVING count(*) FILTER (WHERE status IN ('failed', 'deferred')) = 0)),
+ok AS (SELECT max(dataset) AS dataset FROM (SELECT run_id, dataset FROM last GROUP BY run_id, dataset
+                                     HAVING count(*) FILTER (WHERE status IN ('failed', 'deferred')) = 0)
+       GROUP BY regexp_extract(dataset, '[^/]*$')),
 tpl AS (SELECT attr, coalesce(max(value) FILTER (WHERE kind = 'override'), max(value) FILTER (WHERE kind = 'default')) AS template
         FROM attr_templates WHERE profile = 'standard' GROUP BY attr),
 upd AS (SELECT '/arch/home/seq/' || regexp_extract(dataset, '[^/]*$') AS path, dataset, attr, template FROM ok CROSS JOIN tpl),

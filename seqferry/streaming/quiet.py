@@ -14,11 +14,13 @@ def quiet_sessions(events: DataFrame, quiet_s: int, delay: str) -> DataFrame:
     Heartbeats pass the watermark step, so they move event time forward
     even when no run is written to.  Repeated event ids count once.
     """
+    # A session's end is part of it, so the gap is one microsecond shorter.
+    gap = f"{quiet_s - 1} seconds 999999 microseconds"
     return (
         events.withWatermark("event_time", delay)
         .dropDuplicatesWithinWatermark(["event_id"])
         .filter(F.col("kind").isin("close", "modify") & F.col("dataset").isNotNull())
-        .groupBy("dataset", F.session_window("event_time", f"{quiet_s} seconds"))
+        .groupBy("dataset", F.session_window("event_time", gap))
         .agg(
             F.min("event_time").alias("first_event"),
             F.max("event_time").alias("last_event"),

@@ -74,14 +74,14 @@ def test_json_schema_violations(spark):
 def test_sample_paths_and_checks(spark):
     good = "a" * 64
     doc = {"samples": [
-        {"samplename": "S1", "order": "O", "flowcellid": "4711", "sequencer": "q",
-         "pairs": [{"read": 1.0, "filename": "file1", "checksum": good.upper()},
-                   {"read": 2.0, "path": "another/path/", "filename": "file2", "checksum": good},
+        {"samplename": "liver-07", "order": "P22", "flowcellid": "HXW3K", "sequencer": "q",
+         "pairs": [{"read": 1.0, "filename": "l7_R1.fastq.gz", "checksum": good.upper()},
+                   {"read": 2.0, "path": "lane2/reads/", "filename": "l7_R2.fastq.gz", "checksum": good},
                    {"read": 3.0, "path": "p\\q", "filename": "sp ace", "checksum": "abc"}]},
         {"samplename": "S2", "flowcellid": "F", "sequencer": "q", "pairs": []}]}
     df = manifests(spark, ("s", RUN, "SAMPLES", json.dumps(doc)))
     rows = {(r.sample_pos, r.pair_pos): (r.rel_path, r.sha256, r.read) for r in parse_sample_manifests(df).collect()}
-    assert rows == {(0, 0): ("raw_sequences/4711/file1", good, 1.0), (0, 1): ("another/path/file2", good, 2.0),
+    assert rows == {(0, 0): ("raw_sequences/HXW3K/l7_R1.fastq.gz", good, 1.0), (0, 1): ("lane2/reads/l7_R2.fastq.gz", good, 2.0),
                     (0, 2): ("p/q/sp ace", "abc", 3.0)}
     got = {r.violation for r in validate_manifests(df).collect()}
     assert got == {"pattern:checksum", "pattern:filename", "missing:samples.order", "count:pairs"}

@@ -23,23 +23,23 @@ def verdicts(spark, paths, rule_list, kind="file"):
     return {r.rel_path: r.v for r in df.select("rel_path", fn(F.col("rel_path"), rule_list).alias("v")).collect()}
 
 
+# Folders and files as sequencers write them; all made up for the tests.
 CASES = [
-    ((), {"a.txt": True, "x/y/z.txt": True}),
-    (("+ /",), {"a.txt": True, "x/y/z.txt": True}),
-    (("- /",), {"a.txt": False, "x/y/z.txt": False}),
-    (("+ /", "- path/to/"), {"path/to/file.txt": False, "path/too/file.txt": True}),
-    (("- /", r"+ A/A2/A3/ .*\.in", r"- A/A2/A3/ .*\.ex", "+ B/", "- B/B2/"),
-     {"A/A2/A3/file.in": True, "B/X/file.txt": True, "A/A2/A3/file.txt": False, "A/A2/A3/file.ex": False,
-      "BV/A/file.txt": False}),
-    (("+ /", r"- A/A2/A3/ .*\.in", r"+ A/A2/A3/ .*\.ex", "- B/", "+ B/B2/"),
-     {"A/A2/A3/file.txt": True, "A/A2/A3/file.ex": True, "A/A2/A3/file.in": False, "B/B2A/file.txt": False}),
-    (("- /", "- A/A2/A3/", r"+ A/A2/A3/ .*\.in"), {"A/A2/A3/file.in": True, "A/A2/A3/file.txt": False}),
-    (("- /", "+ /A/"), {"/A/file.in": True, "A/file.txt": False}),
-    (("+ /", "- D/", "+ D/ .*"), {"D/f.txt": True, "D/sub/f.txt": False, "E/f.txt": True}),
-    (("+ A/", "- A/"), {"A/f": True}),
-    (("- ./ .*",), {"f": True}),
-    (("- / .*",), {"f": False, "d/f": True}),
-    ((r"+ Logs/ .*\.LOG",), {"Logs/x.log": True}),
+    ((), {"RunInfo.xml": True, "Data/Intensities/s_1.locs": True}),
+    (("+ /",), {"RunInfo.xml": True, "Data/Intensities/s_1.locs": True}),
+    (("- /",), {"RunInfo.xml": False, "Data/Intensities/s_1.locs": False}),
+    (("+ /", "- Thumbnail_Images/"), {"Thumbnail_Images/L001/a.jpg": False, "Thumbnail_Images_old/a.jpg": True}),
+    (("- /", r"+ Data/Intensities/BaseCalls/ .*\.bcl", "+ InterOp/", "- InterOp/C1.1/"),
+     {"Data/Intensities/BaseCalls/s_1.bcl": True, "Data/Intensities/BaseCalls/s_1.stats": False,
+      "InterOp/QMetricsOut.bin": True, "InterOp/C1.1/QMetricsOut.bin": False, "InterOpen/x.bin": False}),
+    (("+ /", r"- Logs/ .*\.tmp", "- Recipe/", "+ Recipe/kept/"),
+     {"Logs/run.tmp": False, "Logs/run.log": True, "Recipe/kept/r.xml": True, "Recipe/r.xml": False}),
+    (("- /", "- Config/", r"+ Config/ .*\.cfg"), {"Config/effective.cfg": True, "Config/effective.xml": False}),
+    (("+ /", "- Logs/", "+ Logs/ .*"), {"Logs/a.log": True, "Logs/old/a.log": False, "Other/a.log": True}),
+    (("+ Logs/", "- Logs/"), {"Logs/a.log": True}),
+    (("- ./ .*",), {"RunInfo.xml": True}),
+    (("- / .*",), {"RunInfo.xml": False, "Logs/a.log": True}),
+    ((r"+ Logs/ .*\.LOG",), {"Logs/a.log": True}),
 ]
 
 
