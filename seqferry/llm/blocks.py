@@ -9,7 +9,7 @@ can repeat, so only their places are looked at closely.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,14 +33,19 @@ class Block:
     def starts(self) -> np.ndarray:
         return np.concatenate([[0], self.ends[:-1]]).astype(np.int64)
 
-    def stretches(self, size: int = 1 << 17):
-        """Ranges of whole documents of about `size` bytes, as (first document, behind the last)."""
-        first = 0
-        while first < len(self.ends):
-            start = self.ends[first - 1] if first else 0
-            last = max(first + 1, int(np.searchsorted(self.ends, start + size)))
-            yield first, min(last, len(self.ends))
-            first = last
+    def stretches(self) -> Iterator[tuple[int, int]]:
+        """Ranges of whole documents of about 128 KB."""
+        return stretches(self.ends)
+
+
+def stretches(ends: np.ndarray, size: int = 1 << 17) -> Iterator[tuple[int, int]]:
+    """Ranges of whole items of about `size` together, as (first item, behind the last), by the place where each ends."""
+    first = 0
+    while first < len(ends):
+        start = ends[first - 1] if first else 0
+        last = min(max(first + 1, int(np.searchsorted(ends, start + size))), len(ends))
+        yield first, last
+        first = last
 
 
 def read_block(table: pa.Table) -> Block:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seqferry.llm.blocks import Block, mix, read_block, shared_keys, spread, text_blocks, word_units
+from seqferry.llm.blocks import Block, mix, read_block, shared_keys, spread, stretches, text_blocks, word_units
 from seqferry.llm.columns import free_name
 from seqferry.session import new_work_dir
 
@@ -28,29 +28,33 @@ SETS = "doc_id bigint, set_key bigint, n_shingles bigint, keys array<bigint>, pa
 PARITIES = 32
 
 
-def block_sets(block: Block, words: int) -> Iterator[np.ndarray]:
-    """The distinct shingle hashes of every document of a block, sorted.
+def block_sets(block: Block, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct shingle hashes of a block's documents, one sorted set after another, and the size of each set.
 
     With fewer words than a shingle has, all words are one; no words give an empty set.
     """
+    shingles, sizes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for first, last in block.stretches():
         start = int(block.starts[first])
         units, _, _, ends = word_units(block.data[start : block.ends[last - 1]], block.ends[first:last] - start, fold_case=True)
         hashes = np.zeros(max(0, len(units) - words + 1), np.uint64)
         for k in range(words):
             hashes = mix(hashes + units[k : k + len(hashes)] + np.uint64(k))
-        begin = 0
+        parts, begin = [], 0
         for end in ends.tolist():
-            if end - begin >= words:
-                yield np.unique(hashes[begin : end - words + 1])
-            elif end > begin:
-                whole = np.zeros(1, np.uint64)
+            part = hashes[begin : max(begin, end - words + 1)]
+            if begin < end < begin + words:
+                part = np.zeros(1, np.uint64)
                 for unit in units[begin:end]:
-                    whole = mix(whole * np.uint64(31) + unit + np.uint64(end - begin))
-                yield whole
-            else:
-                yield hashes[:0]
+                    part = mix(part * np.uint64(31) + unit + np.uint64(end - begin))
+            parts.append(np.sort(part))
             begin = end
+        every, of = np.concatenate(parts), np.repeat(np.arange(len(parts)), [len(part) for part in parts])
+        new = np.ones(len(every), bool)
+        new[1:] = (every[1:] != every[:-1]) | (of[1:] != of[:-1])
+        shingles.append(every[new])
+        sizes.append(np.bincount(of[new], minlength=len(parts)))
+    return np.concatenate(shingles), np.concatenate(sizes)
 
 
 def size_bands(percent: int, most: int) -> list[int]:
@@ -61,34 +65,49 @@ def size_bands(percent: int, most: int) -> list[int]:
     return bands
 
 
-def index_keys(shingles: np.ndarray, percent: int, bands: list[int]) -> list[tuple[np.ndarray, int]]:
-    """For each scheme that a set takes part in: its keys, and how many of them it must be indexed under.
+def index_keys(shingles: np.ndarray, sizes: np.ndarray, percent: int, bands: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of all sets, the role that each key belongs to, and how many keys each role must be indexed under.
 
-    A set belongs to the scheme of its own band and, as the larger of a pair, to the one below.  The sets of a pair
-    with intersection i and union u, 100 i >= percent u, differ in at most (100 - percent) / (100 + percent) of their sizes' sum.
+    A set has two roles: number 2 i in the scheme of its own band and, as the larger of a pair, 2 i + 1 in the one below.  The sets of
+    a pair with intersection i and union u, 100 i >= percent u, differ in at most (100 - percent) / (100 + percent) of their sizes' sum.
     """
-    n, out = len(shingles), []
-    own = int(np.searchsorted(bands, n, side="right")) - 1
-    for scheme in {own, max(0, own - 1)}:
-        smaller = min(n, bands[scheme + 1] - 1)
-        largest = 100 * (bands[scheme + 1] - 1) // percent
-        differ = (100 - percent) * (bands[scheme + 1] - 1 + largest) // (100 + percent)
-        salt = mix(np.array([scheme + 1], np.uint64))
-        values = mix(shingles ^ salt)
-        if differ <= 1:
-            whole = values.sum(dtype=np.uint64)
-            out.append((mix(np.concatenate([[whole], whole - values]).astype(np.uint64) + salt), n + 1))
-            continue
-        segments = 3 * (differ + 1) // 2 + 8
-        segment = (values >> np.uint64(33)) % np.uint64(segments)
-        order = np.argsort(segment, kind="stable")
-        begins = np.flatnonzero(np.concatenate([[True], np.diff(segment[order]) != 0]))
-        keys = mix(np.add.reduceat(values[order], begins) + segment[order][begins] * np.uint64(0x9E3779B97F4A7C15) + salt)
-        needed = (100 - percent) * (smaller + min(largest, 100 * smaller // percent) if scheme == own else n + smaller) // (100 + percent) + 1
-        if len(keys) < needed:  # too few segments have shingles: such sets also meet under a key of their own
-            keys = np.append(keys, mix(salt + np.uint64(1)))
-        out.append((keys, needed))
-    return out
+    of = np.repeat(np.arange(len(sizes)), sizes)
+    own = np.searchsorted(bands, sizes, side="right") - 1
+    keys, roles, needed = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], np.zeros(2 * len(sizes), np.int64)
+    for below in (0, 1):
+        scheme = own - below
+        top = bands[scheme + 1] - 1
+        largest, smaller = 100 * top // percent, np.minimum(sizes, top)
+        differ = (100 - percent) * (top + largest) // (100 + percent)
+        salt = mix((scheme + 1).astype(np.uint64))
+        values = mix(shingles ^ salt[of])
+
+        few = (scheme >= 0) & (differ <= 1)
+        mine, sets = few[of], np.flatnonzero(few)
+        whole = np.zeros(len(sizes), np.uint64)
+        np.add.at(whole, of[mine], values[mine])
+        keys += [mix(whole[sets] + salt[sets]), mix(whole[of[mine]] - values[mine] + salt[of[mine]])]
+        roles += [2 * sets + below, 2 * of[mine] + below]
+        needed[2 * sets + below] = sizes[sets] + 1
+
+        many = (scheme >= 0) & (differ > 1)
+        mine, sets = many[of], np.flatnonzero(many)
+        segments = np.where(many, 3 * (differ + 1) // 2 + 8, 0)
+        begins = np.cumsum(segments) - segments
+        segment = begins[of[mine]] + ((values[mine] >> np.uint64(33)) % segments[of[mine]].astype(np.uint64)).astype(np.int64)
+        sums = np.zeros(int(segments.sum()), np.uint64)
+        np.add.at(sums, segment, values[mine])
+        full = np.flatnonzero(np.bincount(segment, minlength=len(sums)))
+        owner = np.repeat(np.arange(len(sizes)), segments)[full]
+        keys.append(mix(sums[full] + (full - begins[owner]).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + salt[owner]))
+        roles.append(2 * owner + below)
+        other = smaller if below else np.minimum(largest, 100 * smaller // percent)
+        needed[2 * sets + below] = ((100 - percent) * (sizes + other) // (100 + percent) + 1)[sets]
+        # Where too few segments have shingles, such sets also meet under a key of their own.
+        short = sets[np.bincount(owner, minlength=len(sizes))[sets] < needed[2 * sets + below]]
+        keys.append(mix(salt[short] + np.uint64(1)))
+        roles.append(2 * short + below)
+    return np.concatenate(keys), np.concatenate(roles), needed
 
 
 def parity_sketch(shingles: np.ndarray) -> np.ndarray:
@@ -112,46 +131,43 @@ def indexed_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Every document's shingle set: its identity, its size and, if another set may be similar, its keys and shingles."""
     blocks = text_blocks(docs)
     buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bands = size_bands(percent, 1 << 31)
+    bands = np.array(size_bands(percent, 1 << 31))
+
+    def keys_in(shingles: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        ends = np.cumsum(sizes)
+        parts = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
+        for first, last in stretches(ends):
+            keys, roles, needed = index_keys(shingles[ends[first] - sizes[first] : ends[last - 1]], sizes[first:last], percent, bands)
+            parts.append((keys, roles + 2 * first, needed))
+        keys, roles, needed = zip(*parts, strict=True)
+        return np.concatenate(keys), np.concatenate(roles), np.concatenate(needed)
 
     def keys_of(block: Block) -> np.ndarray:
-        parts = [np.zeros(0, np.uint64)]
-        for shingles in block_sets(block, words):
-            if len(shingles):
-                parts += [keys for keys, _ in index_keys(shingles, percent, bands)]
-        return np.concatenate(parts)
+        return keys_in(*block_sets(block, words))[0]
 
     def index(table: pa.Table, shared: pa.Table) -> pa.Table:
         block = read_block(table)
-        identities, sizes, sets, schemes = [], [], {}, []
-        for shingles in block_sets(block, words):
-            identity = int((mix(shingles).sum(dtype=np.uint64) ^ mix(np.array([len(shingles)], np.uint64))).view(np.int64)[0]) if len(shingles) else 0
-            identities.append(identity)
-            sizes.append(len(shingles))
-            if len(shingles) and identity not in sets:
-                sets[identity] = shingles
-                schemes += [(identity, keys, needed) for keys, needed in index_keys(shingles, percent, bands)]
-        every = np.concatenate([np.zeros(0, np.uint64), *[keys for _, keys, _ in schemes]])
-        distinct, back, here = np.unique(every, return_inverse=True, return_counts=True)
+        shingles, sizes = block_sets(block, words)
+        ends, sums = np.cumsum(sizes), np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles))])
+        identities = np.where(sizes > 0, (sums[ends] - sums[ends - sizes]) ^ mix(sizes.astype(np.uint64)), np.uint64(0)).view(np.int64)
+        new = np.zeros(len(sizes), bool)
+        new[np.unique(identities, return_index=True)[1]] = True
+        new &= sizes > 0
+        keys, roles, needed = keys_in(shingles[np.repeat(new, sizes)], sizes[new])
+        distinct, back, here = np.unique(keys, return_inverse=True, return_counts=True)
         blocks_with = spread(distinct, shared, buckets)
-        chosen: dict[int, list[np.ndarray]] = {}
-        at = 0
-        for identity, keys, needed in schemes:
-            places = back[at : at + len(keys)]
-            at += len(keys)
-            if len(keys) > needed:
-                places = places[np.lexsort((keys, blocks_with[places]))[:needed]]
-            places = places[(blocks_with[places] > 1) | (here[places] > 1)]
-            if len(places):
-                chosen.setdefault(identity, []).append(distinct[places])
-        told: set[int] = set()
+        order = np.lexsort((keys, blocks_with[back], roles))
+        roles = roles[order]
+        cheapest = np.arange(len(order)) - np.searchsorted(roles, roles) < needed[roles]
+        chosen = cheapest & ((blocks_with > 1) | (here > 1))[back[order]]
+        counts = np.zeros(len(sizes), np.int64)
+        counts[new] = np.bincount(roles[chosen] // 2, minlength=int(new.sum()))
+        of_set = np.split(keys[order][chosen].view(np.int64), np.cumsum(counts)[:-1])
         keys_column, parity_column, shingle_column = [], [], []
-        for identity in identities:
-            new = identity in chosen and identity not in told
-            told.add(identity)
-            keys_column.append(np.concatenate(chosen[identity]).view(np.int64) if new else None)
-            parity_column.append(parity_sketch(sets[identity]) if new else None)
-            shingle_column.append(sets[identity].tobytes() if new else None)
+        for count, own_keys, begin, end in zip(counts.tolist(), of_set, (ends - sizes).tolist(), ends.tolist(), strict=True):
+            keys_column.append(own_keys if count else None)
+            parity_column.append(parity_sketch(shingles[begin:end]) if count else None)
+            shingle_column.append(shingles[begin:end].tobytes() if count else None)
         return pa.table({"doc_id": pa.array(block.doc_ids, pa.int64()), "set_key": pa.array(identities, pa.int64()), "n_shingles": pa.array(sizes, pa.int64()),
                          "keys": pa.array(keys_column, pa.list_(pa.int64())), "parities": pa.array(parity_column, pa.list_(pa.int64())), "shingles": pa.array(shingle_column, pa.binary())})
 

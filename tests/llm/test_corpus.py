@@ -124,7 +124,7 @@ def test_near_copies(docs, empty, rows):
 
 def test_similar_sets_always_share_an_index_key():
     rng = np.random.default_rng(1)
-    bands = near_copies.size_bands(80, 1 << 20)
+    bands = np.array(near_copies.size_bands(80, 1 << 20))
     for size in [1, 2, 4, 5, 6, 9, 12, 20, 45, 100, 400]:
         for _ in range(30):
             one = np.unique(rng.integers(0, 1 << 62, size, np.int64).astype(np.uint64))
@@ -133,7 +133,9 @@ def test_similar_sets_always_share_an_index_key():
             common = len(np.intersect1d(one, other))
             if 100 * common < 80 * (len(one) + len(other) - common):
                 continue
-            chosen = [np.concatenate([np.sort(k)[:n] for k, n in near_copies.index_keys(s, 80, bands)]) for s in (one, other)]
+            keys, roles, needed = near_copies.index_keys(np.concatenate([one, other]), np.array([len(one), len(other)]), 80, bands)
+            cheapest = [np.sort(keys[roles == role])[: needed[role]] for role in range(4)]
+            chosen = [np.concatenate(cheapest[:2]), np.concatenate(cheapest[2:])]
             assert len(np.intersect1d(*chosen))
 
 
