@@ -83,9 +83,10 @@ def index_keys(shingles: np.ndarray, sizes: np.ndarray, percent: int, bands: np.
         values = mix(shingles ^ salt[of])
 
         few = (scheme >= 0) & (differ <= 1)
-        mine, sets = few[of], np.flatnonzero(few)
-        whole = np.zeros(len(sizes), np.uint64)
+        sets = np.flatnonzero(few)
+        whole, mine = np.zeros(len(sizes), np.uint64), few[of]
         np.add.at(whole, of[mine], values[mine])
+        mine = (few & (differ == 1))[of]  # sets that must be equal need no keys with a shingle left out
         keys += [mix(whole[sets] + salt[sets]), mix(whole[of[mine]] - values[mine] + salt[of[mine]])]
         roles += [2 * sets + below, 2 * of[mine] + below]
         needed[2 * sets + below] = sizes[sets] + 1
@@ -222,7 +223,7 @@ def find_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     `percent` times all of theirs.  Equal sets are compared once.  Documents without words link with nothing, not even each other.
 
     Sets under one key are first compared with the smallest of them.  Only where that leaves several
-    groups under a key are sets of different groups compared with each other, if their sketches allow it.
+    groups under a key are the sets outside its largest group compared with those of other groups, if their sketches allow it.
     """
     spark = docs.sparkSession
     folder = new_work_dir(spark, "near-copies")
@@ -240,10 +241,13 @@ def find_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     labels = components(links, f"{folder}/first")
     labelled = keyed.join(labels, F.col("set_key") == F.col("node"), "left").select("key", "set_key", F.coalesce("label", "set_key").alias("label"))
     mixed = labelled.groupBy("key").agg(F.min("label").alias("least"), F.max("label").alias("most"), F.min("set_key").alias("first")).where("least != most").select("key", "first")
-    apart = labelled.join(mixed, "key").where("set_key != first").drop("first").join(sketches, "set_key")
-    one, other = apart.toDF("a", "key", "label_a", "n_a", "bits_a"), apart.toDF("b", "key", "label_b", "n_b", "bits_b")
-    crossing = one.join(other, (one["key"] == other["key"]) & F.expr("a < b and label_a != label_b") & may_be_similar(("n_a", "bits_a"), ("n_b", "bits_b"), percent))
-    verify(crossing.select("a", "b").distinct(), sets, percent).write.parquet(f"{folder}/crossing")
+    apart = labelled.join(mixed, "key").where("set_key != first").join(sketches, "set_key").select("key", "set_key", "label", "n", "bits")
+    # Of two sets with different labels, one at least lacks the key's most common label: large groups never meet themselves.
+    common = labelled.join(mixed, "key").where("set_key != first").groupBy("key").agg(F.mode("label").alias("common"))
+    rare = apart.join(common, "key").where("label != common").drop("common")
+    one, other = rare.toDF("key", "a", "label_a", "n_a", "bits_a"), apart.toDF("key", "b", "label_b", "n_b", "bits_b")
+    crossing = one.join(other, (one["key"] == other["key"]) & F.expr("label_a != label_b") & may_be_similar(("n_a", "bits_a"), ("n_b", "bits_b"), percent))
+    verify(crossing.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), sets, percent).write.parquet(f"{folder}/crossing")
     found = components(links.union(spark.read.parquet(f"{folder}/crossing")), f"{folder}/second")
     grouped = members.join(found, F.col("set_key") == F.col("node"), "left").where("n_shingles > 0").select("doc_id", "n_shingles", F.coalesce("label", "set_key").alias("label"))
     smallest = grouped.groupBy("label").agg(F.min("doc_id").alias("component_id"))
