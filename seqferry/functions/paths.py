@@ -63,9 +63,9 @@ def has_unsafe_segment(path: Column) -> Column:
     return path.startswith("/") | path.rlike(r"(^|/)\.\.(/|$)")
 
 
-def prefix_regex(regex: str) -> str:
-    """A Java regex matching `regex` at the start of a text, ignoring case (Unicode-aware)."""
-    return f"(?iU)^(?:{regex})"
+def prefix_regex(regex: Column) -> Column:
+    """A Java regex matching `regex` at the start of a text, ignoring case (Unicode-aware); null stays null."""
+    return F.concat(F.lit("(?iU)^(?:"), regex, F.lit(")"))
 
 
 def full_match_regex(regex: str) -> str:

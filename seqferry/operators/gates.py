@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.paths import ancestors, glob_regex, parent_dir
-from .config import literal_rows, small_rows
+from .config import config_array
 
 
 def folder_mtime(src_entries: DataFrame) -> DataFrame:
@@ -93,11 +93,10 @@ NUMERIC_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 def gate_timestamps(dst_runs: DataFrame, object_avus: DataFrame, required: DataFrame, as_of: int) -> DataFrame:
     """Per run and required timestamp attribute: `missing`, `invalid`, `too_new` (with wait) or `ok`.
 
-    `required` holds (attr, min_age_s), a small configuration table; it is
-    read once with a size check and every run expands it from a literal.
+    `required` holds (attr, min_age_s); every run expands it from one array.
     """
-    rows = small_rows(required.select("attr", "min_age_s").distinct(), "required timestamp table")
-    wanted = dst_runs.select("dataset", "dst_root", F.inline(literal_rows(rows, {"attr": "string", "min_age_s": "bigint"})))
+    needed = required.select("attr", F.col("min_age_s").cast("bigint").alias("min_age_s")).distinct()
+    wanted = dst_runs.select("dataset", "dst_root", F.inline(config_array(needed)))
     values = (
         object_avus.select(F.col("path").alias("dst_root"), "attr", "value")
         .distinct()

@@ -1,9 +1,8 @@
 """Hierarchical include/exclude path rules.
 
-A rule set is a small configuration table: a sign, a directory and an
-optional file-name regex per rule.  It is read once and compiled into column
-expressions, so deciding a path costs no join and no shuffle and stays inside
-whole-stage code generation, however many files there are.
+A rule set is a configuration table: a sign, a directory and an optional
+file-name regex per rule.  Its rules are one array column, so deciding a path
+costs no join and no shuffle, however many files and rules there are.
 
 * Directory rules: the rule on the nearest covering directory decides (the
   deepest one; ties go to the lowest position); with none, the path is kept.
@@ -22,7 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.paths import file_name, parent_dir, prefix_regex
-from .config import small_rows
+from .config import config_array
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -31,83 +31,71 @@ class Rule:
     dir: str
     file_regex: str | None
 
-    @property
-    def folder(self) -> str:
-        """The rule's directory without its trailing `/`; the empty string is the top."""
-        return self.dir.rstrip("/")
 
+def _fields(pos: Column, include: Column, folder: Column, file_regex: Column) -> list[Column]:
+    """A rule as the fields of its struct; its folder has no trailing `/`, and the empty string is the top."""
+    return [
+        pos.cast("bigint").alias("pos"),
+        include.cast("boolean").alias("include"),
+        F.regexp_replace(folder, r"/+\z", "").alias("folder"),
+        prefix_regex(file_regex).alias("name_regex"),
+    ]
+
+
+def load_rules(path_rules: DataFrame, rule_set: str) -> Column:
+    """The rules of one set, as the array that the functions below take."""
+    table = path_rules.filter(F.col("rule_set") == rule_set)
+    return config_array(table.select(*_fields(*[F.col(c) for c in ("pos", "include", "dir", "file_regex")])).distinct())
 
-def load_rules(path_rules: DataFrame, rule_set: str) -> list[Rule]:
-    """The rules of one set, in position order, after checking the set is small."""
-    table = (
-        path_rules.filter(F.col("rule_set") == rule_set)
-        .select("pos", "include", "dir", "file_regex")
-        .distinct()
-        .orderBy("pos", "dir", "file_regex")
-    )
-    rows = small_rows(table, f"rule set {rule_set!r}")
-    return [Rule(int(r.pos), bool(r.include), r.dir, r.file_regex) for r in rows]
 
+def rule_array(rules: list[Rule]) -> Column:
+    """Rules written in code, as the array that the functions below take."""
+    structs = [F.struct(*_fields(F.lit(r.pos), F.lit(r.include), F.lit(r.dir), F.lit(r.file_regex).cast("string"))) for r in rules]
+    return F.array(*structs).cast("array<struct<pos: bigint, include: boolean, folder: string, name_regex: string>>")
 
-def covers(folder: str, path: Column) -> Column:
+
+def covers(folder: Column, path: Column) -> Column:
     """Whether a rule folder is the path itself or one of its ancestors, by whole segments."""
-    if folder == "":
-        return F.lit(True)
-    return (path == folder) | path.startswith(folder + "/")
+    return (folder == "") | (path == folder) | path.startswith(F.concat(folder, F.lit("/")))
 
 
-def dir_verdict(path: Column, rules: list[Rule]) -> Column:
+def dir_verdict(path: Column, rules: Column) -> Column:
     """Whether the directory rules keep a directory (`""` is the top of the run)."""
-    dir_rules = sorted((r for r in rules if r.file_regex is None), key=lambda r: (-len(r.folder), r.pos))
-    verdict: Column = F.lit(True)
-    for rule in reversed(dir_rules):
-        verdict = F.when(covers(rule.folder, path), F.lit(rule.include)).otherwise(verdict)
-    return verdict
+    covering = F.filter(rules, lambda r: r["name_regex"].isNull() & covers(r["folder"], path))
+    nearest = F.array_min(F.transform(covering, lambda r: F.struct(
+        (-F.length(r["folder"])).alias("depth"), r["pos"].alias("pos"), r["include"].alias("include"))))
+    return F.coalesce(nearest["include"], F.lit(True))
 
 
-def _file_rule_matches(rel_path: Column, rules: list[Rule]) -> list[tuple[Rule, Column]]:
+def _file_rules(rel_path: Column, rules: Column) -> Column:
+    """The file rules that match a file."""
     folder, name = parent_dir(rel_path), file_name(rel_path)
-    return [
-        (r, (folder == r.folder) & name.rlike(prefix_regex(r.file_regex)))
-        for r in rules
-        if r.file_regex is not None
-    ]
-
-
-def _any(conds: list[Column]) -> Column:
-    out: Column = F.lit(False)
-    for c in conds:
-        out = out | c
-    return out
+    here = F.filter(rules, lambda r: r["name_regex"].isNotNull() & (r["folder"] == folder))
+    return F.filter(here, lambda r: F.rlike(name, r["name_regex"]))
 
 
-def file_verdict(rel_path: Column, rules: list[Rule]) -> Column:
+def file_verdict(rel_path: Column, rules: Column) -> Column:
     """Whether the rule set keeps a file."""
-    matches = _file_rule_matches(rel_path, rules)
-    excluded = _any([m for r, m in matches if not r.include])
-    included = _any([m for r, m in matches if r.include])
-    return F.when(excluded, F.lit(False)).when(included, F.lit(True)).otherwise(dir_verdict(parent_dir(rel_path), rules))
+    matches = _file_rules(rel_path, rules)
+    by_file_rule = F.when(F.size(matches) > 0, F.forall(matches, lambda r: r["include"]))
+    return F.coalesce(by_file_rule, dir_verdict(parent_dir(rel_path), rules))
 
 
-def apply_dir_rules(directories: DataFrame, rules: list[Rule]) -> DataFrame:
+def apply_dir_rules(directories: DataFrame, rules: Column) -> DataFrame:
     """Adds `included` to rows with a directory `rel_path`."""
     return directories.withColumn("included", dir_verdict(F.col("rel_path"), rules))
 
 
-def apply_file_rules(files: DataFrame, rules: list[Rule]) -> DataFrame:
+def apply_file_rules(files: DataFrame, rules: Column) -> DataFrame:
     """Adds `included` to rows with a file `rel_path`."""
     return files.withColumn("included", file_verdict(F.col("rel_path"), rules))
 
 
-def find_rule_conflicts(files: DataFrame, rules: list[Rule]) -> DataFrame:
+def find_rule_conflicts(files: DataFrame, rules: Column) -> DataFrame:
     """Files matched by two or more file rules, with whether one of them excludes."""
-    matches = _file_rule_matches(F.col("rel_path"), rules)
-    n_rules: Column = F.lit(0).cast("bigint")
-    for _, m in matches:
-        n_rules = n_rules + m.cast("bigint")
-    has_exclude = _any([m for r, m in matches if not r.include])
+    matches = _file_rules(F.col("rel_path"), rules)
     return (
-        files.withColumn("n_rules", n_rules)
-        .withColumn("has_exclude", has_exclude)
+        files.withColumn("n_rules", F.size(matches).cast("bigint"))
+        .withColumn("has_exclude", F.exists(matches, lambda r: ~r["include"]))
         .filter(F.col("n_rules") >= 2)
     )

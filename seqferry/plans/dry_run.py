@@ -4,20 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.digests import sha256_hex
 from ..operators.diff import digest_action, resolve_digests
 from ..operators.filters import excluded, settled
-from ..operators.rules import Rule, file_verdict
+from ..operators.rules import file_verdict
 from ..sources.catalog import destination_digests
 from ..sources.inventory import pick_latest, source_file_digests
 
 PLAN_COLUMNS = ["dataset", "rel_path", "dst_path", "size", "action"]
 
 
-def select_files(files: DataFrame, excludes: Sequence[str], rules: list[Rule]) -> DataFrame:
+def select_files(files: DataFrame, excludes: Sequence[str], rules: Column) -> DataFrame:
     """Files kept by the exclude patterns and the rule set."""
     return files.filter(~excluded(F.col("rel_path"), excludes) & file_verdict(F.col("rel_path"), rules))
 
@@ -33,7 +33,7 @@ def plan_transfer(files: DataFrame, arch_objects: DataFrame, as_of: int, quiet_s
     return resolved.select("dataset", "rel_path", "dst_path", "size", action.alias("action"))
 
 
-def dry_run_plan(src_entries: DataFrame, runs: DataFrame, arch_objects: DataFrame, rules: list[Rule],
+def dry_run_plan(src_entries: DataFrame, runs: DataFrame, arch_objects: DataFrame, rules: Column,
                  excludes: Sequence[str], as_of: int, quiet_s: int) -> DataFrame:
     """Plan for every file of the given runs: destination path and `copy`, `replace`, `skip` or `defer`."""
     files = source_file_digests(src_entries).join(runs.select("dataset"), "dataset", "left_semi")
@@ -49,7 +49,7 @@ def plan_volume_by_action(plan: DataFrame) -> DataFrame:
     )
 
 
-def manifest_plan(entries: DataFrame, src_entries: DataFrame, arch_objects: DataFrame, rules: list[Rule],
+def manifest_plan(entries: DataFrame, src_entries: DataFrame, arch_objects: DataFrame, rules: Column,
                   excludes: Sequence[str]) -> DataFrame:
     """Plan driven by manifest entries: listed files that are absent at the source are `missing_source`.
 

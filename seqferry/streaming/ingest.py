@@ -18,12 +18,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import attributes as attrs
 from ..operators import diff as diffs
-from ..operators.rules import Rule
 from ..functions.paths import archive_root
 from ..plans import dry_run
 from ..plans.transfer import copy_round, final_outcomes, transfer_with_retries
@@ -39,7 +38,7 @@ LATE_SCHEMA = "event_id bigint, dataset string, rel_path string, event_time time
 
 
 def stream_ingest(spark: SparkSession, events: DataFrame, src_entries: DataFrame, store: ArchiveStore,
-                  rules: list[Rule], excludes: Sequence[str], state_dir: str, checkpoint: str,
+                  rules: Column, excludes: Sequence[str], state_dir: str, checkpoint: str,
                   flag_name: str = "CopyComplete.txt", complete_attr: str = "ingest_complete",
                   complete_value: str = "yes", max_rounds: int = 2) -> DataFrame:
     seen_dir, marks_dir = f"{state_dir}/events", f"{state_dir}/marked"

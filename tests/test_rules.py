@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from seqferry.operators.rules import Rule, dir_verdict, file_verdict, find_rule_conflicts
+from seqferry.operators.attributes import render_attributes
+from seqferry.operators.rules import Rule, dir_verdict, file_verdict, find_rule_conflicts, load_rules, rule_array
 
 
 def rules(*specs):
@@ -14,7 +15,7 @@ def rules(*specs):
         sign, rest = spec[0], spec[1:].strip()
         folder, _, regex = rest.partition(" ")
         out.append(Rule(pos, sign == "+", folder, regex or None))
-    return out
+    return rule_array(out)
 
 
 def verdicts(spark, paths, rule_list, kind="file"):
@@ -66,3 +67,13 @@ def test_conflicting_file_rules(spark):
     verdict = verdicts(spark, ["Notes/sp ace.txt", "Notes/a.txt"],
                        rules("+ /", "- Notes/", r"+ Notes/ .*\.txt", "- Notes/ sp ace.*"))
     assert verdict == {"Notes/sp ace.txt": False, "Notes/a.txt": True}
+
+
+def test_large_rule_sets_and_templates(spark):
+    table = spark.range(1, 3001).selectExpr(
+        "'lanes' AS rule_set", "id AS pos", "false AS include", "concat('Lane', id, '/') AS dir", r"IF(id % 2 = 0, '.*\\.tmp', NULL) AS file_regex")
+    paths = ["Lane2999/a.tmp", "Lane3000/a.tmp", "Lane3000/a.bcl", "Lane3001/a.tmp"]
+    assert verdicts(spark, paths, load_rules(table, "lanes")) == dict(zip(paths, [False, False, True, True]))
+    templates = spark.range(1500).selectExpr("concat('attr', id) AS attr", "'%sf' AS template")
+    runs = spark.createDataFrame([("/runs/a", "/archive/a")], "dataset string, dst_root string")
+    assert render_attributes(runs, templates, 0).where("value = 'a'").count() == 1500
