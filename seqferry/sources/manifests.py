@@ -2,8 +2,8 @@
 
 Each reader turns one manifest row into one row per listed file.  A defect
 becomes an `error` value on a row, never an exception, so a bad manifest only
-rejects its own run.  JSON is parsed once into a variant and read with
-variant paths.
+rejects its own run.  A JSON document is split into the texts of its items,
+and each item is read as a variant of its own, so documents may be of any length.
 """
 
 from __future__ import annotations
@@ -25,10 +25,21 @@ def _vget(v: str, path: str, type_: str = "variant") -> Column:
     return F.try_variant_get(F.col(v), path, type_)
 
 
+_FIELDS = (
+    "collection variant, checksum_format variant, version variant, checksum_encoding variant, "
+    "objects array<string>, samples array<string>"
+)
+_STRICT = {"columnNameOfCorruptRecord": "_bad", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def _parsed(df: DataFrame) -> DataFrame:
-    """Adds `doc`, the body as a variant, and `is_object`, whether it is one JSON object."""
-    return df.withColumn("doc", F.try_parse_json("body")).withColumn(
-        "is_object", F.expr("try_variant_get(doc, '$', 'map<string,variant>') IS NOT NULL")
+    """Adds `doc`, the known fields of the body with list items as text, and `is_object`, whether it is one JSON object.
+
+    Of a field named twice the last counts, as the session's settings say for variants.
+    """
+    checked = F.from_json("body", "_bad string", _STRICT)
+    return df.withColumn("doc", F.from_json("body", _FIELDS, _STRICT)).withColumn(
+        "is_object", checked.isNotNull() & checked["_bad"].isNull()
     )
 
 
@@ -69,9 +80,9 @@ def parse_json_manifests(manifest_files: DataFrame) -> DataFrame:
     )
     items = docs.filter("is_object").select(
         *MANIFEST_KEY,
-        _vget("doc", "$.checksum_encoding", "string").alias("encoding"),
-        F.posexplode(_vget("doc", "$.objects", "array<variant>")).alias("pos", "item"),
-    )
+        _vget("doc.checksum_encoding", "$", "string").alias("encoding"),
+        F.posexplode("doc.objects").alias("pos", "item"),
+    ).withColumn("item", F.try_parse_json("item"))
     checksum = F.try_variant_get("item", "$.checksum", "string")
     objects = items.filter(F.try_variant_get("item", "$.type", "string") == "dataobject").select(
         *MANIFEST_KEY,
@@ -97,8 +108,8 @@ def parse_sample_manifests(manifest_files: DataFrame) -> DataFrame:
         F.lit("malformed").alias("error"),
     )
     samples = docs.filter("is_object").select(
-        *MANIFEST_KEY, F.posexplode(_vget("doc", "$.samples", "array<variant>")).alias("sample_pos", "sample")
-    )
+        *MANIFEST_KEY, F.posexplode("doc.samples").alias("sample_pos", "sample")
+    ).withColumn("sample", F.try_parse_json("sample"))
     pairs = samples.select(
         *MANIFEST_KEY,
         "sample_pos",
@@ -180,24 +191,24 @@ def _in_pairs(pairs_of, predicate):
 
 
 def _json_violations() -> Column:
-    doc = F.col("doc")
-    field = {f: F.try_variant_get(doc, f"$.{f}", "variant") for f in
-             ("collection", "checksum_format", "version", "checksum_encoding", "objects")}
+    field = {f: F.col(f"doc.{f}") for f in ("collection", "checksum_format", "version", "checksum_encoding")}
+    has_objects = F.array_contains("fields", "objects")
     checks: list[Column] = []
     for name, value in field.items():
         checks.append(_violation(_missing(value), f"missing:{name}"))
+    checks.append(_violation(~has_objects, "missing:objects"))
     for name in ("collection", "checksum_format", "checksum_encoding"):
         checks.append(_violation(field[name].isNotNull() & (_type_of(field[name]) != "STRING"), f"type:{name}"))
     checks.append(_violation(field["version"].isNotNull() & ~_type_of(field["version"]).rlike(_INTEGER_TYPES), "type:version"))
-    checks.append(_violation(field["objects"].isNotNull() & ~_type_of(field["objects"]).startswith("ARRAY"), "type:objects"))
-    fmt = F.try_variant_get(doc, "$.checksum_format", "string")
-    enc = F.try_variant_get(doc, "$.checksum_encoding", "string")
+    checks.append(_violation(has_objects & F.col("doc.objects").isNull(), "type:objects"))
+    fmt = _vget("doc.checksum_format", "$", "string")
+    enc = _vget("doc.checksum_encoding", "$", "string")
     checks.append(_violation(field["checksum_format"].isNotNull() & ~F.coalesce(
         (_type_of(field["checksum_format"]) == "STRING") & (fmt == "sha256"), F.lit(False)), "enum:checksum_format"))
     checks.append(_violation(field["checksum_encoding"].isNotNull() & ~F.coalesce(
         (_type_of(field["checksum_encoding"]) == "STRING") & enc.isin("hex", "base64"), F.lit(False)),
         "enum:checksum_encoding"))
-    objects = F.coalesce(F.try_variant_get(doc, "$.objects", "array<variant>"), F.array().cast("array<variant>"))
+    objects = F.col("items")
     for name in ("path", "checksum", "type"):
         checks.append(_violation(F.exists(objects, _lacks(name)), f"missing:objects.{name}"))
     checks.append(_violation(F.exists(objects, lambda o: F.try_variant_get(o, "$.type", "variant").isNotNull()
@@ -217,10 +228,8 @@ def _json_violations() -> Column:
 
 
 def _sample_violations() -> Column:
-    doc = F.col("doc")
-    samples_v = F.try_variant_get(doc, "$.samples", "variant")
-    samples = F.coalesce(F.try_variant_get(doc, "$.samples", "array<variant>"), F.array().cast("array<variant>"))
-    checks: list[Column] = [_violation(_missing(samples_v), "missing:samples")]
+    samples = F.col("items")
+    checks: list[Column] = [_violation(~F.array_contains("fields", "samples"), "missing:samples")]
     for name in ("samplename", "order", "flowcellid", "sequencer", "pairs"):
         checks.append(_violation(F.exists(samples, _lacks(name)), f"missing:samples.{name}"))
 
@@ -253,7 +262,11 @@ def validate_manifests(manifest_files: DataFrame) -> DataFrame:
     unreadable = docs.filter(F.col("body").isNull()).select(*MANIFEST_KEY, F.lit("unreadable").alias("violation"))
     parsed = _parsed(docs.filter(F.col("body").isNotNull()))
     malformed = parsed.filter(~F.col("is_object")).select(*MANIFEST_KEY, F.lit("malformed").alias("violation"))
-    checked = parsed.filter("is_object").select(
+    items = F.coalesce(F.when(F.col("_fmt") == "json", F.col("doc.objects")).otherwise(F.col("doc.samples")), F.array().cast("array<string>"))
+    read = parsed.filter("is_object").withColumn("fields", F.json_object_keys("body")).withColumn(
+        "items", F.transform(items, lambda item: F.try_parse_json(item))
+    )
+    checked = read.select(
         *MANIFEST_KEY,
         F.explode(F.when(F.col("_fmt") == "json", _json_violations()).otherwise(_sample_violations())).alias("violation"),
     ).filter(F.col("violation").isNotNull())

@@ -147,3 +147,32 @@ def test_manifest_status_per_run(spark):
         "broken": ("invalid", 0, 0),
         "nomani": ("missing", 0, 0),
     }
+
+
+def test_json_document_beyond_the_size_of_one_variant(spark, tmp_path):
+    n = 1_000_000
+    items = ",".join(f'{{"path":"folder/of/the/run/file_{i}","checksum":"{i:064x}","type":"dataobject"}}' for i in range(n))
+    head = '{"collection":"run","checksum_format":"sha256","version":1,"checksum_encoding":"hex","objects":['
+    (tmp_path / "large.json").write_text(f"{head}{items}]}}")
+    assert (tmp_path / "large.json").stat().st_size > 128 * 1024 * 1024
+    manifests = spark.read.text(str(tmp_path), wholetext=True).selectExpr(
+        "'m.json' manifest_path", "'run' dataset", "'json' format", "value body"
+    )
+    rows = parse_json_manifests(manifests).selectExpr("count(*)", "count(error)", "count(distinct sha256)", "max(pos)").first()
+    assert tuple(rows) == (n, 0, n, n - 1)
+    assert validate_manifests(manifests).count() == 0
+
+
+def test_items_that_name_a_field_twice_and_other_odd_documents(spark):
+    bodies = [
+        '{"objects":[{"type":"dataobject","path":"a","path":"b"}]}',
+        '[{"objects":[]}]',
+        "",
+        '{"objects":[{"type":"dataobject"}',
+        '{"objects":[null,1,"a",{"type":"dataobject","path":"./c"}]}',
+        '{"objects":"a"}',
+    ]
+    rows = [(str(i), "run", "json", body) for i, body in enumerate(bodies)]
+    manifests = spark.createDataFrame(rows, "manifest_path string, dataset string, format string, body string")
+    found = {(r.manifest_path, r.pos, r.rel_path, r.error) for r in parse_json_manifests(manifests).collect()}
+    assert found == {(str(i), -1, None, "malformed") for i in (1, 2, 3)} | {("0", 0, "b", None), ("4", 3, "c", None)}
