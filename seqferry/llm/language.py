@@ -263,6 +263,11 @@ def add_language(docs: DataFrame, model: LanguageModel, prediction: str = "lang_
 
 
 def keep_known_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """`docs` without the rows whose text has no language: null, empty or without any letter."""
+    """`docs` without the rows whose text has no language: null, empty or without any letter.
+
+    All other texts stay, also if the model knows no language or one that is itself called `und`.
+    """
+    if not model.languages:  # one language for all words, so that letters alone decide
+        model = LanguageModel([UNKNOWN], np.zeros((BUCKETS, 1), np.float32), np.zeros((1, 1)))
     prediction, score = free_name(docs, "lang_pred"), free_name(docs, "score")
-    return add_language(docs, model, prediction, score).where(F.col(prediction) != UNKNOWN).select(*docs.columns)
+    return add_language(docs, model, prediction, score).where(F.col(score) > 0).select(*docs.columns)

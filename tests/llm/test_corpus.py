@@ -253,6 +253,14 @@ def test_language_of_unseen_and_mixed_text(spark):
     assert language.label_texts(["text", None], nothing) == [("und", 0.0)] * 2
 
 
+@pytest.mark.parametrize("lang", [None, "und"])
+def test_texts_stay_without_known_languages(spark, lang):
+    texts = ["some words", "12 a", "слово", None, "", " \n", "12 !"]
+    docs = spark.createDataFrame([(i, t, lang) for i, t in enumerate(texts)], "doc_id bigint, text string, lang string")
+    kept = language.keep_known_languages(docs, language.train_on(docs))
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 2]
+
+
 def test_chain_probabilities_match_enumeration():
     rng = np.random.default_rng(5)
     emissions, transitions, lengths = rng.normal(size=(7, 3)), rng.normal(size=(3, 3)), np.array([4, 1, 2])
