@@ -182,25 +182,28 @@ def _scorer(model: LanguageModel):
     """Word numbers and their scores, remembered per worker; number 0 stands for all words without letters."""
     kept = sys.modules.setdefault("_seqferry_language", types.ModuleType("_seqferry_language"))
     if getattr(kept, "key", None) != model.key:
-        kept.key, kept.numbers = model.key, {}
-        kept.scores = np.zeros((REMEMBERED_WORDS + AT_ONCE + 1, len(model.languages)), np.float32)
-        kept.used = 1
+        kept.key, kept.numbers, kept.scores = model.key, {}, None
     numbers = kept.numbers
 
     def score(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        if kept.used > REMEMBERED_WORDS:
+        if kept.scores is None or kept.used > REMEMBERED_WORDS:
             numbers.clear()
+            kept.scores = np.zeros((REMEMBERED_WORDS + AT_ONCE + 1, len(model.languages)), np.float32)
             kept.used = 1
         found = list(map(numbers.get, words))
         if None in found:
             new = list(set(words).difference(numbers))
-            of_word, features, letters = word_features(new)
-            sums = _word_scores(model.weights, of_word, features, len(new))
-            with_letters = np.flatnonzero(letters)
-            kept.scores[kept.used : kept.used + len(with_letters)] = sums[with_letters]
-            numbers.update(dict.fromkeys(new, 0))
-            numbers.update((new[i], kept.used + k) for k, i in enumerate(with_letters))
-            kept.used += len(with_letters)
+            if kept.used + len(new) > len(kept.scores):  # a long text can have more words than there is room for
+                kept.scores = np.concatenate([kept.scores[: kept.used], np.zeros((len(new), len(model.languages)), np.float32)])
+            for start in range(0, len(new), AT_ONCE):
+                part = new[start : start + AT_ONCE]
+                of_word, features, letters = word_features(part)
+                sums = _word_scores(model.weights, of_word, features, len(part))
+                with_letters = np.flatnonzero(letters)
+                kept.scores[kept.used : kept.used + len(with_letters)] = sums[with_letters]
+                numbers.update(dict.fromkeys(part, 0))
+                numbers.update((part[i], kept.used + k) for k, i in enumerate(with_letters))
+                kept.used += len(with_letters)
             found = list(map(numbers.__getitem__, words))
         found = np.array(found, np.int64)
         return found, kept.scores[found]

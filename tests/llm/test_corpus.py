@@ -261,6 +261,18 @@ def test_texts_stay_without_known_languages(spark, lang):
     assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 2]
 
 
+def test_text_with_more_words_than_are_remembered(monkeypatch):
+    monkeypatch.setattr(language, "REMEMBERED_WORDS", 60)
+    monkeypatch.setattr(language, "AT_ONCE", 20)
+    model = language.fit_language_model(["ka to mi ru"] * 9 + ["schl ung erz pf"] * 9, ["aa"] * 9 + ["bb"] * 9)
+    long = "\n".join(f"{'schl' if i % 4 else 'ka'}{chr(0x4E00 + i)}" for i in range(400))
+    (alone, share), *others = language.label_texts([long, "ka to", "12", long], model)
+    assert alone == "bb"
+    assert 0.5 < share < 1
+    assert [label for label, _ in others] == ["aa", "und", "bb"]
+    assert others[2][1] == pytest.approx(share)
+
+
 def test_chain_probabilities_match_enumeration():
     rng = np.random.default_rng(5)
     emissions, transitions, lengths = rng.normal(size=(7, 3)), rng.normal(size=(3, 3)), np.array([4, 1, 2])
