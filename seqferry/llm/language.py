@@ -16,7 +16,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
@@ -24,8 +24,9 @@ from seqferry.llm.columns import free_name
 
 UNKNOWN = "und"
 BUCKETS = 1 << 16  # of hashed features
-# Words remembered per worker with their scores, and words labelled at once.
-REMEMBERED_WORDS, AT_ONCE = 600_000, 250_000
+# Words remembered per worker with their scores, and words labelled at once; fewer with over MANY languages, as each word has a score for every one.
+REMEMBERED_WORDS, AT_ONCE, MANY = 600_000, 250_000, 16
+TRAINED_SCORES = 8_000_000  # scores of words held at once in training
 
 
 @dataclass
@@ -103,8 +104,8 @@ def forward_backward(emissions: np.ndarray, transitions: np.ndarray, lengths: np
         coming = local[at + 1] * behind[at + 1]
         now = coming @ move.T
         if pairs:
-            both = ahead[at][:, :, None] * move * coming[:, None, :]
-            expected += (both / both.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
+            both = (ahead[at] * now).sum(axis=1, keepdims=True)
+            expected += move * ((ahead[at] / both).T @ coming)
         behind[at] = now / now.sum(axis=1, keepdims=True)
     chances = ahead * behind
     chances /= chances.sum(axis=1, keepdims=True)
@@ -138,7 +139,14 @@ def fit_language_model(texts: list[str], labels: list[str], rounds: int = 25, wo
     chain = 6
     sizes = np.array([len(part) for part, _ in stretches])
     lengths = np.add.reduceat(sizes, np.arange(0, len(sizes), chain))
-    of_word, features, _ = word_features(list(index))
+    vocabulary, ends, parts = list(index), np.cumsum(lengths), []
+    part_of = (ends - 1) * n // TRAINED_SCORES
+    for part in np.unique(part_of):
+        mine = lengths[part_of == part]
+        last = ends[part_of == part][-1]
+        place = slice(last - mine.sum(), last)
+        used, numbers = np.unique(words[place], return_inverse=True)
+        parts.append((numbers, truth[place], mine, len(used), *word_features([vocabulary[i] for i in used])[:2]))
     inside = np.ones(len(words) - 1, bool)
     inside[np.cumsum(lengths)[:-1] - 1] = False
     seen_moves = np.zeros((n, n))
@@ -146,57 +154,68 @@ def fit_language_model(texts: list[str], labels: list[str], rounds: int = 25, wo
     weights, transitions = np.zeros((BUCKETS, n)), np.zeros((n, n))
     state = [np.zeros_like(weights), np.zeros_like(weights), np.zeros_like(transitions), np.zeros_like(transitions)]
     for step in range(1, rounds + 1):
-        scores = _word_scores(weights, of_word, features, len(index))
-        chances, moves = forward_backward(scores[words], transitions, lengths, pairs=True)
-        missing = -chances
-        missing[np.arange(len(words)), truth] += 1
-        per_word = np.stack([np.bincount(words, missing[:, k], len(index)) for k in range(n)], axis=1)
-        slope = np.stack([np.bincount(features, per_word[of_word, k], BUCKETS) for k in range(n)], axis=1) - 0.1 * weights
-        for values, gradient, mean, square in ((weights, slope, *state[:2]), (transitions, seen_moves - moves - 0.1 * transitions, *state[2:])):
+        slope, moves = -0.1 * weights, seen_moves - 0.1 * transitions
+        for numbers, labelled, mine, count, of_word, features in parts:
+            scores = _word_scores(weights, of_word, features, count)
+            chances, expected = forward_backward(scores[numbers], transitions, mine, pairs=True)
+            missing = -chances
+            missing[np.arange(len(numbers)), labelled] += 1
+            for k in range(n):
+                slope[:, k] += np.bincount(features, np.bincount(numbers, missing[:, k], count)[of_word], BUCKETS)
+            moves -= expected
+        for values, gradient, mean, square in ((weights, slope, *state[:2]), (transitions, moves, *state[2:])):
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
             values += 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
     return LanguageModel(languages, weights.astype(np.float32), transitions)
 
 
-def train_on(docs: DataFrame, per_language: int = 300) -> LanguageModel:
+def train_on(docs: DataFrame, per_language: int = 300, in_all: int = 6_000) -> LanguageModel:
     """Fits a model to about `per_language` labelled documents of each language.
 
-    The sample is drawn by a hash of doc_id at a rate that comes from the
-    languages' counts over all documents, and never exceeds twice that number in all.
+    With many languages each one gives fewer documents, so that they come to about `in_all`, but
+    every language gives at least one.  The sample is drawn by a hash of doc_id at a rate that
+    comes from the languages' counts over all documents, and no language gives more than twice its number.
+    Time and memory of training grow with the number of languages.
     """
-    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "lang", "text")
-    counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(200).collect()}
+    draw = F.pmod(F.xxhash64(F.lit(29), F.col("doc_id").cast("long")), F.lit(1_000_000))
+    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "lang", "text", draw.alias("draw"))
+    counts = labelled.groupBy("lang").agg(F.count("*").alias("documents"), F.min("draw").alias("least")).collect()
     if not counts:
         return fit_language_model([], [])
-    draw = F.pmod(F.xxhash64(F.lit(29), F.col("doc_id").cast("long")), F.lit(1_000_000)) / F.lit(1e6)
-    chosen = F.lit(False)
-    for language, count in counts.items():
-        chosen = chosen | ((F.col("lang") == language) & (draw < per_language / count))
-    rows = labelled.where(chosen).limit(2 * per_language * len(counts)).collect()
+    each = max(1, min(per_language, in_all // len(counts)))
+    below = [(r["lang"], max(1e6 * each / r["documents"], r["least"] + 1.0)) for r in counts]
+    drawn = labelled.join(F.broadcast(docs.sparkSession.createDataFrame(below, "lang string, below double")), "lang").where("draw < below")
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "doc_id", "text"))
+    rows = drawn.withColumn("place", place).where(F.col("place") <= 2 * each).collect()
     rows.sort(key=lambda r: (r["lang"], r["doc_id"] is None, r["doc_id"], r["text"]))
     return fit_language_model([r["text"] for r in rows], [r["lang"] for r in rows])
 
 
+def _words_at_once(words: int, model: LanguageModel) -> int:
+    return max(1, words * MANY // max(MANY, len(model.languages)))
+
+
 def _scorer(model: LanguageModel):
     """Word numbers and their scores, remembered per worker; number 0 stands for all words without letters."""
     kept = sys.modules.setdefault("_seqferry_language", types.ModuleType("_seqferry_language"))
     if getattr(kept, "key", None) != model.key:
         kept.key, kept.numbers, kept.scores = model.key, {}, None
     numbers = kept.numbers
+    remembered, at_once = _words_at_once(REMEMBERED_WORDS, model), _words_at_once(AT_ONCE, model)
 
     def score(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        if kept.scores is None or kept.used > REMEMBERED_WORDS:
+        if kept.scores is None or kept.used > remembered:
             numbers.clear()
-            kept.scores = np.zeros((REMEMBERED_WORDS + AT_ONCE + 1, len(model.languages)), np.float32)
+            kept.scores = np.zeros((remembered + at_once + 1, len(model.languages)), np.float32)
             kept.used = 1
         found = list(map(numbers.get, words))
         if None in found:
             new = list(set(words).difference(numbers))
             if kept.used + len(new) > len(kept.scores):  # a long text can have more words than there is room for
                 kept.scores = np.concatenate([kept.scores[: kept.used], np.zeros((len(new), len(model.languages)), np.float32)])
-            for start in range(0, len(new), AT_ONCE):
-                part = new[start : start + AT_ONCE]
+            for start in range(0, len(new), at_once):
+                part = new[start : start + at_once]
                 of_word, features, letters = word_features(part)
                 sums = _word_scores(model.weights, of_word, features, len(part))
                 with_letters = np.flatnonzero(letters)
@@ -213,7 +232,7 @@ def _scorer(model: LanguageModel):
 
 def label_texts(texts: list[str | None], model: LanguageModel) -> list[tuple[str, float]]:
     """Language and its share of the words for each text; the lines of a text are chains of their own."""
-    score = _scorer(model)
+    score, at_once = _scorer(model), _words_at_once(AT_ONCE, model)
     out: list[tuple[str, float]] = []
     words: list[str] = []
     lines: list[int] = []
@@ -242,7 +261,7 @@ def label_texts(texts: list[str | None], model: LanguageModel) -> list[tuple[str
                 words += found
                 lines.append(len(found))
         per_text.append(len(words) - before)
-        if len(words) >= AT_ONCE // 2:
+        if len(words) >= at_once // 2:
             flush()
     flush()
     return out

@@ -261,6 +261,14 @@ def test_texts_stay_without_known_languages(spark, lang):
     assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 2]
 
 
+def test_every_language_is_learned(spark):
+    texts = {f"l{i:03}": " ".join([chr(0x4E00 + 3 * i + k) * 2 for k in range(3)] * 2) for i in range(210)}
+    rows = [(i, text, lang) for i, (lang, text) in enumerate([*texts.items()] * 2)]
+    model = language.train_on(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))
+    assert model.languages == list(texts)
+    assert [label for label, _ in language.label_texts(list(texts.values()), model)] == list(texts)
+
+
 def test_text_with_more_words_than_are_remembered(monkeypatch):
     monkeypatch.setattr(language, "REMEMBERED_WORDS", 60)
     monkeypatch.setattr(language, "AT_ONCE", 20)
