@@ -29,6 +29,11 @@ ASIDE_WORDS = frozenset(
     "breadcrumbs header masthead footer sidebar aside widget related recommended share sharing social newsletter subscribe signup login search cookie cookies "
     "consent notice notices alert gdpr comment comments reply replies respond discussion disqus pagination pager complementary contentinfo form".split()
 )
+# What holds comments or related items: articles in it are not the page's own.
+OTHERS = frozenset("nav menu footer aside button".split())
+OTHERS_WORDS = frozenset("related recommended comment comments reply replies respond discussion disqus".split())
+# With one of these, a name such as has-sidebar tells how the page is laid out, not what the element is.
+LAYOUT_WORDS = frozenset("has have with without no".split())
 ARTICLE_WORDS = frozenset("article content post entry story body main text".split())
 # Opening one of these ends an open one of its kind inside the nearest of the listed containers.
 ENDS_ITSELF = {"p": (), "li": ("ul", "ol", "menu"), "dt": ("dl",), "dd": ("dl",), "tr": ("table",), "td": ("tr", "table"), "th": ("tr", "table"), "option": ()}
@@ -42,30 +47,46 @@ NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|(
 NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 # Weights of the classifier (above 0: content), and the price of cutting between blocks.
-BIAS, PER_WORD, MOST_WORDS, LINKS, IN_ARTICLE, IN_ASIDE = -0.1, 0.05, 40, -3.0, 4.0, -9.0
+BIAS, PER_WORD, MOST_WORDS, LINKS, IN_ARTICLE, IN_ASIDE, IN_OTHERS = -0.1, 0.05, 40, -3.0, 4.0, -9.0, -10.0
 NEXT_SAME_PARENT, NEXT, SIBLING = 1.0, 0.2, 0.5
 
 
-def _region(tag: str, rest: str, outer: float) -> float:
-    """What an element says about the text in it; the innermost one that says something counts."""
+def _region(tag: str, rest: str, outer: float, page_form: bool = False) -> float:
+    """What an element says about the text in it; the innermost one that says something counts.
+
+    An article starts anew inside any other element, except among comments and related items.
+    With `page_form`, forms enclose the page and say nothing.
+    """
     words: set[str] = set()
     if "=" in rest:
-        for found in NAMES.findall(rest):
-            words.update(w.lower() for w in NAME_WORDS.findall("".join(found)))
-    if tag in ASIDE and not (tag == "header" and outer > 0) or words & ASIDE_WORDS and tag not in ("html", "body", "article", "main"):
-        return IN_ASIDE
-    if outer >= 0 and (tag in ARTICLE or words & ARTICLE_WORDS and tag not in ("html", "body")):
+        names = ["".join(found) for found in NAMES.findall(rest)]
+        for name in names:
+            words.update(w.lower() for w in NAME_WORDS.findall(name))
+        if words & LAYOUT_WORDS:
+            of_names = [{w.lower() for w in NAME_WORDS.findall(name)} for name in " ".join(names).split()]
+            words = set().union(*(w - ASIDE_WORDS if w & LAYOUT_WORDS else w for w in of_names))
+    if page_form and tag == "form":
+        words.discard("form")
+    elif tag in ASIDE and not (tag == "header" and outer > 0):
+        return IN_OTHERS if tag in OTHERS or outer == IN_OTHERS else IN_ASIDE
+    if words & ASIDE_WORDS and tag not in ("html", "body", "article", "main"):
+        return IN_OTHERS if words & OTHERS_WORDS or outer == IN_OTHERS else IN_ASIDE
+    if tag in ARTICLE and outer != IN_OTHERS or outer >= 0 and words & ARTICLE_WORDS and tag not in ("html", "body"):
         return IN_ARTICLE
     return outer
 
 
-def page_blocks(page: str) -> tuple[list[str], list[float], list[int]]:
-    """Text, score and parent element number of each block of a page, in page order.  Broken markup is read as far as it goes."""
+def page_blocks(page: str, page_form: bool = False) -> tuple[list[str], list[float], list[int]]:
+    """Text, score and parent element number of each block of a page, in page order.  Broken markup is read as far as it goes.
+
+    If one form holds most of the text, it encloses the page, which is then read with `page_form`.
+    """
     texts, scores, parents = [], [], []
     stack: list[tuple[str, float, int]] = [("", 0.0, 0)]
     parts: list[str] = []
     count = links = 0
     in_link = False
+    in_forms: dict[int, int] = {}  # characters of text in each form
 
     def end_block() -> None:
         nonlocal links
@@ -76,6 +97,8 @@ def page_blocks(page: str) -> tuple[list[str], list[float], list[int]]:
             scores.append(BIAS + PER_WORD * min(words, MOST_WORDS) + LINKS * min(1.0, links / len(text)) + stack[-1][1])
             # Paragraphs and items are themselves blocks: their container is the parent.
             parents.append(next((e[2] for e in reversed(stack) if e[0] not in ENDS_ITSELF), 0))
+            if form := next((e[2] for e in stack if e[0] == "form"), 0):
+                in_forms[form] = in_forms.get(form, 0) + len(text)
         parts.clear()
         links = 0
 
@@ -102,7 +125,7 @@ def page_blocks(page: str) -> tuple[list[str], list[float], list[int]]:
             elif tag not in INLINE:
                 end_block()
             continue
-        region = _region(tag, token["rest"], stack[-1][1])
+        region = _region(tag, token["rest"], stack[-1][1], page_form)
         if tag in INLINE and region == stack[-1][1]:
             in_link = in_link or tag == "a"
             if tag == "br":
@@ -121,9 +144,11 @@ def page_blocks(page: str) -> tuple[list[str], list[float], list[int]]:
                 if stack[i][0] in ENDS_ITSELF[tag] or not ENDS_ITSELF[tag]:
                     break
         count += 1
-        stack.append((tag, _region(tag, token["rest"], stack[-1][1]), count))
+        stack.append((tag, _region(tag, token["rest"], stack[-1][1], page_form), count))
     add(page[at:])
     end_block()
+    if not page_form and 2 * max(in_forms.values(), default=0) > sum(map(len, texts)):
+        return page_blocks(page, page_form=True)
     return texts, scores, parents
 
 

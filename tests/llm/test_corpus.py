@@ -308,6 +308,17 @@ def test_main_text(spark):
     assert texts == {1: (article, len(article)), 2: ("", 0), 3: ("", 0), 4: ("", 0)}
 
 
+LAYOUTS = ['<div class="has-sidebar">', '<form id="form1" action="/">', '<div class="page sidebar-right">', '<div id="overlay"><div class="search-widget">']
+
+
+@pytest.mark.parametrize(("wrapper", "inner"), [*itertools.product(LAYOUTS, ["article", "main"]), *itertools.product(LAYOUTS[:2], ['div class="content"'])])
+def test_articles_inside_layout_elements(wrapper, inner):
+    page = f"""<body>{wrapper}<nav><a href="/">Home</a></nav><{inner}><h1>A title</h1><p>The first words of the article.</p></{inner.split()[0]}>
+<div class="related"><article><p>Another article that may be of interest</p></article></div>
+<div id="comments"><div class="widget"><article><p>I liked this article very much</p></article></div></div>"""
+    assert main_text.main_text(page) == "A title\nThe first words of the article."
+
+
 def test_minimum_cut_is_minimal():
     rng = random.Random(6)
     for _ in range(60):
