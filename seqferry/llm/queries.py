@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqferry.llm.exact import find_exact_copies
+from seqferry.llm.filter_audit import audit_filters
 from seqferry.llm.fingerprints import compare_edited
 from seqferry.llm.language import add_language, train_on
 from seqferry.llm.main_text import extract_main_text
@@ -15,6 +16,7 @@ from seqferry.llm.near_copies import find_near_copies
 from seqferry.llm.packing import pack_documents
 from seqferry.llm.repeated_bytes import remove_earlier_bytes
 from seqferry.llm.repeated_words import remove_repeated_words
+from seqferry.llm.top_scores import find_top
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -79,3 +81,14 @@ def documents_without_repeated_words(spark: SparkSession, folder: str) -> DataFr
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates that every document belongs to, at a similarity of 0.8 over five-word shingles."""
     return find_near_copies(_table(spark, folder, "documents"))
+
+
+def filter_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from every source, in every order, with the labelled documents lost."""
+    return audit_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors with the highest inner product, for every fiftieth vector against all others."""
+    vectors = _table(spark, folder, "embeddings")
+    return find_top(vectors.where("vec_id % 50 = 0"), vectors)
