@@ -8,11 +8,9 @@ the largest share of its words by the probabilities of the forward-backward algo
 
 from __future__ import annotations
 
-import sys
 import types
-import uuid
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +22,8 @@ from seqferry.llm.columns import free_name
 
 UNKNOWN = "und"
 BUCKETS = 1 << 16  # of hashed features
-# Words remembered per worker with their scores, and words labelled at once; fewer with over MANY languages, as each word has a score for every one.
-REMEMBERED_WORDS, AT_ONCE, MANY = 600_000, 250_000, 16
+# Words remembered per task with their scores, and words labelled at once; fewer with over MANY languages, as each word has a score for every one.
+REMEMBERED_WORDS, AT_ONCE, MANY = 300_000, 100_000, 16
 TRAINED_SCORES = 8_000_000  # scores of words held at once in training
 
 
@@ -36,7 +34,6 @@ class LanguageModel:
     languages: list[str]
     weights: np.ndarray
     transitions: np.ndarray
-    key: str = field(default_factory=lambda: uuid.uuid4().hex)
 
 
 def word_features(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -197,11 +194,8 @@ def _words_at_once(words: int, model: LanguageModel) -> int:
 
 
 def _scorer(model: LanguageModel):
-    """Word numbers and their scores, remembered per worker; number 0 stands for all words without letters."""
-    kept = sys.modules.setdefault("_seqferry_language", types.ModuleType("_seqferry_language"))
-    if getattr(kept, "key", None) != model.key:
-        kept.key, kept.numbers, kept.scores = model.key, {}, None
-    numbers = kept.numbers
+    """A function from words to their numbers and scores, which it remembers; number 0 stands for all words without letters."""
+    kept, numbers = types.SimpleNamespace(scores=None, used=0), {}
     remembered, at_once = _words_at_once(REMEMBERED_WORDS, model), _words_at_once(AT_ONCE, model)
 
     def score(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -230,9 +224,12 @@ def _scorer(model: LanguageModel):
     return score
 
 
-def label_texts(texts: list[str | None], model: LanguageModel) -> list[tuple[str, float]]:
-    """Language and its share of the words for each text; the lines of a text are chains of their own."""
-    score, at_once = _scorer(model), _words_at_once(AT_ONCE, model)
+def label_texts(texts: list[str | None], model: LanguageModel, score=None) -> list[tuple[str, float]]:
+    """Language and its share of the words for each text; the lines of a text are chains of their own.
+
+    `score` is a scorer of the model that already knows words of earlier texts.
+    """
+    score, at_once = score or _scorer(model), _words_at_once(AT_ONCE, model)
     out: list[tuple[str, float]] = []
     words: list[str] = []
     lines: list[int] = []
@@ -276,8 +273,9 @@ def add_language(docs: DataFrame, model: LanguageModel, prediction: str = "lang_
     kept = [f for f in docs.schema.fields if f.name not in without]
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        score_words = _scorer(model)
         for batch in batches:
-            labels = label_texts(batch["text"].to_pylist(), model)
+            labels = label_texts(batch["text"].to_pylist(), model, score_words)
             columns = [batch[f.name] for f in kept] + [pa.array([x[0] for x in labels], pa.string()), pa.array([x[1] for x in labels], pa.float64())]
             yield pa.RecordBatch.from_arrays(columns, names=[*[f.name for f in kept], prediction, score])
 

@@ -9,6 +9,7 @@ parsing goes on with the first window that ends behind the factor.
 
 from __future__ import annotations
 
+from array import array
 from itertools import accumulate, compress
 
 import numpy as np
@@ -32,24 +33,33 @@ def factor_passages(passages: list[bytes], window: int) -> list[list[tuple[int,
     copies: dict[bytes, list[int]] = {}
     for i, passage in enumerate(passages):
         copies.setdefault(passage, []).append(i)
-    index: dict[bytes, tuple[int, int]] = {}
-    words, spans = [], []
+    texts = list(copies)
+    starts: list[array] = []  # first byte of every word, and one behind the space that would follow the last
+    spans = []
+    index: dict[int, int] = {}  # hash of a window -> number of its passage and its first word
+
+    def part(number: int, first: int, last: int) -> bytes:
+        return texts[number][starts[number][first] : starts[number][last] - 1]
+
     for number, (passage, places) in enumerate(copies.items()):
-        own = passage.split(b" ")
-        starts = [0, *accumulate(len(w) + 1 for w in own)]
-        words.append(own)
-        spans.append([(0, len(own))] if len(places) > 1 else [])
-        at, last = 0, len(own) - window
+        starts.append(array("I", accumulate((len(w) + 1 for w in passage.split(b" ")), initial=0)))
+        count = len(starts[-1]) - 1
+        spans.append([(0, count)] if len(places) > 1 else [])
+        at, last = 0, count - window
         while at <= last:
-            part = passage[starts[at] : starts[at + window] - 1]
-            source = index.get(part)
-            if source is None:
-                index[part] = (number, at)
+            own = part(number, at, at + window)
+            key = hash(own)
+            while (source := index.get(key)) is not None:
+                other, there = source >> 32, source & 0xFFFFFFFF
+                if part(other, there, there + window) == own:
+                    break
+                key += 1  # another window with this hash
+            else:
+                index[key] = number << 32 | at
                 at += 1
                 continue
-            other, there = source
-            size, theirs = window, words[other]
-            while at + size < len(own) and there + size < len(theirs) and own[at + size] == theirs[there + size]:
+            size, theirs = window, len(starts[other]) - 1
+            while at + size < count and there + size < theirs and part(number, at + size, at + size + 1) == part(other, there + size, there + size + 1):
                 size += 1
             spans[number].append((at, at + size))
             spans[other].append((there, there + size))

@@ -2,8 +2,8 @@
 
 The tokenizer never joins characters across white space, so a text's ids are
 the ids of its words in order.  Words repeat, so their ids are remembered per
-Python worker; a text holding characters for which this shortcut does not
-hold goes through the tokenizer as a whole.
+Python worker, within a limit of memory.  Texts and vocabularies for which this shortcut does not
+hold go through the tokenizer as a whole.
 """
 
 from __future__ import annotations
@@ -11,11 +11,16 @@ from __future__ import annotations
 import os
 import sys
 import types
+from unicodedata import normalize
 
-# Words remembered per worker (about 200 bytes each) before the memory is cleared.
-REMEMBERED_WORDS = 1_000_000
+# Bytes that remembered words (and again their pieces) take in a worker before they are forgotten, and what each takes besides.
+REMEMBERED, PER_WORD = 30_000_000, 180
 # The pieces into which the vocabulary's own pre-tokenizer splits a lower-cased word.
 WORD_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
+# Characters from here on may be newer than the tokenizer's tables, so it splits such words itself.
+FIRST_UNSURE = "\u0250"
+# A vocabulary that treats this text word by word as expected does so with all texts.
+PROBE = "It'S the naïve 1st <a> test:\n\tÉté_42's end, I'll say... \u00a0x"
 # Special tokens stand in texts as <|...|>; the other characters are spaces to Python's split() but not to the tokenizer.
 NOT_BY_WORD = ("<|", "\x1c", "\x1d", "\x1e", "\x1f")
 
@@ -40,42 +45,54 @@ def text_encoder(path: str | None = None):
     return kept.by_path[path]
 
 
+class Remembered(dict):
+    """Results of a function from strings to bytes, forgotten when they take more than `REMEMBERED` bytes."""
+
+    def __init__(self, function):
+        self.function, self.size = function, 0
+
+    def __missing__(self, key: str) -> bytes:
+        value = self.function(key)
+        self.size += len(key) + len(value) + PER_WORD
+        if self.size > REMEMBERED:
+            self.clear()
+            self.size = 0
+        self[key] = value
+        return value
+
+
 def _make_encoder(path: str):
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     import regex
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    model, normalizer = tokenizer.model, tokenizer.normalizer
+    model = tokenizer.model
     split_word = regex.compile(WORD_PIECES).findall
     # Byte-level vocabularies write a byte as its Latin-1 character if that is visible, else as the next one from 256 on.
     hidden = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
     visible = {b: 256 + i for i, b in enumerate(hidden)}
 
-    class Pieces(dict):
-        def __missing__(self, piece: str) -> bytes:
-            if len(self) >= REMEMBERED_WORDS:
-                self.clear()
-            characters = piece if piece.isascii() and piece.isprintable() else piece.encode().decode("latin-1").translate(visible)
-            ids = self[piece] = b"".join([t.id.to_bytes(4, "little") for t in model.tokenize(characters)])
-            return ids
+    def whole(text: str) -> bytes:
+        return b"".join([i.to_bytes(4, "little") for i in tokenizer.encode(text, add_special_tokens=False).ids])
 
-    class Words(dict):
-        def __missing__(self, word: str) -> bytes:
-            if len(self) >= REMEMBERED_WORDS:
-                self.clear()
-            normal = word.lower() if word.isascii() else normalizer.normalize_str(word)
-            ids = self[word] = b"".join([pieces[p] for p in split_word(normal)])
-            return ids
+    def piece_ids(piece: str) -> bytes:
+        characters = piece if piece.isascii() and piece.isprintable() else piece.encode().decode("latin-1").translate(visible)
+        return b"".join([t.id.to_bytes(4, "little") for t in model.tokenize(characters)])
 
-    words, pieces = Words(), Pieces()
+    def word_ids(word: str) -> bytes:
+        if not word.isascii() and max(word) >= FIRST_UNSURE:
+            return whole(word)
+        return b"".join(map(pieces.__getitem__, split_word(normalize("NFC", word).lower())))
+
+    pieces, words = Remembered(piece_ids), Remembered(word_ids)
+
+    def by_word(text: str) -> bytes:
+        return b"".join(map(words.__getitem__, text.split()))
 
     def encode(text: str | None) -> bytes:
         if not text:
             return b""
-        if any(mark in text for mark in NOT_BY_WORD):
-            ids = tokenizer.encode(text, add_special_tokens=False).ids
-            return b"".join(i.to_bytes(4, "little") for i in ids)
-        return b"".join(map(words.__getitem__, text.split()))
+        return whole(text) if any(mark in text for mark in NOT_BY_WORD) else by_word(text)
 
-    return encode
+    return encode if by_word(PROBE) == whole(PROBE) else lambda text: whole(text) if text else b""
