@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seqferry.llm.columns import SPACES
+from seqferry.llm.columns import SPACES, free_name
 from seqferry.session import new_work_dir
 
 BLOCK = 4096
@@ -84,7 +84,8 @@ def find_exact_copies(docs: DataFrame, block: int = BLOCK) -> DataFrame:
 
 def drop_exact_copies(docs: DataFrame, block: int = BLOCK) -> DataFrame:
     """`docs` without the copies that `find_exact_copies` drops; columns unchanged."""
-    kept = find_exact_copies(docs, block).where("kept").select(F.col("doc_id").alias("kept_id"), F.col("text_hash").alias("kept_hash"))
+    of_kept, hash_kept = free_name(docs, "kept_id"), free_name(docs, "kept_hash")
+    kept = find_exact_copies(docs, block).where("kept").select(F.col("doc_id").alias(of_kept), F.col("text_hash").alias(hash_kept))
     text_hash = F.xxhash64(F.coalesce(docs["text"], F.lit("")))
-    stay = docs.join(kept, docs["doc_id"].cast("long").eqNullSafe(F.col("kept_id")) & (text_hash == F.col("kept_hash")), "left_semi")
+    stay = docs.join(kept, docs["doc_id"].cast("long").eqNullSafe(F.col(of_kept)) & (text_hash == F.col(hash_kept)), "left_semi")
     return stay.dropDuplicates(["doc_id", "text"])

@@ -32,6 +32,9 @@ ASIDE_WORDS = frozenset(
 # What holds comments or related items: articles in it are not the page's own.
 OTHERS = frozenset("nav menu footer aside button".split())
 OTHERS_WORDS = frozenset("related recommended comment comments reply replies respond discussion disqus".split())
+# In an article, or on a heading, these words name a headline and not the top of the page.
+HEADLINE_WORDS = frozenset("header masthead".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # With one of these, a name such as has-sidebar tells how the page is laid out, not what the element is.
 LAYOUT_WORDS = frozenset("has have with without no".split())
 ARTICLE_WORDS = frozenset("article content post entry story body main text".split())
@@ -40,7 +43,8 @@ ENDS_ITSELF = {"p": (), "li": ("ul", "ol", "menu"), "dt": ("dl",), "dd": ("dl",)
 
 TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<(?P<silent>{SILENT})\b[^>]*>.*?(?:</(?P=silent)\s*>|\Z)|<[!?][^>]*(?:>|\Z)"
-    r"|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>[^'\">]*(?:(?:\"[^\"]*\"|'[^']*')[^'\">]*)*>|[^>]*(?:>|\Z))",
+    # A quote opens a value only after an equals sign; elsewhere it is a character like any other.
+    r"|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>(?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+(?:>|\Z))",
     re.IGNORECASE | re.DOTALL,
 )
 NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
@@ -51,12 +55,13 @@ BIAS, PER_WORD, MOST_WORDS, LINKS, IN_ARTICLE, IN_ASIDE, IN_OTHERS = -0.1, 0.05,
 NEXT_SAME_PARENT, NEXT, SIBLING = 1.0, 0.2, 0.5
 
 
-def _region(tag: str, rest: str, outer: float, page_form: bool = False) -> float:
-    """What an element says about the text in it; the innermost one that says something counts.
+def _region(tag: str, rest: str, stack: list[tuple[str, float, int]], page_form: bool = False) -> float:
+    """What an element inside the open ones of `stack` says about its text; the innermost one that says something counts.
 
     An article starts anew inside any other element, except among comments and related items.
     With `page_form`, forms enclose the page and say nothing.
     """
+    outer = stack[-1][1]
     words: set[str] = set()
     if "=" in rest:
         names = ["".join(found) for found in NAMES.findall(rest)]
@@ -65,6 +70,8 @@ def _region(tag: str, rest: str, outer: float, page_form: bool = False) -> float
         if words & LAYOUT_WORDS:
             of_names = [{w.lower() for w in NAME_WORDS.findall(name)} for name in " ".join(names).split()]
             words = set().union(*(w - ASIDE_WORDS if w & LAYOUT_WORDS else w for w in of_names))
+    if words & HEADLINE_WORDS and (tag in HEADINGS or any(e[0] == "article" for e in stack)):
+        words -= HEADLINE_WORDS
     if page_form and tag == "form":
         words.discard("form")
     elif tag in ASIDE and not (tag == "header" and outer > 0):
@@ -125,7 +132,7 @@ def page_blocks(page: str, page_form: bool = False) -> tuple[list[str], list[flo
             elif tag not in INLINE:
                 end_block()
             continue
-        region = _region(tag, token["rest"], stack[-1][1], page_form)
+        region = _region(tag, token["rest"], stack, page_form)
         if tag in INLINE and region == stack[-1][1]:
             in_link = in_link or tag == "a"
             if tag == "br":
@@ -144,7 +151,7 @@ def page_blocks(page: str, page_form: bool = False) -> tuple[list[str], list[flo
                 if stack[i][0] in ENDS_ITSELF[tag] or not ENDS_ITSELF[tag]:
                     break
         count += 1
-        stack.append((tag, _region(tag, token["rest"], stack[-1][1], page_form), count))
+        stack.append((tag, _region(tag, token["rest"], stack, page_form), count))
     add(page[at:])
     end_block()
     if not page_form and 2 * max(in_forms.values(), default=0) > sum(map(len, texts)):

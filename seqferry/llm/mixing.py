@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seqferry.llm.columns import free_name, word_count
 
+# Ways in which the extra copies of a source are drawn before the best one is taken.
+TRIALS = 64
+
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, most: float) -> DataFrame:
     """Words that each source gives to the mix: columns source, source_size and target.
@@ -36,6 +39,28 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
     return levels.select("source", "source_size", target.alias("target"))
 
 
+def _extra_copy(rate: Column, trial: Column | int, seed: int) -> Column:
+    """1 for documents that get one copy more than the whole part of the rate, with the probability of its fraction."""
+    trial = trial if isinstance(trial, Column) else F.lit(trial)
+    coin = F.shiftrightunsigned(F.xxhash64(F.lit(seed), trial, F.col("doc_id").cast("long")), 11) / F.lit(float(2**53))
+    return (coin < rate - F.floor(rate)).cast("long")
+
+
+def source_rates(sizes: DataFrame, weights: Sequence[float], share: float, most: float, seed: int) -> DataFrame:
+    """Columns source, source_size, target, rate and trial, one row per source.
+
+    A source's extra copies are drawn in `TRIALS` ways at once; `trial` is the draw whose words come nearest to the
+    target, so that sources of a few documents meet theirs too.
+    """
+    targets = source_targets(sizes, weights, share, most).withColumnRenamed("source", "of_source")
+    rates = targets.withColumn("rate", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0))
+    drawn = sizes.join(rates, F.col("source").eqNullSafe(F.col("of_source")))
+    words = [F.sum(F.col("size") * (F.floor("rate") + _extra_copy(F.col("rate"), i, seed))).alias(f"words_{i}") for i in range(TRIALS)]
+    totals = drawn.groupBy("source", "source_size", "target", "rate").agg(*words)
+    nearest = F.least(*[F.struct(F.abs(F.col(f"words_{i}") - F.col("target")).alias("miss"), F.lit(i).alias("trial")) for i in range(TRIALS)])
+    return totals.select("source", "source_size", "target", "rate", nearest["trial"].alias("trial"))
+
+
 def plan_mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: float = 2.0, seed: int = 17) -> DataFrame:
     """Copies of each document in the mix, as doc_id, source, size, source_size, target, copies.
 
@@ -46,11 +71,9 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float
     words; an empty table gives no rows; repeated rows are decided alike.
     """
     sizes = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
-    targets = source_targets(sizes, weights, share, most).withColumnRenamed("source", "of_source")
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    coin = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id").cast("long")), 11) / F.lit(float(2**53))
-    copies = F.floor(rate) + (coin < rate - F.floor(rate)).cast("long")
-    joined = sizes.join(targets, F.col("source").eqNullSafe(F.col("of_source")))
+    rates = source_rates(sizes, weights, share, most, seed).withColumnRenamed("source", "of_source")
+    copies = F.floor("rate") + _extra_copy(F.col("rate"), F.col("trial"), seed)
+    joined = sizes.join(rates, F.col("source").eqNullSafe(F.col("of_source")))
     return joined.select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"))
 
 
@@ -59,11 +82,10 @@ def mix_documents(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share:
 
     Only the rates per source are joined, so texts are not shuffled while they are few enough to broadcast.
     """
-    rate, of_source, copy = (free_name(docs, n) for n in ("rate", "of_source", "copy"))
-    sizes = docs.select("source", word_count(F.col("text")).alias("size"))
-    rates = source_targets(sizes, weights, share, most).where("source_size > 0")
-    rates = rates.select(F.col("source").alias(of_source), (F.col("target") / F.col("source_size")).alias(rate))
-    coin = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id").cast("long")), 11) / F.lit(float(2**53))
-    copies = (F.floor(rate) + (coin < F.col(rate) - F.floor(rate)).cast("long")).cast("int")
+    rate, trial, of_source, copy = (free_name(docs, n) for n in ("rate", "trial", "of_source", "copy"))
+    sizes = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
+    rates = source_rates(sizes, weights, share, most, seed).where("source_size > 0")
+    rates = rates.select(F.col("source").alias(of_source), F.col("rate").alias(rate), F.col("trial").alias(trial))
+    copies = (F.floor(rate) + _extra_copy(F.col(rate), F.col(trial), seed)).cast("int")
     joined = docs.join(rates, docs["source"].eqNullSafe(F.col(of_source)))
     return joined.withColumn(copy, F.explode(F.array_repeat(F.lit(0), copies))).select(*docs.columns)

@@ -218,6 +218,29 @@ def test_source_targets(docs, empty, rows):
     assert mixing.plan_mix(empty).count() == 0
 
 
+def test_small_sources_come_near_their_targets(spark):
+    rows = [(i, "w " * (1 + i * i % 97), f"s{i % 3}") for i in range(150)]
+    taken, targets = Counter(), {}
+    for r in mixing.plan_mix(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect():
+        taken[r.source] += r.size * r.copies
+        targets[r.source] = r.target
+    assert all(abs(taken[s] / targets[s] - 1) < 0.02 for s in targets)
+
+
+def test_exact_copies_keep_columns_with_clashing_names(docs):
+    clashing = docs.withColumn("kept_id", F.lit(1)).withColumn("KEPT_HASH", F.lit("x"))
+    assert exact.drop_exact_copies(clashing).columns == clashing.columns
+    assert exact.drop_exact_copies(clashing).count() == exact.drop_exact_copies(docs).count()
+
+
+def test_new_characters_get_the_tokenizers_ids():
+    from tokenizers import Tokenizer
+
+    encode, tokenizer = text_encoder(), Tokenizer.from_file(vocabulary_path(None))
+    text = [f"a{chr(c)}b" for c in range(1, 0x20000, 7) if not 0xD800 <= c < 0xE000] + ["naïve", "I'LL", "x" * 9000]
+    assert all(np.frombuffer(encode(t), "<u4").tolist() == tokenizer.encode(t, add_special_tokens=False).ids for t in text)
+
+
 def test_fingerprints(docs, empty, rows):
     def shingles(text):
         words = words_of((text or "").lower())
@@ -319,6 +342,17 @@ def test_articles_inside_layout_elements(wrapper, inner):
     assert main_text.main_text(page) == "A title\nThe first words of the article."
 
 
+@pytest.mark.parametrize(("page", "text"), [
+    ('<p class="a"">First paragraph of the text.</p><p>He said "go <b>now</b>" to them.</p>', 'First paragraph of the text.\nHe said "go now" to them.'),
+    ('<article><header class="entry-header"><h1>A title</h1></header><p>Some words of text.</p><h2 class="section-header">Part</h2><p>More words.</p></article>',
+     "A title\nSome words of text.\nPart\nMore words."),
+    ('<div id="main"><div id="header">The name of this site</div><article title="1 > 0"><p>The first words of the article.</p></article></div>', "The first words of the article."),
+    ("<article><p>Text</p>" + '<a x=""' * 3000, "Text"),
+])
+def test_stray_quotes_and_headlines(page, text):
+    assert main_text.main_text(page) == text
+
+
 def test_minimum_cut_is_minimal():
     rng = random.Random(6)
     for _ in range(60):
