@@ -74,7 +74,7 @@ def full_match_regex(regex: str) -> str:
     The end anchor is appended to the pattern text, so with top-level
     alternation only the last branch is end-anchored.
     """
-    return f"(?iU)^(?:{regex}$)"
+    return rf"(?iU)^(?:{regex}\z)"
 
 
 def glob_regex(pattern: str) -> str:

@@ -15,101 +15,72 @@ from pyspark.sql import functions as F
 from ..operators.reports import replan_failures
 from ..sinks import storage
 from ..sinks.archive import ArchiveStore
-from ..sources.inventory import source_bytes, source_file_facts
+from ..sources.inventory import source_bytes, source_files
 
-OUTCOME_COLUMNS = ["run_id", "dataset", "rel_path", "dst_path", "round", "status", "bytes", "finished_at", "error"]
-
-
-# Most files a copy round sends to every task as join keys (about 200 bytes
-# each); above this the bytes are fetched with a shuffle join instead.
-MAX_BROADCAST_FILES = 200_000
+FILE = ["dataset", "rel_path"]
+# Actions that move bytes.  Any other action than these, `skip` and `defer` is an error of the plan row, such as `missing_source`.
+MOVING = ("copy", "replace")
+VERIFICATION_FAILED = "verification failed"
 
 
 def copy_round(spark: SparkSession, store: ArchiveStore, plan: DataFrame, src_entries: DataFrame, round_no: int,
-               work_dir: str, run_id: int, contenders: DataFrame | None = None) -> DataFrame:
+               work_dir: str, run_id: int, earlier: DataFrame | None = None) -> DataFrame:
     """One round: copy every `copy`/`replace` row, verify what landed, and return one outcome per row.
 
-    `src_entries` is the source listing with file bytes.  Which listing row
-    stands for a file, and its digest, are decided from metadata first; the
-    bytes of the chosen rows are then fetched in one join, so file content
-    crosses the network at most once per round and only for files that move
-    when they are few.  When two runs aim at one archive path, the greater
-    run name owns it; `contenders` (default: `plan`) is the whole plan that
-    decides this, so a later round never lets the other run overwrite it.
-    A file with bytes but no known mtime is copied with no modify time.  A
-    round whose outcomes are already written is not run again.
+    `src_entries` is the source listing with file bytes.  Which listing row stands for a file is decided from
+    metadata; bytes are then read once, for the files that move, and hashed on the way.  Every file is
+    staged and verified under its own key, so files that share an archive path are all copied, and the path
+    holds the one of the greatest dataset that did not fail; `earlier` holds the outcomes of earlier rounds, whose
+    greater datasets keep their paths.  If `plan` has `wanted_sha256`, only bytes with that digest are copied.
+    A file with bytes but no known mtime is copied with no modify time.  A round whose outcomes are already
+    written is not run again.
     """
     final = f"{work_dir}/outcomes/round={round_no}"
     if storage.is_committed(spark, final):
         return spark.read.parquet(final)
-    staging = f"{work_dir}/staging/round={round_no}"
-    pending = f"{work_dir}/outcomes_pending/round={round_no}"
-
-    facts = source_file_facts(src_entries).select("dataset", "rel_path", "mtime", "sha256", "content_size")
-    moving = plan.filter(F.col("action").isin("copy", "replace"))
-    with_facts = moving.join(facts, ["dataset", "rel_path"], "left")
-    owners_path = f"{work_dir}/owners/round={round_no}"
-    everyone = (contenders if contenders is not None else plan).filter(F.col("action").isin("copy", "replace"))
-    everyone.join(facts, ["dataset", "rel_path"]).filter(F.col("sha256").isNotNull()).groupBy("dst_path").agg(
-        F.max_by(F.struct("dataset", "rel_path"), "dataset").alias("_o")
-    ).select("dst_path", F.col("_o.dataset").alias("owner_dataset"), F.col("_o.rel_path").alias("owner_rel_path")).write.mode(
-        "overwrite"
-    ).parquet(owners_path)
-    owners = spark.read.parquet(owners_path)
-    winners_path = f"{work_dir}/winners/round={round_no}"
-    with_facts.filter(F.col("sha256").isNotNull()).join(
-        owners, (F.col("dataset") == F.col("owner_dataset")) & (F.col("rel_path") == F.col("owner_rel_path"))
-        & (with_facts.dst_path == owners.dst_path), "left_semi"
-    ).select("dst_path", "dataset", "rel_path", "mtime", "sha256").write.mode("overwrite").parquet(winners_path)
-    winners = spark.read.parquet(winners_path)
-    few = winners.count() <= MAX_BROADCAST_FILES
-    chosen = winners.join(source_bytes(src_entries, winners, broadcast_keys=few), ["dataset", "rel_path"]).select(
-        "dst_path", "mtime", "content"
-    )
-    staged = store.stage(chosen, staging)
-    landed = store.verify(staged)
-
-    expected = with_facts.join(owners, "dst_path", "left").select(
-        "dataset", "rel_path", "dst_path", "size", "mtime",
-        F.col("sha256").alias("src_sha256"), F.col("content_size").alias("src_len"),
-        ((F.col("owner_dataset") == F.col("dataset")) & (F.col("owner_rel_path") == F.col("rel_path"))).alias("owns"),
-    )
-    checked = expected.join(landed, "dst_path", "left")
-    good = (
-        (F.col("stored_sha256") == F.col("src_sha256"))
-        & (F.col("stored_size") == F.col("src_len"))
-        & F.col("stored_mtime").eqNullSafe(F.col("mtime"))
-    )
+    staging, pending = f"{work_dir}/staging/round={round_no}", f"{work_dir}/outcomes_pending/round={round_no}"
+    wanted_dir = f"{work_dir}/wanted/round={round_no}"
+
+    moving = F.col("action").isin(*MOVING)
+    digest = F.col("wanted_sha256") if "wanted_sha256" in plan.columns else F.lit(None).cast("string")
+    listed = source_files(src_entries).select(*FILE, F.col("size").alias("listed_size"), "mtime")
+    plan.filter(moving).withColumn("wanted_sha256", digest).join(listed, FILE, "left").write.mode("overwrite").parquet(wanted_dir)
+    wanted = spark.read.parquet(wanted_dir).filter(moving)
+    keys = wanted.select(*FILE, "dst_path", F.col("listed_size").alias("size"), "mtime", "wanted_sha256")
+    agrees = F.coalesce(F.col("wanted_sha256") == F.col("sha256"), F.col("wanted_sha256").isNull())
+    landed = store.verify(store.stage(source_bytes(src_entries, keys).filter(agrees), staging))
+
+    checked = wanted.join(landed, FILE, "left")
+    good = (F.col("stored_sha256") == F.col("source_sha256")) & F.col("stored_mtime").eqNullSafe(F.col("mtime"))
     error = (
-        F.when(F.col("src_sha256").isNull(), "source unreadable")
-        .when(~F.coalesce(F.col("owns"), F.lit(False)), "archive path belongs to another run")
-        .when(~F.coalesce(good, F.lit(False)), "verification failed")
+        F.when(F.col("stored_size").isNull() & F.col("wanted_sha256").isNotNull(), "source unreadable or not as listed")
+        .when(F.col("stored_size").isNull(), "source unreadable")
+        .when(~F.coalesce(good, F.lit(False)), VERIFICATION_FAILED)
     )
     moved = checked.select(
-        "dataset", "rel_path", "dst_path",
+        *FILE, "dst_path",
         F.when(error.isNull(), "copied").otherwise("failed").alias("status"),
         F.when(error.isNull(), F.col("size")).cast("bigint").alias("bytes"),
         error.alias("error"),
     )
-    kept = plan.filter(~F.col("action").isin("copy", "replace")).select(
-        "dataset", "rel_path", "dst_path",
-        F.when(F.col("action") == "skip", "unchanged").otherwise("deferred").alias("status"),
-        F.when(F.col("action") == "skip", F.col("size")).otherwise(F.lit(0)).cast("bigint").alias("bytes"),
-        F.lit(None).cast("string").alias("error"),
+    kept = plan.filter(~moving).select(
+        *FILE, "dst_path",
+        F.when(F.col("action") == "skip", "unchanged").when(F.col("action") == "defer", "deferred").otherwise("failed").alias("status"),
+        F.when(F.col("action") == "skip", F.col("size")).when(F.col("action") == "defer", F.lit(0)).cast("bigint").alias("bytes"),
+        F.when(~F.col("action").isin("skip", "defer"), F.col("action")).alias("error"),
     )
-    outcomes = moved.unionByName(kept).select(
-        F.lit(run_id).cast("bigint").alias("run_id"), "dataset", "rel_path", "dst_path",
+    moved.unionByName(kept).select(
+        F.lit(run_id).cast("bigint").alias("run_id"), *FILE, "dst_path",
         F.lit(round_no).cast("int").alias("round"), "status", "bytes",
         F.current_timestamp().alias("finished_at"), "error",
-    )
-    outcomes.write.mode("overwrite").parquet(pending)
-    written = spark.read.parquet(pending)
-    verified = written.filter(F.col("status") == "copied").select("dst_path").distinct()
-    unverified = landed.join(verified, "dst_path", "left_anti").limit(1).count()
-    verified_objects = staged.withColumn("dst_path", F.concat("collection", F.lit("/"), "name")).join(
-        verified, "dst_path", "left_semi"
-    ).drop("dst_path")
-    store.publish(staging, verified_objects, all_verified=(unverified == 0))
+    ).write.mode("overwrite").parquet(pending)
+    outcomes = spark.read.parquet(pending)
+    refused = outcomes.filter(F.col("error") == VERIFICATION_FAILED).select(*FILE)
+    if earlier is not None:
+        holders = earlier.filter(F.col("status") == "copied").groupBy("dst_path").agg(F.max("dataset").alias("holder"))
+        outdone = outcomes.filter(F.col("status") == "copied").join(holders, "dst_path").filter(F.col("holder") > F.col("dataset"))
+        refused = refused.unionByName(outdone.select(*FILE))
+    store.publish(staging, refused)
     storage.rename(spark, pending, final)
     return spark.read.parquet(final)
 
@@ -118,13 +89,16 @@ def transfer_with_retries(spark: SparkSession, store: ArchiveStore, plan: DataFr
                           work_dir: str, max_rounds: int = 2, run_id: int | None = None) -> DataFrame:
     """Runs copy rounds until no file fails or `max_rounds` is reached; returns all outcomes.
 
-    Files failed in the last round are written to `<work_dir>/dead_letter`.
+    Files failed in the last round are written to `<work_dir>/dead_letter`, archive paths that several
+    runs claim to `<work_dir>/shared_paths`.
     """
     run_id = run_id if run_id is not None else time.time_ns() // 1000
     rounds: list[DataFrame] = []
     todo = plan
+    claims = plan.groupBy("dst_path").agg(F.collect_set("dataset").alias("datasets")).filter(F.size("datasets") > 1)
+    claims.write.mode("overwrite").parquet(f"{work_dir}/shared_paths")
     for round_no in range(1, max_rounds + 1):
-        outcomes = copy_round(spark, store, todo, src_entries, round_no, work_dir, run_id, contenders=plan)
+        outcomes = copy_round(spark, store, todo, src_entries, round_no, work_dir, run_id, _union(rounds) if rounds else None)
         rounds.append(outcomes)
         if outcomes.filter(F.col("status") == "failed").limit(1).count() == 0:
             break

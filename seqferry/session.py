@@ -11,12 +11,14 @@ from pyspark.sql import SparkSession
 # parsing that keeps the last of repeated keys, as Python's json module does,
 # and streaming state kept in RocksDB (on local disk, checkpointed to the
 # shared folder), since exact de-duplication of outcomes and events keeps
-# state that grows with the feed.
+# state that grows with the feed.  Bloom filters on the keys of wanted files may be
+# built from large plans, as they save reading and moving the bytes of all others.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "10g",
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.streaming.stateStore.providerClass":

@@ -1,7 +1,8 @@
 """The archive store: catalog objects and attributes kept as Parquet tables.
 
 The catalog is a base table plus committed layers below `<root>/objects`,
-one `layer=<n>` folder per commit; the newest layer holding a path wins.
+one `layer=<n>` folder per commit; the newest layer holding a path wins, and of
+several files copied to one path in a layer the one of the greatest dataset.
 A copy round first writes every object under a staging folder (its
 temporary name), reads the staged bytes back and verifies digest, size and
 mtime, and only then publishes the verified objects as a new layer (their
@@ -20,12 +21,14 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.digests import hex_to_catalog_checksum, sha256_hex
+from ..functions.digests import catalog_digest_hex, hex_to_catalog_checksum, sha256_hex
 from ..functions.paths import file_name, parent_dir
 from ..sources.catalog import with_content_digest
 from . import storage
 
 OBJECT_COLUMNS = ["collection", "name", "size", "modify_time", "checksum", "content"]
+# The source file that an object of a layer was copied from; the base table does not know it.
+OWNER = ["dataset", "rel_path"]
 ATTR_COLUMNS = ["path", "is_dir", "attr", "value", "units"]
 
 
@@ -67,10 +70,12 @@ class ArchiveStore:
         committed = self.spark.read.option("basePath", self.objects_dir).parquet(
             *[f"{self.objects_dir}/{n}" for n in layers]
         )
-        base = project(self.base_objects.withColumn("layer", F.lit(0).cast("bigint")))
-        both = base.unionByName(project(committed.select(*OBJECT_COLUMNS, F.col("layer").cast("bigint"))))
-        newest = both.groupBy("collection", "name").agg(F.max("layer").alias("layer"))
-        return both.join(newest, ["collection", "name", "layer"], "left_semi").drop("layer")
+        place = F.struct(F.col("layer").cast("bigint").alias("layer"), *OWNER).alias("place")
+        old = self.base_objects.select("*", F.struct(F.lit(0).cast("bigint").alias("layer"), *[F.lit(None).cast("string").alias(c) for c in OWNER]).alias("place"))
+        both = project(old).unionByName(project(committed.select(*OBJECT_COLUMNS, place)))
+        newest = both.groupBy("collection", "name").agg(F.max("place").alias("newest"))
+        current = F.col("place").eqNullSafe(F.col("newest"))
+        return both.join(newest, ["collection", "name"]).filter(current).drop("place", "newest")
 
     def attributes(self) -> DataFrame:
         versions = sorted(
@@ -89,41 +94,41 @@ class ArchiveStore:
         attributes.select(*ATTR_COLUMNS).write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
-    def stage(self, plan_with_bytes: DataFrame, staging: str) -> DataFrame:
+    def stage(self, files: DataFrame, staging: str) -> DataFrame:
         """Write the objects of a copy round under the staging folder and read them back.
 
-        `plan_with_bytes` has dst_path, mtime and content; rows without
-        content cannot be copied and are not staged, and an unknown mtime
-        leaves the object without a modify time.
+        `files` has dataset, rel_path, dst_path, mtime, content and its sha256.  Every file is staged, also when
+        others go to the same path; an unknown mtime leaves the object without a modify time.
         """
-        staged = plan_with_bytes.filter(F.col("content").isNotNull()).select(
+        staged = files.select(
+            *OWNER,
             parent_dir(F.col("dst_path")).alias("collection"),
             file_name(F.col("dst_path")).alias("name"),
             F.octet_length("content").cast("bigint").alias("size"),
             F.timestamp_seconds("mtime").alias("modify_time"),
-            hex_to_catalog_checksum(sha256_hex(F.col("content"))).alias("checksum"),
+            hex_to_catalog_checksum(F.col("sha256")).alias("checksum"),
             "content",
         )
         staged.write.mode("overwrite").parquet(staging)
         return self.spark.read.parquet(staging)
 
     def verify(self, staged: DataFrame) -> DataFrame:
-        """What actually landed: path, digest of the stored bytes, size and whole-second mtime."""
+        """What actually landed, per file: digest of the stored bytes, the digest they should have, size and whole-second mtime."""
         return staged.select(
-            F.concat("collection", F.lit("/"), "name").alias("dst_path"),
+            *OWNER,
             sha256_hex(F.col("content")).alias("stored_sha256"),
+            catalog_digest_hex(F.col("checksum")).alias("source_sha256"),
             F.octet_length("content").cast("bigint").alias("stored_size"),
             F.unix_seconds("modify_time").alias("stored_mtime"),
         )
 
-    def publish(self, staging: str, verified_objects: DataFrame, all_verified: bool) -> None:
-        """Move verified objects to their final place as a new catalog layer.
+    def publish(self, staging: str, refused: DataFrame) -> None:
+        """Move staged objects to their final place as a new catalog layer, except those of the `refused` files.
 
-        When every staged object verified, the staging folder itself is
-        renamed; otherwise only the verified objects are written.
+        When nothing is refused, the staging folder itself is renamed; otherwise the rest is written.
         """
         layer = f"{self.objects_dir}/layer={time.time_ns()}"
-        if all_verified:
+        if refused.isEmpty():
             storage.rename(self.spark, staging, layer)
         else:
-            verified_objects.write.mode("errorifexists").parquet(layer)
+            self.spark.read.parquet(staging).join(refused, OWNER, "left_anti").write.mode("errorifexists").parquet(layer)

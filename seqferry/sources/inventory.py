@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.digests import sha256_hex
@@ -54,42 +54,24 @@ def source_file_digests(src_entries: DataFrame) -> DataFrame:
     return pick_latest(files, ["size", "mtime", "readable", "sha256"])
 
 
-def source_file_facts(src_entries: DataFrame) -> DataFrame:
-    """One row per source file: size, mtime, readability, SHA-256 and byte length of its chosen row.
+def source_bytes(src_entries: DataFrame, wanted: DataFrame) -> DataFrame:
+    """`wanted` with the `content` of each file and its `sha256`; files without readable bytes are left out.
 
-    Bytes are hashed and measured where they are read, so the shuffle that
-    picks the chosen row carries digests, never content.
-    """
-    files = (
-        src_entries.filter(~F.col("is_dir"))
-        .withColumn("sha256", sha256_hex(F.col("content")))
-        .withColumn("content_size", F.octet_length("content").cast("bigint"))
-    )
-    return pick_latest(files, ["size", "mtime", "readable", "sha256", "content_size"])
-
-
-def source_bytes(src_entries: DataFrame, wanted: DataFrame, broadcast_keys: bool) -> DataFrame:
-    """The bytes of the chosen listing row of each wanted file, one row per file.
-
-    `wanted` has dataset, rel_path, mtime and sha256 of the chosen row, as
-    `source_file_facts` gives them; a listing row supplies the bytes when it
-    has that mtime and digest.  With `broadcast_keys` (the caller has checked
-    that `wanted` is small) the keys go to every task and only the bytes of
-    wanted files cross the network, once, to drop repeated listing rows.
-    Otherwise both sides meet in one shuffle join on the file key, which
-    leaves the result partitioned by that key, so dropping repeats costs no
-    second shuffle.
+    `wanted` has dataset, rel_path, size and mtime of the listing row that stands for the file, as
+    `source_files` gives them; of rows that agree in these the greatest digest counts.  Bytes are read and hashed
+    for wanted files only.  Few of them are sent to where the bytes are.  Otherwise both sides meet on the file key,
+    and a runtime Bloom filter on the keys drops unwanted rows where they are read; for Spark to build it,
+    `wanted` must be a filter on a stored table.
     """
     rows = src_entries.filter(~F.col("is_dir") & F.col("content").isNotNull()).select(
-        "dataset", "rel_path", F.col("mtime").alias("_mtime"), "content"
+        *ENTRY_KEY, F.col("size").alias("_size"), F.col("mtime").alias("_mtime"), "content"
     )
-    keys = wanted.select("dataset", "rel_path", "mtime", "sha256")
-    if broadcast_keys:
-        keys = F.broadcast(keys)
-    matched = rows.join(keys, ENTRY_KEY).filter(
-        F.col("_mtime").eqNullSafe(F.col("mtime")) & (sha256_hex(F.col("content")) == F.col("sha256"))
+    matched = rows.join(wanted, ENTRY_KEY).filter(
+        F.col("_mtime").eqNullSafe(F.col("mtime")) & F.col("_size").eqNullSafe(F.col("size"))
     )
-    return matched.dropDuplicates(ENTRY_KEY).select(*ENTRY_KEY, "content")
+    first = F.row_number().over(Window.partitionBy(*ENTRY_KEY).orderBy(F.desc("sha256")))
+    hashed = matched.withColumn("sha256", sha256_hex(F.col("content"))).withColumn("_place", first)
+    return hashed.filter("_place = 1").drop("_size", "_mtime", "_place")
 
 
 def file_keys(src_entries: DataFrame) -> DataFrame:

@@ -38,8 +38,11 @@ def _parsed(df: DataFrame) -> DataFrame:
     Of a field named twice the last counts, as the session's settings say for variants.
     """
     checked = F.from_json("body", "_bad string", _STRICT)
+    # Reading stops behind the first value, so a second item of a list shows whether anything follows it.
+    listed = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit(', "end"]')), "array<string>", _STRICT)
+    alone = (F.size(listed) == 2) & (F.get(listed, F.lit(1)) == "end")
     return df.withColumn("doc", F.from_json("body", _FIELDS, _STRICT)).withColumn(
-        "is_object", checked.isNotNull() & checked["_bad"].isNull()
+        "is_object", checked.isNotNull() & checked["_bad"].isNull() & F.coalesce(alone, F.lit(False))
     )
 
 

@@ -1,5 +1,5 @@
 -- Outcome of one verified copy round of the dry-run plan: skipped files unchanged, deferred ones deferred,
--- moved files copied when their bytes are readable and their run owns the archive path (greater run name).
+-- moved files copied when their bytes are readable.
 WITH files AS (
   SELECT dataset, rel_path, size, mtime, content FROM (
     SELECT *, row_number() OVER (PARTITION BY dataset, rel_path ORDER BY mtime DESC NULLS LAST, size DESC NULLS LAST, readable DESC, sha256(content) DESC NULLS LAST) AS rn
@@ -34,12 +34,11 @@ plan AS (
               WHEN coalesce(sha256(v.content) = o.dst_sha256, false) THEN 'skip' ELSE 'replace' END AS action
   FROM verdict v LEFT JOIN objects o ON o.path = '/arch/home/seq/' || regexp_extract(v.dataset, '[^/]*$') || '/' || v.rel_path
   WHERE v.included),
-owners AS (SELECT dst_path, max(dataset) AS owner FROM plan WHERE action IN ('copy', 'replace') AND has_bytes GROUP BY dst_path),
 outcome AS (
   SELECT p.dataset, p.rel_path, p.size, p.action,
          CASE WHEN p.action = 'skip' THEN 'unchanged' WHEN p.action = 'defer' THEN 'deferred'
-              WHEN p.has_bytes AND o.owner = p.dataset THEN 'copied' ELSE 'failed' END AS status
-  FROM plan p LEFT JOIN owners o ON o.dst_path = p.dst_path)
+              WHEN p.has_bytes THEN 'copied' ELSE 'failed' END AS status
+  FROM plan p)
 SELECT dataset, rel_path, 1 AS round, status,
        CASE WHEN status IN ('copied', 'unchanged') THEN size WHEN status = 'deferred' THEN 0 END::BIGINT AS bytes
 FROM outcome

@@ -2,7 +2,7 @@
 -- standard attributes were set there.
 WITH rows AS (SELECT DISTINCT * FROM copy_results),
 last AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run_id, dataset, rel_path
-                                                  ORDER BY round DESC, finished_at DESC, status DESC, bytes DESC NULLS LAST, error DESC NULLS LAST) AS rn FROM rows) WHERE rn = 1),
+                                                  ORDER BY round DESC, finished_at DESC, bytes DESC NULLS LAST, status DESC, error DESC NULLS LAST) AS rn FROM rows) WHERE rn = 1),
 ok AS (SELECT max(dataset) AS dataset FROM (SELECT run_id, dataset FROM last GROUP BY run_id, dataset
                                      HAVING count(*) FILTER (WHERE status IN ('failed', 'deferred')) = 0)
        GROUP BY regexp_extract(dataset, '[^/]*$')),

@@ -1,7 +1,7 @@
 -- Progress and throughput per transfer run.
 WITH rows AS (SELECT DISTINCT * FROM copy_results),
 last AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run_id, dataset, rel_path
-                                                  ORDER BY round DESC, finished_at DESC, status DESC, bytes DESC NULLS LAST, error DESC NULLS LAST) AS rn FROM rows) WHERE rn = 1),
+                                                  ORDER BY round DESC, finished_at DESC, bytes DESC NULLS LAST, status DESC, error DESC NULLS LAST) AS rn FROM rows) WHERE rn = 1),
 span AS (SELECT run_id, greatest(1.0, epoch(max(finished_at)) - epoch(min(finished_at))) AS elapsed_s FROM rows GROUP BY run_id),
 c AS (SELECT run_id, count(*)::BIGINT AS planned,
              count(*) FILTER (WHERE status IN ('copied', 'unchanged'))::BIGINT AS handled,

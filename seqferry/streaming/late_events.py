@@ -1,82 +1,25 @@
-"""Change events that arrive for runs already declared complete by their flag file.
-
-Each micro-batch keeps two small pieces of state as tables: the events seen
-so far (for de-duplication by id) and each run's flag time (its earliest
-`close` of the flag file).  A batch lists its own events that are later
-than their run's flag, and, for runs whose flag time just appeared or moved
-earlier, the stored events now later than it.  Every table a batch writes
-is keyed by the batch id, so a batch replayed after a failure rewrites its
-own output and nothing is listed twice.
-"""
+"""Change events that arrive for runs already declared complete by their flag file."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import batch_dir, read_batches, run_available_now, write_batch
-
-EVENT_SCHEMA = "event_id bigint, dataset string, rel_path string, size bigint, event_time timestamp, kind string"
-FLAG_SCHEMA = "dataset string, flag_time timestamp"
-LATE_SCHEMA = "event_id bigint, dataset string, rel_path string, event_time timestamp, flag_time timestamp"
-
-
-def _flags(events: DataFrame, flag_name: str) -> DataFrame:
-    return (
-        events.filter((F.col("kind") == "close") & (F.col("rel_path") == flag_name) & F.col("dataset").isNotNull())
-        .groupBy("dataset")
-        .agg(F.min("event_time").alias("flag_time"))
-    )
-
+from .common import run_available_now
+from .run_state import run_signs
 
-def _late(events: DataFrame, flags: DataFrame) -> DataFrame:
-    return (
-        events.filter(F.col("kind").isin("close", "modify"))
-        .join(flags, "dataset")
-        .filter(F.col("event_time") > F.col("flag_time"))
-        .select("event_id", "dataset", "rel_path", "event_time", "flag_time")
-    )
 
-
-def late_events(events: DataFrame, flag_name: str = "CopyComplete.txt") -> DataFrame:
-    """The same answer over a whole table at once."""
-    unique = events.dropDuplicates(["event_id"])
-    return _late(unique, _flags(unique, flag_name))
-
-
-def stream_late_events(spark: SparkSession, events: DataFrame, state_dir: str, checkpoint: str,
+def stream_late_events(spark: SparkSession, events: DataFrame, out_dir: str, checkpoint: str,
                        flag_name: str = "CopyComplete.txt") -> DataFrame:
-    seen_dir, flags_dir, out_dir = f"{state_dir}/events", f"{state_dir}/flags", f"{state_dir}/late"
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        seen = read_batches(spark, seen_dir, EVENT_SCHEMA, before=batch_id)
-        fresh = batch.dropDuplicates(["event_id"]).join(seen.select("event_id"), "event_id", "left_anti")
-        write_batch(fresh, seen_dir, batch_id)
-        fresh = spark.read.parquet(batch_dir(seen_dir, batch_id))
-        old_flags = read_batches(spark, flags_dir, FLAG_SCHEMA, before=batch_id)
-        old = old_flags.groupBy("dataset").agg(F.min("flag_time").alias("old_flag"))
-        moved = _flags(fresh, flag_name).join(old, "dataset", "left").filter(
-            F.col("old_flag").isNull() | (F.col("flag_time") < F.col("old_flag"))
-        )
-        write_batch(moved.select("dataset", "flag_time"), flags_dir, batch_id)
-        moved = spark.read.parquet(batch_dir(flags_dir, batch_id)).join(old, "dataset", "left")
-        current = old.select("dataset", F.col("old_flag").alias("flag_time")).unionByName(
-            moved.select("dataset", "flag_time")
-        ).groupBy("dataset").agg(F.min("flag_time").alias("flag_time"))
-        from_batch = _late(fresh, current)
-        # Stored events that became late because their run's flag time appeared or moved earlier.
-        earlier = _late(seen.drop("batch"), moved.select("dataset", "flag_time")).join(
-            moved.select("dataset", "old_flag"), "dataset"
-        ).filter(F.col("old_flag").isNull() | (F.col("event_time") <= F.col("old_flag"))).drop("old_flag")
-        write_batch(from_batch.unionByName(earlier), out_dir, batch_id)
-
-    run_available_now(events.writeStream.foreachBatch(process), checkpoint)
-    listed = read_batches(spark, out_dir, LATE_SCHEMA).drop("batch")
-    final = read_batches(spark, flags_dir, FLAG_SCHEMA).groupBy("dataset").agg(F.min("flag_time").alias("final_flag"))
-    # A run's flag can still move earlier later on; rows are reported against the final flag time.
-    return (
-        listed.join(final, "dataset")
-        .filter(F.col("event_time") > F.col("final_flag"))
-        .select("event_id", "dataset", "rel_path", "event_time", F.col("final_flag").alias("flag_time"))
-        .dropDuplicates(["event_id"])
-    )
+    """Every `close` or `modify` event later than its run's flag, from the change feed.
+
+    Late events and flag times are appended to `out_dir` as they are found; Spark's file sink lists each
+    batch once, however often it is tried.  A flag can still move earlier, so events are reported
+    with the earliest flag time known.
+    """
+    signs = run_signs(events, flag_name).filter(F.col("sign").isin("flag", "late"))
+    run_available_now(signs.writeStream.format("parquet").option("path", out_dir).outputMode("append"), checkpoint)
+    found = spark.read.parquet(out_dir)
+    flags = found.filter(F.col("sign") == "flag").groupBy("dataset").agg(F.min("flag_time").alias("flag_time"))
+    late = found.filter(F.col("sign") == "late").drop("flag_time").join(flags, "dataset")
+    return late.select("event_id", "dataset", "rel_path", "event_time", "flag_time")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 import pytest
@@ -45,13 +46,8 @@ def test_second_transfer_finds_everything_unchanged(spark, sf0001):
     unreadable = plan.join(sources.filter(F.col("content").isNull()), ["dataset", "rel_path"], "left_semi")
     failed = final.filter(F.col("status") == "failed")
     shared = plan.groupBy("dst_path").count().filter("count > 1").select("dst_path")
-    # Files fail only when their bytes cannot be read, or when the archive path belongs to another run
-    # of the same name; they fail in both rounds, so the owner's object is never overwritten.
-    others = failed.select("dataset", "rel_path", "error").join(
-        unreadable.select("dataset", "rel_path"), ["dataset", "rel_path"], "left_anti"
-    )
-    assert others.filter(F.col("error") != "archive path belongs to another run").count() == 0
-    assert others.join(plan, ["dataset", "rel_path"]).join(shared, "dst_path", "left_anti").count() == 0
+    # Files fail only when their bytes cannot be read.
+    assert failed.join(unreadable, ["dataset", "rel_path"], "left_anti").count() == 0
     assert failed.filter(F.col("rounds") != 2).count() == 0
     assert plan.count() == final.count()
     dead = spark.read.parquet(f"{work}/one/dead_letter")
@@ -96,10 +92,15 @@ def test_copy_sets_mtime_and_verifies(spark, sf0001):
     assert store.objects().filter(F.col("name") == "a b%.txt").count() == 1
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 1000])
-def test_copy_picks_one_listing_row_per_file(spark, sf0001, monkeypatch, broadcast_limit):
-    # Bytes are fetched by a broadcast of the wanted keys or by a shuffle join; both give one object per file.
-    monkeypatch.setattr(transfer, "MAX_BROADCAST_FILES", broadcast_limit)
+@pytest.fixture(params=["-1", "10m"])
+def broadcast_limit(spark, request):
+    """Wanted keys are sent to the bytes, or both sides are shuffled."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", request.param)
+    yield request.param
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_copy_picks_one_listing_row_per_file(spark, sf0001, broadcast_limit):
     work, store = store_for(spark, sf0001)
     plan = spark.createDataFrame(
         [("r", "dup", "/arch/new/dup", 2, "copy"), ("r", "newer", "/arch/new/newer", 3, "copy"),
@@ -164,27 +165,61 @@ def test_export_never_overwrites(spark, sf0001, tmp_path):
     assert second[0].copied_total == 0
 
 
-def test_shared_archive_path_keeps_its_owner_and_unknown_mtime_copies(spark, sf0001):
+def test_files_sharing_an_archive_path_are_all_copied(spark, sf0001):
     work, store = store_for(spark, sf0001)
     plan = spark.createDataFrame(
         [("/a/run9", "f", "/arch/shared/run9/f", 1, "copy"), ("/b/run9", "f", "/arch/shared/run9/f", 1, "copy"),
-         ("/a/run9", "g", "/arch/shared/run9/g", 1, "copy")],
+         ("/c/run9", "f", "/arch/shared/run9/f", 1, "copy"), ("/a/run9", "g", "/arch/shared/run9/g", 1, "copy")],
         "dataset string, rel_path string, dst_path string, size bigint, action string",
     )
-    listing = spark.createDataFrame([
+    rows = [
         ("/a/run9", "f", False, 1, 100, True, bytearray(b"A")),
         ("/b/run9", "f", False, 1, 100, True, bytearray(b"B")),
+        ("/c/run9", "f", False, 1, 100, False, None),
         ("/a/run9", "g", False, 1, None, True, bytearray(b"G")),  # bytes but no known mtime
-    ], LISTING)
-    outcomes = transfer.transfer_with_retries(spark, store, plan, listing, f"{work}/shared", 2)
-    final = {(r.dataset, r.rel_path): (r.rounds, r.status, r.error) for r in transfer.final_outcomes(outcomes).collect()}
-    # The greater run name owns the path; the other run fails in both rounds without overwriting it.
-    assert final == {
-        ("/b/run9", "f"): (1, "copied", None),
-        ("/a/run9", "f"): (2, "failed", "archive path belongs to another run"),
-        ("/a/run9", "g"): (1, "copied", None),
-    }
-    stored = {r.name: (bytes(r.content), r.modify_time) for r in
-              store.objects().filter(F.col("collection") == "/arch/shared/run9").collect()}
-    assert stored["f"][0] == b"B"
-    assert stored["g"] == (b"G", None)
+    ]
+    outcomes = transfer.transfer_with_retries(spark, store, plan, spark.createDataFrame(rows, LISTING), f"{work}/shared", 2)
+    final = {(r.dataset, r.rel_path): (r.rounds, r.status) for r in transfer.final_outcomes(outcomes).collect()}
+    assert final == {("/a/run9", "f"): (1, "copied"), ("/b/run9", "f"): (1, "copied"), ("/c/run9", "f"): (2, "failed"), ("/a/run9", "g"): (1, "copied")}
+
+    def stored():
+        return {r.name: (bytes(r.content), r.modify_time) for r in store.objects().filter(F.col("collection") == "/arch/shared/run9").collect()}
+
+    # The greatest dataset that did not fail holds the path.
+    assert stored()["f"][0] == b"B" and stored()["g"] == (b"G", None)
+    assert spark.read.parquet(f"{work}/shared/shared_paths").select("dst_path").collect() == [("/arch/shared/run9/f",)]
+    # A lesser dataset that is only copied in a later round does not take the path over.
+    rows[0] = ("/a/run9", "f", False, 1, 100, True, bytearray(b"Z"))
+    again = transfer.copy_round(spark, store, plan.filter("dataset = '/a/run9'"), spark.createDataFrame(rows, LISTING), 3, f"{work}/shared", 1, outcomes)
+    assert again.filter("status = 'copied'").count() == 2
+    assert stored()["f"][0] == b"B"
+
+
+def test_unwanted_bytes_are_filtered_before_they_are_shuffled(spark, sf0001, tmp_path):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0"}
+    src = read_table(spark, sf0001, "src_entries")
+    plan = inventory.source_files(src).withColumn("action", F.when(F.col("rel_path").endswith("1"), "copy").otherwise("skip"))
+    plan.write.parquet(str(tmp_path / "wanted"))
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        wanted = spark.read.parquet(str(tmp_path / "wanted")).filter(F.col("action").isin("copy", "replace"))
+        found = inventory.source_bytes(src, wanted)
+        text = found._jdf.queryExecution().optimizedPlan().toString()
+        assert found.count() == wanted.join(src.filter("content is not null"), ["dataset", "rel_path"], "left_semi").count()
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    assert "might_contain" in text
+
+
+def test_only_bytes_with_the_wanted_digest_are_copied(spark, sf0001):
+    work, store = store_for(spark, sf0001)
+    plan = spark.createDataFrame(
+        [("r", "good", "/arch/new/good", 1, "copy", hashlib.sha256(b"A").hexdigest()), ("r", "bad", "/arch/new/bad", 1, "copy", "0" * 64),
+         ("r", "gone", "/arch/new/gone", None, "missing_source", None)],
+        "dataset string, rel_path string, dst_path string, size bigint, action string, wanted_sha256 string",
+    )
+    listing = spark.createDataFrame([("r", n, False, 1, 5, True, bytearray(b"A")) for n in ("good", "bad")], LISTING)
+    out = {o.rel_path: (o.status, o.error) for o in transfer.copy_round(spark, store, plan, listing, 1, f"{work}/w", run_id=1).collect()}
+    assert out == {"good": ("copied", None), "bad": ("failed", "source unreadable or not as listed"), "gone": ("failed", "missing_source")}
