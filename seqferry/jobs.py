@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from . import session
 from .functions.paths import ARCHIVE_ROOT, archive_root
 from .operators import attributes as attrs
-from .operators import filters, gates, layout, lookup, manifest_checks, reports, rules, worklist
+from .operators import audits, filters, gates, layout, lookup, manifest_checks, reports, rules, worklist
 from .operators import diff as diffs
 from .plans import dry_run
-from .sources import catalog, inventory, manifests
+from .sources import catalog, digest_store, inventory, manifests
 from .sources.tables import read_table
 
 # Planning clock, epoch seconds (2024-04-01 00:00:00 UTC).
@@ -295,10 +295,15 @@ def _single_manifest_entries(manifest_files: DataFrame) -> DataFrame:
 def resolve_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Source and destination digest per source file, preferring trusted stored values."""
     src, arch = _files_and_catalog(spark, folder)
-    listed = _single_manifest_entries(_t(spark, folder, "manifest_files")).select(
-        "dataset", "rel_path", F.col("sha256").alias("manifest_sha256")
-    )
-    out = diffs.resolve_digests(inventory.source_file_digests(src), listed, catalog.destination_digests(arch))
+    entries = _single_manifest_entries(_t(spark, folder, "manifest_files")).select("dataset", "rel_path", F.col("sha256").alias("manifest_sha256"))
+    listed = _written(spark, entries, "resolve_digests", "listed")
+    files = inventory.source_files(src)
+    trusted = listed.filter(F.col("manifest_sha256").isNotNull())
+    unlisted = files.join(trusted, ["dataset", "rel_path"], "left_anti")
+    # A site keeps one digest folder for all its jobs; this one starts its own.
+    hashed = digest_store.with_digests(src, unlisted, f"{session.new_work_dir(spark, 'resolve_digests')}/digests")
+    found = files.join(hashed.select("dataset", "rel_path", "sha256"), ["dataset", "rel_path"], "left")
+    out = diffs.resolve_digests(found, listed, catalog.destination_digests(arch))
     return out.select("dataset", "rel_path", "src_sha256", "src_origin", "dst_sha256", "dst_origin")
 
 
@@ -394,12 +399,53 @@ def replan_failures(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+# --- audits --------------------------------------------------------------------------------
+
+def _completed_runs(spark: SparkSession, folder: str) -> DataFrame:
+    runs = audits.completed_runs(_t(spark, folder, "src_entries"), _t(spark, folder, "object_avus"), COMPLETE_ATTR, COMPLETE_VALUE)
+    return _written(spark, runs, "audit", "runs")
+
+
+def _verified(spark: SparkSession, folder: str, runs: DataFrame) -> DataFrame:
+    src, arch = _files_and_catalog(spark, folder)
+    return audits.verify_runs(src, arch, runs, _rules(spark, folder, "scan_default"), PLAN_EXCLUDES)
+
+
+def verify_completed_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every source file of the runs marked complete, checked against the bytes in the archive."""
+    return _verified(spark, folder, _completed_runs(spark, folder)).select("dataset", "rel_path", "dst_path", "status")
+
+
+def reclaimable_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed runs that can be deleted from source storage without losing data."""
+    runs = _completed_runs(spark, folder)
+    return audits.reclaimable_runs(_t(spark, folder, "src_entries"), runs, _verified(spark, folder, runs))
+
+
+def run_transfer_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Files and bytes that the next ingest would move for each run that is ready."""
+    from .plans import ingest
+
+    src, arch = _files_and_catalog(spark, folder)
+    gated = ingest.gate_runs(_runs(spark, folder), src, _t(spark, folder, "object_avus"), _required(spark, folder), _gate_options(folder_age=False))
+    ready = _written(spark, dry_run.runs_to_plan(gated.filter(F.col("status") == "ready"), arch), "forecast", "runs")
+    plan = dry_run.dry_run_plan(src, ready, arch, _rules(spark, folder, "scan_default"), PLAN_EXCLUDES, AS_OF, 0)
+    return audits.transfer_forecast(ready, _written(spark, plan, "forecast"))
+
+
+def audit_completion_marks(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs whose completion mark contradicts the outcome of their last transfer."""
+    return audits.audit_completion_marks(_t(spark, folder, "copy_results"), _t(spark, folder, "object_avus"), COMPLETE_ATTR, COMPLETE_VALUE)
+
+
 # --- plans ---------------------------------------------------------------------------------
 
 def _plan(spark: SparkSession, folder: str, quiet_s: int) -> DataFrame:
     src = _t(spark, folder, "src_entries")
+    arch = _t(spark, folder, "arch_objects")
+    runs = _written(spark, dry_run.runs_to_plan(inventory.readable_runs(src), arch), "plan", "runs")
     return dry_run.dry_run_plan(
-        src, inventory.readable_runs(src), _t(spark, folder, "arch_objects"),
+        src, runs, arch,
         _rules(spark, folder, "scan_default"), PLAN_EXCLUDES, AS_OF, quiet_s,
     )
 
@@ -436,10 +482,11 @@ def manifest_plan(spark: SparkSession, folder: str) -> DataFrame:
     entries = manifest_checks.add_manifest_entry(mf).filter(F.col("status") == "ok").join(
         located.select("dataset", "manifest_path"), ["dataset", "manifest_path"], "left_semi"
     )
+    listed = _written(spark, entries.select("dataset", "rel_path", "sha256"), "manifest_plan", "entries")
     return dry_run.manifest_plan(
-        entries.select("dataset", "rel_path", "sha256"), src, _t(spark, folder, "arch_objects"),
+        listed, src, _t(spark, folder, "arch_objects"),
         _rules(spark, folder, "manifest_default"), MANIFEST_EXCLUDES,
-    )
+    ).select("dataset", "rel_path", "dst_path", "action")
 
 
 # --- jobs that write --------------------------------------------------------------------------
@@ -507,6 +554,30 @@ def ingest_search_run(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def ingest_from_manifests(spark: SparkSession, folder: str) -> DataFrame:
+    """Import the files that each run's checksum manifest lists, verified against its digests; one row per run."""
+    from .plans import manifest_ingest
+
+    work = session.new_work_dir(spark, "ingest_from_manifests")
+    return manifest_ingest.ingest_from_manifests(
+        spark, _store(spark, folder, work), _t(spark, folder, "src_entries"), _dst_runs(spark, folder), _t(spark, folder, "manifest_files"),
+        attrs.templates_for(_t(spark, folder, "attr_templates"), PROFILE), _rules(spark, folder, "manifest_default"), PLAN_EXCLUDES, AS_OF, work,
+        COMPLETE_ATTR, COMPLETE_VALUE, MAX_ROUNDS,
+    )
+
+
+def ingest_scan_and_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Import runs from a scan and their manifest together, compared by size and time; one row per file."""
+    from .plans import manifest_ingest
+
+    work = session.new_work_dir(spark, "ingest_scan_and_manifest")
+    return manifest_ingest.ingest_scan_and_manifest(
+        spark, _store(spark, folder, work), _t(spark, folder, "src_entries"), _dst_runs(spark, folder), _t(spark, folder, "manifest_files"),
+        attrs.templates_for(_t(spark, folder, "attr_templates"), PROFILE), _rules(spark, folder, "scan_default"),
+        _rules(spark, folder, "manifest_default"), PLAN_EXCLUDES, AS_OF, work, COMPLETE_ATTR, COMPLETE_VALUE, MAX_ROUNDS,
+    )
+
+
 def ingest_single_run(spark: SparkSession, folder: str) -> DataFrame:
     """Import the hot run alone behind the completion gate; final outcome per file."""
     from .plans import ingest

@@ -76,23 +76,38 @@ def gate_runs(runs: DataFrame, src_entries: DataFrame, object_avus: DataFrame, r
     return out.select("dataset", "name", "dst_root", status.alias("status"))
 
 
-def _materialise(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+def materialise(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write a table once; a restarted job reads the finished table instead of recomputing it."""
     if not storage.is_committed(spark, path):
         df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
+def mark_runs(spark: SparkSession, store: ArchiveStore, succeeded: DataFrame, templates: DataFrame, as_of: int, work_dir: str) -> None:
+    """Sets the rendered attributes on the archive roots of successful runs, once per work folder."""
+    marked = f"{work_dir}/marked"
+    if not storage.is_committed(spark, marked):
+        updates = attrs.render_attributes(succeeded.select("dataset", "dst_root"), templates, as_of).select(
+            F.col("dst_root").alias("path"), "attr", "value"
+        )
+        store.write_attributes(attrs.upsert_attributes(store.attributes(), updates))
+        spark.createDataFrame([], "done boolean").write.mode("overwrite").parquet(marked)
+
+
 def ingest_search(spark: SparkSession, store: ArchiveStore, src_entries: DataFrame, runs: DataFrame,
                   required: DataFrame, templates: DataFrame, rules: Column, excludes: Sequence[str],
-                  options: GateOptions, work_dir: str, quiet_s: int = 0, max_rounds: int = 2) -> DataFrame:
-    """Discover-to-mark ingest of every run: one status row per run with planned, failed and copied bytes."""
+                  options: GateOptions, work_dir: str, quiet_s: int = 0, max_rounds: int = 2, compare: str = "digest") -> DataFrame:
+    """Discover-to-mark ingest of every run: one status row per run with planned, failed and copied bytes.
+
+    `compare` is `digest`, `size_mtime` or `exists`, as in `dry_run.plan_transfer`.
+    """
     avus = store.attributes()
-    gated = _materialise(spark, gate_runs(runs, src_entries, avus, required, options), f"{work_dir}/gates")
+    gated = materialise(spark, gate_runs(runs, src_entries, avus, required, options), f"{work_dir}/gates")
     ready = gated.filter(F.col("status") == "ready")
-    plan = _materialise(
+    to_plan = materialise(spark, dry_run.runs_to_plan(ready, store.objects()), f"{work_dir}/runs")
+    plan = materialise(
         spark,
-        dry_run.dry_run_plan(src_entries, ready, store.object_digests(), rules, excludes, options.as_of, quiet_s),
+        dry_run.dry_run_plan(src_entries, to_plan, store.object_digests(), rules, excludes, options.as_of, quiet_s, compare),
         f"{work_dir}/plan",
     )
     outcomes = transfer_with_retries(spark, store, plan, src_entries, work_dir, max_rounds)
@@ -104,7 +119,7 @@ def ingest_search(spark: SparkSession, store: ArchiveStore, src_entries: DataFra
         F.count_if(F.col("status").isin("failed", "deferred")).alias("_blocked"),
         F.coalesce(F.sum(F.when(F.col("status") == "copied", F.col("size"))), F.lit(0)).alias("bytes"),
     )
-    verdicts = _materialise(
+    verdicts = materialise(
         spark,
         ready.join(per_run, "dataset", "left").select(
             "dataset", "dst_root",
@@ -115,14 +130,7 @@ def ingest_search(spark: SparkSession, store: ArchiveStore, src_entries: DataFra
         ),
         f"{work_dir}/verdicts",
     )
-    marked = f"{work_dir}/marked"
-    if not storage.is_committed(spark, marked):
-        succeeded = verdicts.filter(F.col("status") == "success").select("dataset", "dst_root")
-        updates = attrs.render_attributes(succeeded, templates, options.as_of).select(
-            F.col("dst_root").alias("path"), "attr", "value"
-        )
-        store.write_attributes(attrs.upsert_attributes(avus, updates))
-        spark.createDataFrame([], "done boolean").write.mode("overwrite").parquet(marked)
+    mark_runs(spark, store, verdicts.filter(F.col("status") == "success"), templates, options.as_of, work_dir)
     gated_rows = gated.filter(F.col("status") != "ready").select(
         "dataset", "status", *[F.lit(0).cast("bigint").alias(c) for c in ("planned", "failed", "bytes")]
     )
@@ -149,13 +157,13 @@ def ingest_single(spark: SparkSession, store: ArchiveStore, src_entries: DataFra
         .withColumn("dst_path", F.concat(F.col("dst_root"), F.lit("/"), strip_dot_slash(F.col("rel_path"))))
         .drop("dst_root")
     )
-    plan = _materialise(
+    plan = materialise(
         spark,
         dry_run.plan_transfer(files, store.object_digests(), as_of, 0),
         f"{work_dir}/plan",
     )
     outcomes = transfer_with_retries(spark, store, plan, run, work_dir, max_rounds)
-    result = _materialise(
+    result = materialise(
         spark,
         plan.select("dataset", "rel_path", "action").join(final_outcomes(outcomes), ["dataset", "rel_path"]).select(
             "rel_path", "action", "status"

@@ -44,13 +44,15 @@ def source_files(src_entries: DataFrame, with_content: bool = False) -> DataFram
     return pick_latest(src_entries.filter(~F.col("is_dir")), columns)
 
 
-def source_file_digests(src_entries: DataFrame) -> DataFrame:
+def source_file_digests(src_entries: DataFrame, needed: Column | None = None) -> DataFrame:
     """Source files with the SHA-256 of their bytes (null when unreadable).
 
     The digest is computed before the shuffle, so only 64 characters per file
-    cross the network instead of the file's bytes.
+    cross the network instead of the file's bytes.  With `needed`, a condition on
+    listing rows, the bytes of other rows are not hashed and their digest is null.
     """
-    files = src_entries.filter(~F.col("is_dir")).withColumn("sha256", sha256_hex(F.col("content")))
+    digest = sha256_hex(F.col("content"))
+    files = src_entries.filter(~F.col("is_dir")).withColumn("sha256", digest if needed is None else F.when(needed, digest))
     return pick_latest(files, ["size", "mtime", "readable", "sha256"])
 
 

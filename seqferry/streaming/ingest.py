@@ -1,17 +1,15 @@
 """Continuous ingest from the file-change feed.
 
-Per micro-batch, for runs not yet marked complete:
-
-1. while a run grows, files closed in the batch that the archive lacks are
-   copied and verified (presence comparison, so a file is copied once);
-2. once a run's flag file has been closed, the whole run is planned by
-   digest comparison, copied with retries, and marked complete when no
-   file failed.
-
-Events for runs marked in an earlier batch are not copied; they are listed
-as late.  All state (events seen, flag times, marked runs, outcomes) lives
-in tables keyed by batch id, so a replayed batch rewrites its own output
-and a finished copy round is not repeated.
+Spark's keyed state (see `run_state`) tells what each event means for its run.  Per micro-batch:
+
+1. while a run grows, files closed in the batch that the archive lacks are copied and verified
+   (presence comparison, so a file is copied once);
+2. once a run's flag file was closed, the whole run is planned by digest comparison, copied with retries, and
+   marked complete when no file failed; a run that failed is tried again with the next batch;
+3. events later than the flag are listed, not copied.
+
+Runs that the archive already marks complete are left alone.  A batch writes its results under
+its number, so a batch that is repeated after a failure replaces its own and copies nothing twice.
 """
 
 from __future__ import annotations
@@ -21,98 +19,77 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import attributes as attrs
-from ..operators import diff as diffs
 from ..functions.paths import archive_root
+from ..operators import attributes as attrs
+from ..operators.gates import completed_roots
 from ..plans import dry_run
+from ..plans.ingest import materialise
 from ..plans.transfer import copy_round, final_outcomes, transfer_with_retries
 from ..sinks import storage
 from ..sinks.archive import ArchiveStore
 from ..sources import inventory
 from .common import batch_dir, read_batches, run_available_now, write_batch
-from .late_events import EVENT_SCHEMA, _flags
+from .run_state import SIGNS, run_signs
 
-MARK_SCHEMA = "dataset string, flag_time timestamp, status string"
-COPY_SCHEMA = "dataset string, rel_path string, phase string, status string"
-LATE_SCHEMA = "event_id bigint, dataset string, rel_path string, event_time timestamp"
+VERDICTS = "dataset string, status string"
+COPIES = "dataset string, rel_path string, phase string, status string"
 
 
 def stream_ingest(spark: SparkSession, events: DataFrame, src_entries: DataFrame, store: ArchiveStore,
                   rules: Column, excludes: Sequence[str], state_dir: str, checkpoint: str,
                   flag_name: str = "CopyComplete.txt", complete_attr: str = "ingest_complete",
                   complete_value: str = "yes", max_rounds: int = 2) -> DataFrame:
-    seen_dir, marks_dir = f"{state_dir}/events", f"{state_dir}/marked"
-    copies_dir, late_dir = f"{state_dir}/copies", f"{state_dir}/late"
+    """Follow the feed to its present end; a later call with the same folders goes on from there.
+
+    Returns `ingest_summary`.
+    """
+    signs_dir, verdicts_dir, copies_dir = f"{state_dir}/signs", f"{state_dir}/verdicts", f"{state_dir}/copies"
 
     def process(batch: DataFrame, batch_id: int) -> None:
         work = f"{state_dir}/work/batch={batch_id}"
-        seen = read_batches(spark, seen_dir, EVENT_SCHEMA, before=batch_id)
-        fresh = batch.dropDuplicates(["event_id"]).join(seen.select("event_id"), "event_id", "left_anti")
-        write_batch(fresh, seen_dir, batch_id)
-        fresh = spark.read.parquet(batch_dir(seen_dir, batch_id)).filter(F.col("dataset").isNotNull())
-        marked = read_batches(spark, marks_dir, MARK_SCHEMA, before=batch_id).filter(F.col("status") == "marked")
-
-        late = fresh.filter(F.col("kind").isin("close", "modify")).join(marked.select("dataset"), "dataset", "left_semi")
-        write_batch(late.select("event_id", "dataset", "rel_path", "event_time"), late_dir, batch_id)
-
-        open_events = fresh.join(marked.select("dataset"), "dataset", "left_anti")
-        closed = open_events.filter(F.col("kind") == "close").select("dataset", "rel_path").distinct()
-        growing = dry_run.select_files(
-            inventory.source_file_digests(src_entries).join(closed, ["dataset", "rel_path"], "left_semi"), excludes, rules
-        )
-        lacking = diffs.diff_exists(growing, store.objects().select(
-            F.concat("collection", F.lit("/"), "name").alias("path"))).filter(F.col("action") == "copy")
-        grown = copy_round(spark, store, lacking.select("dataset", "rel_path", "dst_path", "size", "action"),
-                           src_entries, 1, f"{work}/grow", run_id=batch_id)
-
-        all_seen = seen.drop("batch").unionByName(fresh)
-        ready = _flags(all_seen, flag_name).join(marked.select("dataset"), "dataset", "left_anti")
-        plan = dry_run.dry_run_plan(src_entries, ready, store.object_digests(), rules, excludes, 0, 0)
-        outcomes = transfer_with_retries(spark, store, plan, src_entries, f"{work}/verify", max_rounds,
-                                         run_id=batch_id)
-        last = final_outcomes(outcomes)
-        blocked = last.filter(F.col("status").isin("failed", "deferred")).select("dataset").distinct()
-        verdict = ready.join(blocked.withColumn("_blocked", F.lit(True)), "dataset", "left").select(
-            "dataset", "flag_time", F.when(F.col("_blocked").isNull(), "marked").otherwise("failed").alias("status")
-        )
-        write_batch(verdict, marks_dir, batch_id)
-        verdict = spark.read.parquet(batch_dir(marks_dir, batch_id))
-        done = f"{work}/attributes_written"
-        if not storage.is_committed(spark, done):
-            newly = verdict.filter(F.col("status") == "marked").select(archive_root(F.col("dataset")).alias("path"))
-            updates = newly.select("path", F.lit(complete_attr).alias("attr"), F.lit(complete_value).alias("value"))
+        write_batch(batch, signs_dir, batch_id)
+        signs = spark.read.parquet(batch_dir(signs_dir, batch_id)).withColumn("dst_root", archive_root(F.col("dataset")))
+        done = completed_roots(store.attributes(), complete_attr, complete_value)
+        signs = signs.join(done, "dst_root", "left_anti")
+
+        closed = signs.filter(F.col("sign") == "open").select("dataset", "rel_path").distinct()
+        growing = dry_run.select_files(inventory.source_files(src_entries), excludes, rules).join(closed, ["dataset", "rel_path"], "left_semi")
+        lacking = dry_run.plan_transfer(growing, store.objects(), 0, 0, "exists").filter(F.col("action") == "copy")
+        grown = copy_round(spark, store, materialise(spark, lacking, f"{work}/grow/plan"), src_entries, 1, f"{work}/grow", run_id=batch_id)
+
+        last_verdict = read_batches(spark, verdicts_dir, VERDICTS, before=batch_id).groupBy("dataset").agg(F.max_by("status", "batch").alias("status"))
+        flagged = signs.filter(F.col("sign") == "flag").select("dataset")
+        ready = flagged.unionByName(last_verdict.filter(F.col("status") == "failed").select("dataset")).distinct()
+        runs = materialise(spark, dry_run.runs_to_plan(ready, store.objects()), f"{work}/runs")
+        plan = materialise(spark, dry_run.dry_run_plan(src_entries, runs, store.object_digests(), rules, excludes, 0, 0), f"{work}/plan")
+        last = final_outcomes(transfer_with_retries(spark, store, plan, src_entries, f"{work}/verify", max_rounds, run_id=batch_id))
+        failed = last.filter(F.col("status") == "failed").select("dataset", F.lit("failed").alias("status")).distinct()
+        write_batch(runs.join(failed, "dataset", "left").select("dataset", F.coalesce("status", F.lit("marked")).alias("status")), verdicts_dir, batch_id)
+        marked = f"{work}/marked"
+        if not storage.is_committed(spark, marked):
+            newly = spark.read.parquet(batch_dir(verdicts_dir, batch_id)).filter(F.col("status") == "marked")
+            updates = newly.select(archive_root(F.col("dataset")).alias("path"), F.lit(complete_attr).alias("attr"), F.lit(complete_value).alias("value"))
             store.write_attributes(attrs.upsert_attributes(store.attributes(), updates))
-            spark.createDataFrame([], "done boolean").write.mode("overwrite").parquet(done)
-        copied = grown.select("dataset", "rel_path", F.lit("grow").alias("phase"), "status").unionByName(
-            last.select("dataset", "rel_path", F.lit("verify").alias("phase"), "status")
-        )
-        write_batch(copied, copies_dir, batch_id)
+            spark.createDataFrame([], "done boolean").write.mode("overwrite").parquet(marked)
+        write_batch(grown.select("dataset", "rel_path", F.lit("grow").alias("phase"), "status").unionByName(
+            last.select("dataset", "rel_path", F.lit("verify").alias("phase"), "status")), copies_dir, batch_id)
 
-    run_available_now(events.writeStream.foreachBatch(process), checkpoint)
+    run_available_now(run_signs(events, flag_name).writeStream.outputMode("append").foreachBatch(process), checkpoint)
     return ingest_summary(spark, state_dir)
 
 
 def ingest_summary(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Per run seen in the feed: whether it is marked, files copied in each phase, failures and late events."""
-    seen = read_batches(spark, f"{state_dir}/events", EVENT_SCHEMA).filter(F.col("dataset").isNotNull())
-    marks = read_batches(spark, f"{state_dir}/marked", MARK_SCHEMA)
-    copies = read_batches(spark, f"{state_dir}/copies", COPY_SCHEMA)
-    late = read_batches(spark, f"{state_dir}/late", LATE_SCHEMA)
-    runs = seen.select("dataset").distinct()
-    status = marks.groupBy("dataset").agg(F.max_by("status", "batch").alias("status"))
-    counts = copies.groupBy("dataset").agg(
+    """Per run that the feed told something of: `marked`, `failed` or `open`, files copied in each phase, failures and late events.
+
+    `open` runs have no flag yet, or the archive marked them complete before.
+    """
+    signs = read_batches(spark, f"{state_dir}/signs", SIGNS)
+    verdicts = read_batches(spark, f"{state_dir}/verdicts", VERDICTS).groupBy("dataset").agg(F.max_by("status", "batch").alias("status"))
+    copies = read_batches(spark, f"{state_dir}/copies", COPIES).groupBy("dataset").agg(
         F.count_if((F.col("phase") == "grow") & (F.col("status") == "copied")).alias("copied_growing"),
         F.count_if((F.col("phase") == "verify") & (F.col("status") == "copied")).alias("copied_verifying"),
         F.count_if(F.col("status") == "failed").alias("failed"),
     )
-    lates = late.groupBy("dataset").agg(F.countDistinct("event_id").alias("late_events"))
-    return (
-        runs.join(status, "dataset", "left")
-        .join(counts, "dataset", "left")
-        .join(lates, "dataset", "left")
-        .select(
-            "dataset",
-            F.coalesce("status", F.lit("open")).alias("status"),
-            *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("copied_growing", "copied_verifying", "failed", "late_events")],
-        )
-    )
+    seen = signs.groupBy("dataset").agg(F.count_if(F.col("sign") == "late").alias("late_events"))
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("copied_growing", "copied_verifying", "failed", "late_events")]
+    return seen.join(verdicts, "dataset", "left").join(copies, "dataset", "left").select("dataset", F.coalesce("status", F.lit("open")).alias("status"), *counts)

@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 from seqferry import session
+from seqferry.operators.rules import rule_array
+from seqferry.sinks.archive import ArchiveStore
+from seqferry.streaming.ingest import stream_ingest
+from seqferry.streaming.late_events import stream_late_events
 from seqferry.streaming.progress import stream_progress
 from seqferry.streaming.quiet import stream_quiet_datasets
 
@@ -110,3 +115,67 @@ def test_progress_totals_count_each_row_once_across_restart(spark):
     assert run() == {1: (2, 1, 0, 0, 1, 10), 2: (1, 0, 1, 0, 0, 5)}
     write_part(source, "part-1.parquet", second, OUTCOMES)
     assert run() == {1: (3, 2, 0, 0, 1, 17), 2: (2, 0, 1, 1, 0, 5)}
+
+
+def test_late_events_match_batch_over_batches_and_restart(spark):
+    work = session.new_work_dir(spark, "test-late")
+    source, flag = f"{work}/events", "CopyComplete.txt"
+    rng = random.Random(4)
+    # Made-up feed of three runs in arrival order: repeated deliveries, late arrivals, and flags that come last or move earlier.
+    rows = [event(i, rng.choice(["/r/a", "/r/b", "/r/c", None]), rng.randrange(600), rng.choice(["close", "modify", "heartbeat"])) for i in range(120)]
+    for at, (i, run, minute) in {10: (500, "/r/a", 400), 70: (501, "/r/a", 200), 90: (502, "/r/b", 300)}.items():
+        rows.insert(at, (i, run, flag, 0, T0 + dt.timedelta(minutes=minute), "close"))
+    rows += rng.sample(rows, 15)
+
+    def expected(rows):
+        unique = {r[0]: r for r in rows if r[1] is not None}.values()
+        flags = {}
+        for r in unique:
+            if r[2] == flag and r[5] == "close":
+                flags[r[1]] = min(r[4], flags.get(r[1], r[4]))
+        return sorted((r[0], r[1], r[2], r[4].replace(tzinfo=None), flags[r[1]].replace(tzinfo=None)) for r in unique
+                      if r[5] in ("close", "modify") and r[1] in flags and r[4] > flags[r[1]])
+
+    def run():
+        stream = spark.readStream.schema(EVENTS_DDL).option("maxFilesPerTrigger", "1").parquet(source)
+        return sorted(map(tuple, stream_late_events(spark, stream, f"{work}/late", f"{work}/checkpoint", flag).collect()))
+
+    for number, start in enumerate(range(0, len(rows), 40)):
+        write_part(source, f"part-{number}.parquet", rows[start : start + 40], EVENTS)
+        if start == 40:  # two batches in the first call; each later call restarts from the checkpoint
+            assert run() == expected(rows[:80])
+    assert run() == run() == expected(rows)
+
+
+def test_continuous_ingest_over_batches_and_restart(spark):
+    work = session.new_work_dir(spark, "test-ingest")
+    source, flag = f"{work}/events", "CopyComplete.txt"
+    # Made-up runs: one that grows and is flagged, one with an unreadable file, one that was archived before, one without a flag.
+    names = {"grows": ["f1", "f2", "f3", flag], "broken": ["f1", "bad", flag], "old": ["f1", flag], "open": ["f1"]}
+    listing = [(f"/r/{run}", name, False, 1, 100, name != "bad", None if name == "bad" else name.encode()) for run, files in names.items() for name in files]
+    listing = spark.createDataFrame(listing, "dataset string, rel_path string, is_dir boolean, size bigint, mtime bigint, readable boolean, content binary")
+    objects = spark.createDataFrame([], "collection string, name string, size bigint, modify_time timestamp, checksum string, content binary")
+    marks = spark.createDataFrame([("/arch/home/seq/old", True, "ingest_complete", "yes", "")], "path string, is_dir boolean, attr string, value string, units string")
+    store = ArchiveStore(spark, f"{work}/archive", objects, marks)
+
+    def closed(i, run, name, minute, kind="close"):
+        return (i, f"/r/{run}", name, 1, T0 + dt.timedelta(minutes=minute), kind)
+
+    def run():
+        stream = spark.readStream.schema(EVENTS_DDL).option("maxFilesPerTrigger", "1").parquet(source)
+        out = stream_ingest(spark, stream, listing, store, rule_array([]), [], f"{work}/state", f"{work}/checkpoint", flag)
+        return {r.dataset[3:]: tuple(r[1:]) for r in out.collect()}
+
+    write_part(source, "part-0.parquet", [closed(1, "grows", "f1", 1), closed(1, "grows", "f1", 1), closed(2, "old", "f1", 1), closed(3, "open", "f1", 2)], EVENTS)
+    write_part(source, "part-1.parquet", [closed(4, "grows", "f2", 3), closed(5, "broken", flag, 9)], EVENTS)
+    # status, files copied while growing and when verified, failures, late events
+    assert run() == {"grows": ("open", 2, 0, 0, 0), "old": ("open", 0, 0, 0, 0), "open": ("open", 1, 0, 0, 0), "broken": ("failed", 0, 2, 1, 0)}
+    write_part(source, "part-2.parquet", [closed(6, "grows", flag, 5), closed(1, "grows", "f1", 1)], EVENTS)
+    write_part(source, "part-3.parquet", [closed(7, "grows", "f2", 8, "modify"), closed(8, "grows", "f3", 4)], EVENTS)
+    last = run()
+    assert last["grows"] == ("marked", 2, 2, 0, 1)
+    assert last["broken"][:3] == ("failed", 0, 2) and last["open"] == ("open", 1, 0, 0, 0)
+    held = {(r.collection[15:], r.name) for r in store.objects().collect()}
+    assert held == {("grows", n) for n in names["grows"]} | {("broken", "f1"), ("broken", flag), ("open", "f1")}
+    marked = store.attributes().filter("attr = 'ingest_complete'")
+    assert sorted(r.path for r in marked.collect()) == ["/arch/home/seq/grows", "/arch/home/seq/old"]
