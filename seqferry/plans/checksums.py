@@ -1,8 +1,8 @@
 """Checksum manifests made from source files: hashed on executors, one file per run.
 
 Digests are computed where the bytes are read, before any shuffle, so only
-digests and paths move between tasks.  Each run's manifest is streamed to a
-temporary name and published by rename (see `sinks.files`).
+digests and paths move between tasks.  Many tasks write the lines of a large run's
+manifest, and one joins their pieces to its file (see `sinks.files`).
 """
 
 from __future__ import annotations
@@ -23,9 +23,9 @@ def _materialise(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _uri_to_path(uri):
-    """A `file:` URI as the plain path the writer recorded ('+' stays literal)."""
-    return F.url_decode(F.replace(F.regexp_replace(uri, "^file:(//)?", ""), F.lit("+"), F.lit("%2B")))
+def _plain(uri):
+    """A file's address as the writer records it: decoded ('+' stays literal), with one slash behind `file:`."""
+    return F.regexp_replace(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))), "^file:/+", "file:/")
 
 
 def manifest_lines(hashes: DataFrame, manifest_name: str = TEXT_MANIFEST) -> DataFrame:
@@ -37,7 +37,7 @@ def manifest_lines(hashes: DataFrame, manifest_name: str = TEXT_MANIFEST) -> Dat
 def write_text_manifests(spark: SparkSession, lines: DataFrame, out_root: str, work_dir: str,
                          manifest_name: str = TEXT_MANIFEST) -> DataFrame:
     """Writes `<out_root>/<dataset>/<manifest_name>` per run; returns the written files."""
-    rows = lines.select("dataset", "rel_path", F.lit("").alias("head"), F.col("line").alias("item"), F.lit("").alias("tail"))
+    rows = lines.select("dataset", "rel_path", F.lit("").alias("head"), F.col("line").alias("item"), F.lit("\n").alias("tail"))
     return _materialise(spark, write_run_files(rows, out_root, manifest_name, "rel_path"), f"{work_dir}/written")
 
 
@@ -68,15 +68,16 @@ def json_documents(spark: SparkSession, hashes: DataFrame, out_root: str, work_d
     item = F.to_json(F.struct(F.col("rel_path").alias("path"), F.col("sha256").alias("checksum"),
                               F.lit("dataobject").alias("type")))
     rows = hashes.select("dataset", "rel_path", header.alias("head"), item.alias("item"), F.lit("]}").alias("tail"))
+    rows = _materialise(spark, rows, f"{work_dir}/rows")
     written = _materialise(spark, write_run_files(rows, out_root, manifest_name, "rel_path", separator=","),
                            f"{work_dir}/written")
     docs = (
         spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", manifest_name)
         .text(out_root, wholetext=True)
     ).select(
-        _uri_to_path(F.input_file_name()).alias("_file"), F.col("value").alias("doc")
+        _plain(F.input_file_name()).alias("_file"), F.col("value").alias("doc")
     )
-    return written.join(docs, written.path == docs._file).select(
+    return written.join(docs, F.regexp_replace(written.path, "^file:/+", "file:/") == docs._file).select(
         "dataset", F.col("n_items").alias("n_objects"), "doc"
     )
 
@@ -93,17 +94,16 @@ def backfill_manifests(spark: SparkSession, src_entries: DataFrame, flag: str, m
     A qualifying run with an unreadable file gets no manifest; it is listed
     in `<work_dir>/failed`.
     """
-    files = inventory.source_file_digests(src_entries)
-    per_run = files.groupBy("dataset").agg(
+    listed = inventory.file_keys(src_entries).groupBy("dataset").agg(
         F.bool_or(F.col("rel_path") == flag).alias("flagged"),
         F.bool_or(F.col("rel_path").rlike(glob_regex(manifest_glob))).alias("has_manifest"),
-        F.bool_and(F.col("readable") & F.col("sha256").isNotNull()).alias("readable"),
-    ).filter(F.col("flagged") & ~F.col("has_manifest"))
-    per_run = _materialise(spark, per_run, f"{work_dir}/candidates")
-    per_run.filter(~F.col("readable")).select("dataset", F.lit("unreadable file").alias("reason")).write.mode(
-        "overwrite"
-    ).parquet(f"{work_dir}/failed")
-    chosen = files.join(per_run.filter("readable").select("dataset"), "dataset", "left_semi")
+    )
+    # Stored, so that Spark knows how few runs these are and hashes only theirs.
+    runs = _materialise(spark, listed.filter(F.col("flagged") & ~F.col("has_manifest")).select("dataset"), f"{work_dir}/candidates")
+    files = _materialise(spark, inventory.source_file_digests(src_entries.join(runs, "dataset", "left_semi")), f"{work_dir}/digests")
+    unreadable = files.filter(~F.col("readable") | F.col("sha256").isNull()).select("dataset").distinct()
+    unreadable.withColumn("reason", F.lit("unreadable file")).write.mode("overwrite").parquet(f"{work_dir}/failed")
+    chosen = files.join(unreadable, "dataset", "left_anti")
     lines = _materialise(spark, manifest_lines(chosen, manifest_name), f"{work_dir}/lines")
     write_text_manifests(spark, lines, out_root, work_dir, manifest_name)
     return lines.select("dataset", "rel_path", "sha256")

@@ -1,85 +1,75 @@
-"""Writing one file per run from executors, published by rename.
+"""Writing one text file per run from executors, published by rename.
 
-Rows are hash-partitioned by run and sorted within each partition, so every
-run's rows are contiguous in exactly one task.  The task streams them to a
-temporary name beside the target and renames it into place when the run
-ends, so a reader never sees a partial file and a retried task rewrites the
-same final file instead of adding a second one.
+Items are sorted and joined to pieces of text by many tasks, each with a range of (run, order), so a
+run with a large share of all items is spread over them.  What is left per run is to append
+its few finished pieces to one file.  That file has a temporary name beside the target until it is
+complete, so a reader never sees a partial file and a retried task replaces the same file.
 """
 
 from __future__ import annotations
 
-import os
 import uuid
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .storage import local_path
+from .storage import qualified
 
 WRITTEN_SCHEMA = "dataset string, path string, n_items bigint"
+PIECE_SCHEMA = "dataset string, first string, head string, tail string, piece string, n_items bigint"
+# Items that are joined to one piece at most.
+PIECE_ITEMS = 20_000
 
 
-def run_file_path(root: str, dataset: str, name: str) -> str:
-    """Target of a run's file below `root`, mirroring the run's own path."""
-    return os.path.join(local_path(root), dataset.lstrip("/"), name)
+def join_items(rows: DataFrame, order: str, separator: str, partitions: int | None = None) -> DataFrame:
+    """Pieces of consecutive items of a run, in the order of their `first`.
 
+    `rows` is evaluated twice, to find the ranges and to sort, and should be a stored table.
+    """
+    from itertools import batched, groupby
+
+    def join(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        items = (row for batch in batches for row in batch.itertuples(index=False))
+        for dataset, own in groupby(items, key=lambda row: row.dataset):
+            for part in batched(own, PIECE_ITEMS):
+                text = separator.join([row.item for row in part])
+                yield pd.DataFrame([(dataset, part[0].place, part[0].head, part[0].tail, text, len(part))],
+                                   columns=["dataset", "first", "head", "tail", "piece", "n_items"])
 
-def _publish(tmp: str, final: str) -> None:
-    os.replace(tmp, final)
+    arranged = rows.select("dataset", "head", "item", "tail", F.col(order).alias("place"))
+    counted = (partitions,) if partitions else ()
+    return arranged.repartitionByRange(*counted, "dataset", "place").sortWithinPartitions("dataset", "place").mapInPandas(join, PIECE_SCHEMA)
 
 
-def write_run_files(rows: DataFrame, root: str, name: str, order: str, separator: str = "\n",
-                    terminator: str = "\n", partitions: int | None = None) -> DataFrame:
+def write_run_files(rows: DataFrame, root: str, name: str, order: str, separator: str = "\n") -> DataFrame:
     """Writes `<root>/<dataset>/<name>` per run from columns dataset, head, item, tail.
 
-    The file is head, the items joined by `separator`, then tail; `terminator`
-    follows every item when the separator is a line break.  Returns one row
-    per written file, lazily: the caller runs it with one action.
+    The file is head, the items joined by `separator`, then tail.  `root` may lie in any store that
+    pyarrow can write to; a path without a scheme belongs to the cluster's default file system, as it does for Spark.
+    Returns one row per written file, lazily: the caller runs it with one action.
     """
-    n = partitions or rows.sparkSession.sparkContext.defaultParallelism
-    arranged = rows.select("dataset", "head", "item", "tail", F.col(order).alias("_order")).repartition(
-        n, "dataset"
-    ).sortWithinPartitions("dataset", "_order")
-
-    def write(batches):
-        out: list[tuple[str, str, int]] = []
-        state: dict = {"dataset": None, "fh": None, "tmp": None, "final": None, "count": 0, "tail": ""}
-
-        def close():
-            if state["fh"] is None:
-                return
-            state["fh"].write(state["tail"].encode("utf-8"))
-            state["fh"].close()
-            _publish(state["tmp"], state["final"])
-            out.append((state["dataset"], state["final"], state["count"]))
-            state["fh"] = None
-
-        for pdf in batches:
-            datasets = pdf["dataset"].to_numpy()
-            starts = [0] + [i for i in range(1, len(datasets)) if datasets[i] != datasets[i - 1]] + [len(datasets)]
-            for a, b in zip(starts[:-1], starts[1:]):
-                ds = datasets[a]
-                items = pdf["item"].iloc[a:b].tolist()
-                if ds != state["dataset"]:
-                    close()
-                    final = run_file_path(root, ds, name)
-                    os.makedirs(os.path.dirname(final), exist_ok=True)
-                    tmp = os.path.join(os.path.dirname(final), f".{name}.{uuid.uuid4().hex}.tmp")
-                    state.update(dataset=ds, fh=open(tmp, "wb"), tmp=tmp, final=final, count=0,
-                                 tail=pdf["tail"].iloc[a] or "")
-                    state["fh"].write((pdf["head"].iloc[a] or "").encode("utf-8"))
-                    first = True
-                else:
-                    first = state["count"] == 0
-                if separator == "\n":
-                    text = terminator.join(items) + terminator
-                else:
-                    text = ("" if first else separator) + separator.join(items)
-                state["fh"].write(text.encode("utf-8"))
-                state["count"] += len(items)
-        close()
-        yield pd.DataFrame(out, columns=["dataset", "path", "n_items"])
-
-    return arranged.mapInPandas(write, WRITTEN_SCHEMA)
+    from itertools import groupby
+
+    root_uri = qualified(rows.sparkSession, root)
+
+    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from pyarrow import fs
+
+        store, base = (fs.LocalFileSystem(), "/" + root_uri[5:].lstrip("/")) if root_uri.startswith("file:") else fs.FileSystem.from_uri(root_uri)
+        pieces = (row for batch in batches for row in batch.itertuples(index=False))
+        for dataset, own in groupby(pieces, key=lambda row: row.dataset):
+            folder, count = f"{base}/{dataset.lstrip('/')}", 0
+            store.create_dir(folder, recursive=True)
+            unfinished = f"{folder}/.{name}.{uuid.uuid4().hex}.tmp"
+            with store.open_output_stream(unfinished) as file:
+                for piece in own:
+                    file.write(((separator if count else piece.head) + piece.piece).encode())
+                    count, tail = count + piece.n_items, piece.tail
+                file.write(tail.encode())
+            store.move(unfinished, f"{folder}/{name}")
+            yield pd.DataFrame([(dataset, f"{root_uri}/{dataset.lstrip('/')}/{name}", count)], columns=["dataset", "path", "n_items"])
+
+    pieces = join_items(rows, order, separator)
+    return pieces.repartition("dataset").sortWithinPartitions("dataset", "first").mapInPandas(write, WRITTEN_SCHEMA)

@@ -43,12 +43,21 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
 
 
-def local_path(path: str) -> str:
-    """A `file:` URI or plain path as a path for Python file I/O on executors.
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` with its scheme; without one it belongs to the cluster's default file system."""
+    if "://" in path:
+        return path
+    fs, hpath = _fs(spark, path)
+    return fs.makeQualified(hpath).toString()
+
 
-    Any other scheme is refused: Python would take it for a relative path on each executor's own disk.
+def mounted_path(spark: SparkSession, path: str) -> str:
+    """`path` as a plain path for Python file I/O on executors.
+
+    Refused unless it is a `file:` path to the cluster too: Python would write to each executor's own
+    disk while Spark looks elsewhere.
     """
-    path = path[len("file:"):] if path.startswith("file:") else path
-    if "://" in path:
-        raise ValueError(f"single files can only be written to a mounted folder, not to {path}")
-    return "/" + path.lstrip("/") if path.startswith("//") else path
+    uri = qualified(spark, path)
+    if not uri.startswith("file:"):
+        raise ValueError(f"single files can only be written to a mounted folder, not to {uri}")
+    return "/" + uri[len("file:"):].lstrip("/")

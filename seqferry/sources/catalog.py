@@ -10,10 +10,8 @@ from ..functions.paths import object_path
 
 
 def archive_objects(arch_objects: DataFrame) -> DataFrame:
-    """Catalog rows keyed by full object path; repeated (collection, name) rows are copies."""
-    return arch_objects.dropDuplicates(["collection", "name"]).withColumn(
-        "path", object_path(F.col("collection"), F.col("name"))
-    )
+    """Catalog rows keyed by full object path; (collection, name) is unique in a catalog."""
+    return arch_objects.withColumn("path", object_path(F.col("collection"), F.col("name")))
 
 
 def read_catalog_digests(arch_objects: DataFrame) -> DataFrame:
@@ -44,8 +42,7 @@ def destination_digests(arch_objects: DataFrame) -> DataFrame:
     """Per object path: the stored digest when usable, else the digest of the stored bytes.
 
     The stored value is trusted as it is; bytes are hashed only where it is
-    missing, which is where most reading is saved, and before repeated
-    catalog rows are dropped, so no shuffle carries them.
+    missing, which is where most reading is saved.
     """
     objects = archive_objects(with_content_digest(arch_objects))
     stored = catalog_digest_hex(F.col("checksum"))
@@ -67,23 +64,19 @@ def compute_missing_catalog_digests(arch_objects: DataFrame) -> DataFrame:
 
 
 def content_digests(arch_objects: DataFrame) -> DataFrame:
-    """Per object path: the SHA-256 of the stored bytes, hashed before repeated rows are dropped."""
+    """Per object path: the SHA-256 of the stored bytes."""
     hashed = with_content_digest(arch_objects, where=F.lit(True))
     return archive_objects(hashed).select("path", "content_sha256")
 
 
-def object_bytes(arch_objects: DataFrame, paths: DataFrame, broadcast_keys: bool) -> DataFrame:
+def object_bytes(arch_objects: DataFrame, paths: DataFrame) -> DataFrame:
     """Stored bytes of the objects whose path is in `paths` (column `path`), one row per path.
 
-    With `broadcast_keys` (the caller has checked that `paths` is small) the
-    paths go to every task and only the wanted bytes cross the network, once.
-    Otherwise one shuffle join on the path, which also drops repeated rows.
+    Few paths are sent to where the bytes are.  Otherwise both sides meet on the path, and if `paths` comes
+    from a filter on a stored table, a runtime Bloom filter drops other objects before their bytes move.
     """
     rows = arch_objects.select(object_path(F.col("collection"), F.col("name")).alias("path"), "content")
-    keys = paths.select("path").distinct()
-    if broadcast_keys:
-        keys = F.broadcast(keys)
-    return rows.join(keys, "path").dropDuplicates(["path"])
+    return rows.join(paths.select("path").distinct(), "path").dropDuplicates(["path"])
 
 
 def stale_catalog_digests(arch_objects: DataFrame) -> DataFrame:

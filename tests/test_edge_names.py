@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from seqferry.functions.paths import glob_regex, parent_dir
-from seqferry.sinks.storage import local_path
+from seqferry.sinks.storage import mounted_path
 from seqferry.sources.tables import read_table_stream
 from seqferry.streaming.quiet import stream_quiet_datasets
 
@@ -37,7 +37,7 @@ def test_events_a_full_quiet_period_apart_are_two_sessions(spark, tmp_path):
     assert counts == [[2, 1], [2, 1]]
 
 
-def test_single_files_are_never_written_to_a_relative_path():
-    assert local_path("file:///shared/x") == local_path("file:/shared/x") == local_path("/shared/x") == "/shared/x"
+def test_single_files_are_only_written_to_mounted_folders(spark):
+    assert mounted_path(spark, "file:///shared/x") == mounted_path(spark, "file:/shared/x") == mounted_path(spark, "/shared/x") == "/shared/x"
     with pytest.raises(ValueError):
-        local_path("hdfs://name/shared/x")
+        mounted_path(spark, "hdfs://name/shared/x")

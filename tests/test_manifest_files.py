@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from seqferry import session
 from seqferry.plans import checksums
+from seqferry.sinks import files
 from seqferry.sources import inventory, manifests
 from seqferry.sources.tables import read_table
 
@@ -51,3 +52,17 @@ def test_json_manifests_round_trip_and_validate(spark, src):
     assert back.exceptAll(hashed).count() == 0 and hashed.exceptAll(back).count() == 0
     counts = {r.dataset: r.n_objects for r in docs.collect()}
     assert counts == {r.dataset: r["count"] for r in hashed.groupBy("dataset").count().collect()}
+
+
+def test_a_large_run_is_joined_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "PIECE_ITEMS", 100)
+    lines = [("/r/large", f"{i:05}") for i in range(3000)] + [("/r/small", "1"), ("/r/a name 100%+", "1")]
+    rows = spark.createDataFrame(lines, "dataset string, item string").select("dataset", F.lit("<").alias("head"), "item", F.lit(">").alias("tail")).cache()
+    tasks = files.join_items(rows, "item", ",", partitions=6).filter("dataset = '/r/large'").select(F.spark_partition_id()).distinct().count()
+    assert tasks >= 4
+    written = {r.dataset: (r.path, r.n_items) for r in files.write_run_files(rows, str(tmp_path), "list.txt", "item", ",").collect()}
+    for dataset in ("/r/large", "/r/small", "/r/a name 100%+"):
+        items = [item for of, item in lines if of == dataset]
+        assert (tmp_path / dataset[1:] / "list.txt").read_text() == f"<{','.join(items)}>"
+        assert written[dataset] == (f"file:{tmp_path}{dataset}/list.txt", len(items))
+        assert os.listdir(tmp_path / dataset[1:]) == ["list.txt"]
