@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from seqferry.llm.exact import find_exact_copies
 from seqferry.llm.filter_audit import audit_filters
-from seqferry.llm.fingerprints import compare_edited
 from seqferry.llm.language import add_language, train_on
 from seqferry.llm.main_text import extract_main_text
 from seqferry.llm.matrices import token_matrices
@@ -61,11 +60,6 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return add_language(docs.select("doc_id", held_out.alias("held_out"), "text"), model, without=("text",))
 
 
-def fingerprinted_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprints of every document and of an edited copy of it, with their likeness."""
-    return compare_edited(_table(spark, folder, "documents"))
-
-
 def documents_without_earlier_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the 100-byte strings that start earlier in the corpus."""
     cut = remove_earlier_bytes(_table(spark, folder, "documents"))

@@ -241,22 +241,26 @@ def test_new_characters_get_the_tokenizers_ids():
     assert all(np.frombuffer(encode(t), "<u4").tolist() == tokenizer.encode(t, add_special_tokens=False).ids for t in text)
 
 
-def test_fingerprints(docs, empty, rows):
-    def shingles(text):
-        words = words_of((text or "").lower())
+def test_likeness_of_fingerprints_is_near_the_similarity(spark):
+    rng = random.Random(8)
+    vocabulary = [f"w{i}" for i in range(3000)]
+
+    def shingles(words):
         return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))}
 
-    ordered = sorted((r[0], r[1] or "") for r in rows)
-    expected = {}
-    for (doc_id, text), (_, after) in zip(ordered, [*ordered[1:], ordered[0]], strict=True):
-        quarter = len(text) // 4
-        edited = text[: len(text) - quarter] + after[:quarter]
-        one, other = shingles(text), shingles(edited)
-        expected[doc_id, hashlib.sha256(edited.encode()).hexdigest()] = len(one & other) / len(one | other)
-    found = fingerprints.compare_edited(docs).collect()
-    assert {(r.doc_id, r.edited_sha256) for r in found} == set(expected) and len(found) == len(rows)
-    assert all(abs(r.near_edited - expected[r.doc_id, r.edited_sha256]) < 0.25 for r in found)
-    assert fingerprints.compare_edited(empty).count() == 0
+    pairs = []
+    for share in (0, 0.1, 0.3, 0.5, 0.8, 1):
+        for size in (3, 40, 600):
+            one = rng.choices(vocabulary, k=size)
+            pairs.append((one, one[: int(size * share)] + rng.choices(vocabulary, k=size - int(size * share))))
+    table = spark.createDataFrame([(i, " ".join(one), "\n".join(other).upper(), 1) for i, (one, other) in enumerate(pairs)] + [(-1, None, " ", 1)],
+                                  "pair int, one string, other string, words int")
+    both = fingerprints.with_fingerprint(fingerprints.with_fingerprint(table, "one", "a"), "other", "b")
+    found = {r.pair: r.near for r in both.select("pair", fingerprints.likeness(F.col("a"), F.col("b")).alias("near")).collect()}
+    assert found[-1] == 1
+    for i, (one, other) in enumerate(pairs):
+        a, b = shingles(one), shingles(other)
+        assert abs(found[i] - len(a & b) / len(a | b)) < 0.2
 
 
 def test_language_of_unseen_and_mixed_text(spark):
