@@ -98,7 +98,8 @@ def gate_timestamps(dst_runs: DataFrame, object_avus: DataFrame, required: DataF
     needed = required.select("attr", F.col("min_age_s").cast("bigint").alias("min_age_s")).distinct()
     wanted = dst_runs.select("dataset", "dst_root", F.inline(config_array(needed)))
     values = (
-        object_avus.select(F.col("path").alias("dst_root"), "attr", "value")
+        object_avus.join(needed.select("attr").distinct(), "attr", "left_semi")
+        .select(F.col("path").alias("dst_root"), "attr", "value")
         .distinct()
         .groupBy("dst_root", "attr")
         .agg(F.count("value").alias("n_values"), F.min("value").alias("value"))
