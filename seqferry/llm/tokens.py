@@ -14,7 +14,7 @@ import types
 from unicodedata import normalize
 
 # Bytes that remembered words (and again their pieces) take in a worker before they are forgotten, and what each takes besides.
-REMEMBERED, PER_WORD = 30_000_000, 180
+REMEMBERED, PER_WORD = 100_000_000, 180
 # The pieces into which the vocabulary's own pre-tokenizer splits a lower-cased word.
 WORD_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
 # Characters from here on may be newer than the tokenizer's tables, so it splits such words itself.
@@ -46,17 +46,22 @@ def text_encoder(path: str | None = None):
 
 
 class Remembered(dict):
-    """Results of a function from strings to bytes, forgotten when they take more than `REMEMBERED` bytes."""
+    """Results of a function from strings to bytes, in `REMEMBERED` bytes at most.
+
+    When half of that is full, only what was asked for since then is kept.
+    """
 
     def __init__(self, function):
-        self.function, self.size = function, 0
+        self.function, self.size, self.older = function, 0, {}
 
     def __missing__(self, key: str) -> bytes:
-        value = self.function(key)
+        value = self.older.get(key)
+        if value is None:
+            value = self.function(key)
         self.size += len(key) + len(value) + PER_WORD
-        if self.size > REMEMBERED:
+        if 2 * self.size > REMEMBERED:
+            self.older, self.size = dict(self), 0
             self.clear()
-            self.size = 0
         self[key] = value
         return value
 
