@@ -13,8 +13,8 @@ import sys
 import types
 from unicodedata import normalize
 
-# Bytes that remembered words (and again their pieces) take in a worker before they are forgotten, and what each takes besides.
-REMEMBERED, PER_WORD = 100_000_000, 180
+# Bytes that remembered words and their pieces take in a worker before they are forgotten, and what each takes besides.
+REMEMBERED, PER_WORD = 200_000_000, 180
 # The pieces into which the vocabulary's own pre-tokenizer splits a lower-cased word.
 WORD_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
 # Characters from here on may be newer than the tokenizer's tables, so it splits such words itself.
@@ -86,11 +86,13 @@ def _make_encoder(path: str):
         return b"".join([t.id.to_bytes(4, "little") for t in model.tokenize(characters)])
 
     def word_ids(word: str) -> bytes:
-        if not word.isascii() and max(word) >= FIRST_UNSURE:
-            return whole(word)
-        return b"".join(map(pieces.__getitem__, split_word(normalize("NFC", word).lower())))
+        if not word.isascii():
+            return whole(word) if max(word) >= FIRST_UNSURE else b"".join(map(piece_ids, split_word(normalize("NFC", word).lower())))
+        lowered = word.lower()
+        pieces = [lowered] if lowered.isalpha() else split_word(lowered)
+        return piece_ids(word) if pieces == [word] else b"".join(map(words.__getitem__, pieces))
 
-    pieces, words = Remembered(piece_ids), Remembered(word_ids)
+    words = Remembered(word_ids)
 
     def by_word(text: str) -> bytes:
         return b"".join(map(words.__getitem__, text.split()))
