@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from . import session
 from .functions.paths import ARCHIVE_ROOT, archive_root
 from .operators import attributes as attrs
-from .operators import audits, filters, gates, layout, lookup, manifest_checks, reports, rules, worklist
+from .operators import audits, feed_checks, filters, gates, layout, lookup, manifest_checks, reports, rules, worklist
 from .operators import diff as diffs
 from .plans import dry_run
 from .sources import catalog, digest_store, inventory, manifests
@@ -438,6 +438,22 @@ def audit_completion_marks(spark: SparkSession, folder: str) -> DataFrame:
     return audits.audit_completion_marks(_t(spark, folder, "copy_results"), _t(spark, folder, "object_avus"), COMPLETE_ATTR, COMPLETE_VALUE)
 
 
+def sample_archive_status(spark: SparkSession, folder: str) -> DataFrame:
+    """For each delivered sample, how many of its read files are archived intact, damaged or not at all."""
+    delivered = _written(spark, audits.delivered_files(_t(spark, folder, "manifest_files")), "samples", "files")
+    return audits.sample_archive_status(delivered, _t(spark, folder, "arch_objects"))
+
+
+def missed_by_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Files that continuous ingest would never copy, copy in an old version or look for in vain."""
+    return feed_checks.missed_by_feed(_t(spark, folder, "src_entries"), _t(spark, folder, "fs_events"))
+
+
+def archive_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """How long the files of each run wait between being written and being archived."""
+    return feed_checks.archive_latency(_t(spark, folder, "fs_events"), _t(spark, folder, "copy_results"))
+
+
 # --- plans ---------------------------------------------------------------------------------
 
 def _plan(spark: SparkSession, folder: str, quiet_s: int) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ..functions.digests import sha256_hex
 from ..functions.paths import ARCHIVE_ROOT, archive_path, archive_root, object_path
 from ..sources.inventory import pick_latest
+from ..sources.manifests import parse_sample_manifests
 from .filters import excluded
 from .gates import completed_roots
 from .reports import dataset_verdict
@@ -96,3 +97,28 @@ def audit_completion_marks(copy_results: DataFrame, object_avus: DataFrame, attr
     marked = F.coalesce("mark", F.lit(False))
     finding = F.when((F.col("verdict") == "success") & ~marked, "unmarked").when((F.col("verdict") == "failed") & marked, "premature").otherwise("consistent")
     return judged.select("dataset", "run_id", "verdict", marked.alias("marked"), finding.alias("finding"))
+
+
+def delivered_files(manifest_files: DataFrame) -> DataFrame:
+    """Read files of every delivered sample with their listed digests and archive paths.
+
+    To be stored before an audit, so that Spark can drop other objects before it reads and moves their bytes.
+    """
+    listed = parse_sample_manifests(manifest_files).filter(F.col("error").isNull()).select("dataset", "samplename", "rel_path", "sha256").distinct()
+    return listed.withColumn("path", archive_path(F.col("dataset"), F.col("rel_path"), ARCHIVE_ROOT))
+
+
+def sample_archive_status(delivered: DataFrame, arch_objects: DataFrame) -> DataFrame:
+    """Per run and sample, how many of its read files the archive holds intact, damaged or not at all.
+
+    `delivered` is the result of `delivered_files`.  A file with several listed digests is intact if its stored bytes have one of them.
+    Only bytes count, not the catalog's own digests; those of other objects are not hashed.
+    """
+    objects = arch_objects.select(object_path(F.col("collection"), F.col("name")).alias("path"), "content")
+    wanted = delivered.select("path").filter(F.col("path").isNotNull())
+    stored = objects.join(wanted, "path", "left_semi").select("path", sha256_hex(F.col("content")).alias("stored_sha256"))
+    files = delivered.join(stored, "path", "left").groupBy("dataset", "samplename", "rel_path").agg(
+        F.max("stored_sha256").isNotNull().alias("found"), F.coalesce(F.bool_or(F.col("stored_sha256") == F.col("sha256")), F.lit(False)).alias("same"))
+    return files.groupBy("dataset", "samplename").agg(
+        F.count(F.lit(1)).alias("files"), F.count_if("same").alias("intact"), F.count_if(F.col("found") & ~F.col("same")).alias("damaged"),
+        F.count_if(~F.col("found")).alias("missing"), F.bool_and("same").alias("complete"))
