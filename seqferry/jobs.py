@@ -9,7 +9,7 @@ write below a fresh folder inside the session's shared checkpoint folder.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import session
@@ -65,7 +65,7 @@ def _dst_runs(spark: SparkSession, folder: str) -> DataFrame:
     return layout.map_destinations(_runs(spark, folder), ARCHIVE_ROOT)
 
 
-def _rules(spark: SparkSession, folder: str, rule_set: str) -> Column:
+def _rules(spark: SparkSession, folder: str, rule_set: str) -> rules.RuleSet:
     return rules.load_rules(_t(spark, folder, "path_rules"), rule_set)
 
 

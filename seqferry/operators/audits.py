@@ -14,7 +14,7 @@ from ..sources.manifests import parse_sample_manifests
 from .filters import excluded
 from .gates import completed_roots
 from .reports import dataset_verdict
-from .rules import file_verdict
+from .rules import RuleSet, file_verdict
 
 # What keeps a source run from being deleted.
 BLOCKING = ("missing", "unreadable", "size_differs", "digest_differs")
@@ -29,7 +29,7 @@ def completed_runs(src_entries: DataFrame, object_avus: DataFrame, attr: str, va
     return runs.join(completed_roots(object_avus, attr, value), "dst_root", "left_semi").select("dataset", "dst_root")
 
 
-def verify_runs(src_entries: DataFrame, arch_objects: DataFrame, runs: DataFrame, rules: Column, excludes: Sequence[str]) -> DataFrame:
+def verify_runs(src_entries: DataFrame, arch_objects: DataFrame, runs: DataFrame, rules: RuleSet, excludes: Sequence[str]) -> DataFrame:
     """Every source file of the given runs against the bytes that the archive holds for it, with the file's listed size.
 
     Status: `excluded` or `missing` without an archive object, `unreadable` for source bytes that cannot be read,

@@ -14,7 +14,7 @@ def excluded(rel_path: Column, regexes: Sequence[str]) -> Column:
     """True when some regex matches a prefix of the path, ignoring case."""
     out: Column = F.lit(False)
     for r in regexes:
-        out = out | F.rlike(rel_path, prefix_regex(F.lit(r)))
+        out = out | F.rlike(rel_path, F.lit(prefix_regex(r)))
     return out
 
 

@@ -4,20 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.paths import ARCHIVE_ROOT, run_name
 from ..operators.diff import diff_exists, diff_size_mtime, digest_action, resolve_digests
 from ..operators.filters import excluded, settled
-from ..operators.rules import file_verdict
+from ..operators.rules import RuleSet, file_verdict
 from ..sources.catalog import archive_objects, destination_digests, read_catalog_digests
 from ..sources.inventory import source_file_digests, source_files
 
 PLAN_COLUMNS = ["dataset", "rel_path", "dst_path", "size", "action"]
 
 
-def select_files(files: DataFrame, excludes: Sequence[str], rules: Column) -> DataFrame:
+def select_files(files: DataFrame, excludes: Sequence[str], rules: RuleSet) -> DataFrame:
     """Files kept by the exclude patterns and the rule set."""
     return files.filter(~excluded(F.col("rel_path"), excludes) & file_verdict(F.col("rel_path"), rules))
 
@@ -53,7 +53,7 @@ def runs_to_plan(runs: DataFrame, arch_objects: DataFrame, root: str = ARCHIVE_R
     return named.join(known.withColumn("archived", F.lit(True)), "name", "left").select("dataset", F.coalesce("archived", F.lit(False)).alias("archived"))
 
 
-def dry_run_plan(src_entries: DataFrame, runs: DataFrame, arch_objects: DataFrame, rules: Column,
+def dry_run_plan(src_entries: DataFrame, runs: DataFrame, arch_objects: DataFrame, rules: RuleSet,
                  excludes: Sequence[str], as_of: int, quiet_s: int, compare: str = "digest") -> DataFrame:
     """Plan for every file of the given runs: destination path and `copy`, `replace`, `skip` or `defer`.
 
@@ -80,7 +80,7 @@ def plan_volume_by_action(plan: DataFrame) -> DataFrame:
     )
 
 
-def manifest_plan(entries: DataFrame, src_entries: DataFrame, arch_objects: DataFrame, rules: Column,
+def manifest_plan(entries: DataFrame, src_entries: DataFrame, arch_objects: DataFrame, rules: RuleSet,
                   excludes: Sequence[str]) -> DataFrame:
     """Plan driven by manifest entries: listed files that are absent at the source are `missing_source`.
 

@@ -11,12 +11,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.paths import ARCHIVE_ROOT, archive_root, strip_dot_slash
 from ..operators import attributes as attrs
 from ..operators import filters, gates, layout
+from ..operators.rules import RuleSet
 from ..sinks import storage
 from ..sinks.archive import ArchiveStore
 from ..sources import inventory
@@ -95,7 +96,7 @@ def mark_runs(spark: SparkSession, store: ArchiveStore, succeeded: DataFrame, te
 
 
 def ingest_search(spark: SparkSession, store: ArchiveStore, src_entries: DataFrame, runs: DataFrame,
-                  required: DataFrame, templates: DataFrame, rules: Column, excludes: Sequence[str],
+                  required: DataFrame, templates: DataFrame, rules: RuleSet, excludes: Sequence[str],
                   options: GateOptions, work_dir: str, quiet_s: int = 0, max_rounds: int = 2, compare: str = "digest") -> DataFrame:
     """Discover-to-mark ingest of every run: one status row per run with planned, failed and copied bytes.
 
@@ -138,7 +139,7 @@ def ingest_search(spark: SparkSession, store: ArchiveStore, src_entries: DataFra
 
 
 def ingest_single(spark: SparkSession, store: ArchiveStore, src_entries: DataFrame, dataset: str, dest: str,
-                  rules: Column, excludes: Sequence[str], as_of: int, work_dir: str,
+                  rules: RuleSet, excludes: Sequence[str], as_of: int, work_dir: str,
                   complete_attr: str = "ingest_complete", complete_value: str = "yes",
                   max_rounds: int = 2) -> DataFrame:
     """Import one run with only the completion gate; one row per planned file with its final outcome.

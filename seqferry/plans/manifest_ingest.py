@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import gates
 from ..operators.manifest_checks import add_manifest_entry
+from ..operators.rules import RuleSet
 from ..sinks.archive import ArchiveStore
 from ..sources import inventory
 from ..sources.manifests import MANIFEST_KEY, validate_manifests
@@ -66,7 +67,7 @@ def _transfer(spark: SparkSession, store: ArchiveStore, gated: DataFrame, plan:
 
 
 def ingest_from_manifests(spark: SparkSession, store: ArchiveStore, src_entries: DataFrame, dst_runs: DataFrame, manifest_files: DataFrame,
-                          templates: DataFrame, rules: Column, excludes: Sequence[str], as_of: int, work_dir: str,
+                          templates: DataFrame, rules: RuleSet, excludes: Sequence[str], as_of: int, work_dir: str,
                           complete_attr: str = "ingest_complete", complete_value: str | None = "yes", max_rounds: int = 2) -> DataFrame:
     """Import exactly the files that each run's manifest lists; one row per run with its counts.
 
@@ -84,7 +85,7 @@ def ingest_from_manifests(spark: SparkSession, store: ArchiveStore, src_entries:
 
 
 def ingest_scan_and_manifest(spark: SparkSession, store: ArchiveStore, src_entries: DataFrame, dst_runs: DataFrame, manifest_files: DataFrame,
-                             templates: DataFrame, scan_rules: Column, manifest_rules: Column, excludes: Sequence[str], as_of: int, work_dir: str,
+                             templates: DataFrame, scan_rules: RuleSet, manifest_rules: RuleSet, excludes: Sequence[str], as_of: int, work_dir: str,
                              complete_attr: str = "ingest_complete", complete_value: str | None = "yes", max_rounds: int = 2) -> DataFrame:
     """Import what a scan finds together with what the manifest lists; one row per file with its origin and outcome.
 

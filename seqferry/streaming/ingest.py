@@ -16,12 +16,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.paths import archive_root
 from ..operators import attributes as attrs
 from ..operators.gates import completed_roots
+from ..operators.rules import RuleSet
 from ..plans import dry_run
 from ..plans.ingest import materialise
 from ..plans.transfer import copy_round, final_outcomes, transfer_with_retries
@@ -36,7 +37,7 @@ COPIES = "dataset string, rel_path string, phase string, status string"
 
 
 def stream_ingest(spark: SparkSession, events: DataFrame, src_entries: DataFrame, store: ArchiveStore,
-                  rules: Column, excludes: Sequence[str], state_dir: str, checkpoint: str,
+                  rules: RuleSet, excludes: Sequence[str], state_dir: str, checkpoint: str,
                   flag_name: str = "CopyComplete.txt", complete_attr: str = "ingest_complete",
                   complete_value: str = "yes", max_rounds: int = 2) -> DataFrame:
     """Follow the feed to its present end; a later call with the same folders goes on from there.

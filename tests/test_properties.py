@@ -8,7 +8,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from seqferry.operators.rules import Rule, dir_verdict, file_verdict, rule_array
+from seqferry.operators.rules import Rule, RuleSet, dir_verdict, file_verdict
 from seqferry.plans.checksums import manifest_lines
 from seqferry.sources.manifests import parse_text_manifests
 
@@ -51,8 +51,8 @@ def model_file(rel_path: str, rules: list[Rule]) -> bool:
 @given(rules=rule_lists, paths=path_lists)
 def test_rules_agree_with_model(spark, rules, paths):
     df = spark.createDataFrame([(p,) for p in paths], "rel_path string")
-    got = df.select("rel_path", file_verdict(F.col("rel_path"), rule_array(rules)).alias("f"),
-                    dir_verdict(F.col("rel_path"), rule_array(rules)).alias("d")).collect()
+    got = df.select("rel_path", file_verdict(F.col("rel_path"), RuleSet(rules)).alias("f"),
+                    dir_verdict(F.col("rel_path"), RuleSet(rules)).alias("d")).collect()
     assert {r.rel_path: (r.f, r.d) for r in got} == {p: (model_file(p, rules), model_dir(p, rules)) for p in paths}
 
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from seqferry.operators.attributes import render_attributes
-from seqferry.operators.rules import Rule, dir_verdict, file_verdict, find_rule_conflicts, load_rules, rule_array
+from seqferry.operators.rules import Rule, RuleSet, apply_file_rules, dir_verdict, file_verdict, find_rule_conflicts, load_rules
 
 
 def rules(*specs):
@@ -15,7 +15,7 @@ def rules(*specs):
         sign, rest = spec[0], spec[1:].strip()
         folder, _, regex = rest.partition(" ")
         out.append(Rule(pos, sign == "+", folder, regex or None))
-    return rule_array(out)
+    return RuleSet(out)
 
 
 def verdicts(spark, paths, rule_list, kind="file"):
@@ -69,6 +69,17 @@ def test_conflicting_file_rules(spark):
     assert verdict == {"Notes/sp ace.txt": False, "Notes/a.txt": True}
 
 
+def test_a_hundred_thousand_rules(spark):
+    table = spark.range(100_000).selectExpr(
+        "'many' AS rule_set", "id AS pos", "id % 2 = 0 AS include", "concat('Lane', id div 100, '/Tile', id, '/') AS dir",
+        r"IF(id % 10 = 9, '.*\\.tmp', NULL) AS file_regex")
+    files = spark.range(200_000).selectExpr("concat('Lane', id div 100, '/Tile', id, IF(id % 3 = 0, '/deep/er/a.tmp', '/a.tmp')) AS rel_path", "id")
+    rows = apply_file_rules(files, load_rules(table, "many")).filter("included").selectExpr("count(*) AS n", "sum(id) AS ids").first()
+    # Odd numbers below 100,000 are excluded, except that a rule for names ending in 9 says nothing about folders further below.
+    kept = [n for n in range(200_000) if n >= 100_000 or n % 2 == 0 or (n % 10 == 9 and n % 3 == 0)]
+    assert (rows.n, rows.ids) == (len(kept), sum(kept))
+
+
 def test_large_rule_sets_and_templates(spark):
     table = spark.range(1, 3001).selectExpr(
         "'lanes' AS rule_set", "id AS pos", "false AS include", "concat('Lane', id, '/') AS dir", r"IF(id % 2 = 0, '.*\\.tmp', NULL) AS file_regex")

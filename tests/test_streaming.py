@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from seqferry import session
-from seqferry.operators.rules import rule_array
+from seqferry.operators.rules import RuleSet
 from seqferry.sinks.archive import ArchiveStore
 from seqferry.streaming.ingest import stream_ingest
 from seqferry.streaming.late_events import stream_late_events
@@ -163,7 +163,7 @@ def test_continuous_ingest_over_batches_and_restart(spark):
 
     def run():
         stream = spark.readStream.schema(EVENTS_DDL).option("maxFilesPerTrigger", "1").parquet(source)
-        out = stream_ingest(spark, stream, listing, store, rule_array([]), [], f"{work}/state", f"{work}/checkpoint", flag)
+        out = stream_ingest(spark, stream, listing, store, RuleSet([]), [], f"{work}/state", f"{work}/checkpoint", flag)
         return {r.dataset[3:]: tuple(r[1:]) for r in out.collect()}
 
     write_part(source, "part-0.parquet", [closed(1, "grows", "f1", 1), closed(1, "grows", "f1", 1), closed(2, "old", "f1", 1), closed(3, "open", "f1", 2)], EVENTS)
