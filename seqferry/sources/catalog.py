@@ -84,11 +84,11 @@ def stale_catalog_digests(arch_objects: DataFrame) -> DataFrame:
 
     A stale stored digest is trusted by every checksum comparison, so a file
     that matches the source is copied again and a damaged copy can pass;
-    this audit finds such objects.  Objects without a usable stored digest
+    this audit finds such objects, each once however often it is listed.  Objects without a usable stored digest
     are left to `compute_missing_catalog_digests`.
     """
     stored = catalog_digest_hex(F.col("checksum"))
     objects = archive_objects(with_content_digest(arch_objects, where=stored.isNotNull()))
     return objects.select("path", stored.alias("stored_sha256"), "content_sha256").filter(
         F.col("stored_sha256").isNotNull() & (F.col("stored_sha256") != F.col("content_sha256"))
-    )
+    ).distinct()
