@@ -53,10 +53,12 @@ def parse_text_manifests(manifest_files: DataFrame) -> DataFrame:
     white space.  A line must split at two spaces into exactly two non-empty
     parts; the path gets `/` for `\\` and loses leading `./`.
     """
-    text = _of_format(manifest_files, "text").withColumn("_pieces", F.split("body", "\n", -1))
-    lines = text.select(*MANIFEST_KEY, "_pieces", F.posexplode("_pieces").alias("pos", "line")).filter(
-        ~((F.col("pos") == F.size("_pieces") - 1) & (F.col("line") == ""))
+    pieces = F.split("body", "\n", -1)
+    # Only the list itself is exploded: a column of the whole text beside it would be repeated for every line.
+    text = _of_format(manifest_files, "text").select(
+        *MANIFEST_KEY, F.when(F.endswith("body", F.lit("\n")) | (F.col("body") == ""), F.slice(pieces, 1, F.size(pieces) - 1)).otherwise(pieces).alias("_lines")
     )
+    lines = text.select(*MANIFEST_KEY, F.posexplode("_lines").alias("pos", "line"))
     parts = F.split(F.regexp_replace("line", r"\s+\z", ""), "  ", -1)
     well_formed = (F.size(parts) == 2) & (F.get(parts, 0) != "") & (F.get(parts, 1) != "")
     rel_path = strip_dot_slash(F.translate(F.get(parts, 1), "\\", "/"))
@@ -81,11 +83,10 @@ def parse_json_manifests(manifest_files: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("sha256"),
         F.lit("malformed").alias("error"),
     )
-    items = docs.filter("is_object").select(
-        *MANIFEST_KEY,
-        _vget("doc.checksum_encoding", "$", "string").alias("encoding"),
-        F.posexplode("doc.objects").alias("pos", "item"),
-    ).withColumn("item", F.try_parse_json("item"))
+    listed = docs.filter("is_object").select(
+        *MANIFEST_KEY, _vget("doc.checksum_encoding", "$", "string").alias("encoding"), F.col("doc.objects").alias("objects")
+    )
+    items = listed.select(*MANIFEST_KEY, "encoding", F.posexplode("objects").alias("pos", "item")).withColumn("item", F.try_parse_json("item"))
     checksum = F.try_variant_get("item", "$.checksum", "string")
     objects = items.filter(F.try_variant_get("item", "$.type", "string") == "dataobject").select(
         *MANIFEST_KEY,
@@ -113,24 +114,25 @@ def parse_sample_manifests(manifest_files: DataFrame) -> DataFrame:
     samples = docs.filter("is_object").select(
         *MANIFEST_KEY, F.posexplode("doc.samples").alias("sample_pos", "sample")
     ).withColumn("sample", F.try_parse_json("sample"))
-    pairs = samples.select(
+    fields = samples.select(
         *MANIFEST_KEY,
         "sample_pos",
-        "sample",
-        F.posexplode(F.try_variant_get("sample", "$.pairs", "array<variant>")).alias("pair_pos", "pair"),
+        F.try_variant_get("sample", "$.samplename", "string").alias("samplename"),
+        F.try_variant_get("sample", "$.flowcellid", "string").alias("flowcell"),
+        F.try_variant_get("sample", "$.pairs", "array<variant>").alias("pairs"),
     )
+    pairs = fields.select(*MANIFEST_KEY, "sample_pos", "samplename", "flowcell", F.posexplode("pairs").alias("pair_pos", "pair"))
     folder = F.try_variant_get("pair", "$.path", "string")
     filename = F.try_variant_get("pair", "$.filename", "string")
-    flowcell = F.try_variant_get("sample", "$.flowcellid", "string")
     in_folder = F.concat(folder, F.when(folder.endswith("/"), F.lit("")).otherwise(F.lit("/")), filename)
-    rel_path = F.when(folder.isNull(), F.concat(F.lit("raw_sequences/"), flowcell, F.lit("/"), filename)).otherwise(
+    rel_path = F.when(folder.isNull(), F.concat(F.lit("raw_sequences/"), F.col("flowcell"), F.lit("/"), filename)).otherwise(
         in_folder
     )
     rows = pairs.select(
         *MANIFEST_KEY,
         F.col("sample_pos").cast("bigint").alias("sample_pos"),
         F.col("pair_pos").cast("bigint").alias("pair_pos"),
-        F.try_variant_get("sample", "$.samplename", "string").alias("samplename"),
+        "samplename",
         F.try_variant_get("pair", "$.read", "double").alias("read"),
         F.translate(rel_path, "\\", "/").alias("rel_path"),
         F.lower(F.try_variant_get("pair", "$.checksum", "string")).alias("sha256"),

@@ -176,3 +176,10 @@ def test_items_that_name_a_field_twice_and_other_odd_documents(spark):
     manifests = spark.createDataFrame(rows, "manifest_path string, dataset string, format string, body string")
     found = {(r.manifest_path, r.pos, r.rel_path, r.error) for r in parse_json_manifests(manifests).collect()}
     assert found == {(str(i), -1, None, "malformed") for i in (1, 2, 3)} | {("0", 0, "b", None), ("4", 3, "c", None)}
+
+
+def test_long_text_manifest_needs_memory_for_its_lines_only(spark):
+    lines = 60_000
+    body = "".join(f"{i:064x}  Data/{i}.bcl\n" for i in range(lines))
+    got = parse_text_manifests(manifests(spark, (f"{RUN}/sha256sums.txt", RUN, "text", body)))
+    assert got.agg({"pos": "max", "rel_path": "count"}).first().asDict() == {"max(pos)": lines - 1, "count(rel_path)": lines}
