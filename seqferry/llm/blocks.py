@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 KEYS = "block int, bucket int, keys binary"
 SHARED = KEYS + ", counts binary"
+# Bytes of text in a block, about; a worker holds a block with several arrays of its size.
+BLOCK_BYTES = 1 << 23
 
 
 @dataclass
@@ -58,9 +60,14 @@ def read_block(table: pa.Table) -> Block:
     return Block(table["doc_id"].to_numpy(), data, offsets[1:] - offsets[0])
 
 
-def text_blocks(docs: DataFrame) -> DataFrame:
-    """block, doc_id and text (null: empty) of every document; two blocks to a shuffle partition."""
-    blocks = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def block_count(docs: DataFrame) -> int:
+    """Two blocks to a shuffle partition, or more where these would hold over `BLOCK_BYTES` each."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // BLOCK_BYTES))
+
+
+def text_blocks(docs: DataFrame, blocks: int) -> DataFrame:
+    """block, doc_id and text (null: empty) of every document, dealt into so many blocks."""
     ids = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63)))
     placed = docs.select(ids.alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     return placed.select(F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int").alias("block"), "doc_id", "text")
@@ -80,14 +87,13 @@ def deal(values: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     return order, np.searchsorted(bucket[order], np.arange(buckets + 1))
 
 
-def shared_keys(blocks: DataFrame, keys_of: Callable[[Block], np.ndarray]) -> DataFrame:
+def shared_keys(blocks: DataFrame, buckets: int, keys_of: Callable[[Block], np.ndarray]) -> DataFrame:
     """Keys (64-bit, evenly spread) that stand in two or more blocks, and in how many: a row for each block and bucket that has any.
 
     Only the low half of a key travels, as the bucket tells of the rest; a chance
     match costs a closer look and no more.  A key crosses the shuffle once per
     block, however often the block has it.
     """
-    buckets = 2 * int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def send(key: tuple, table: pa.Table) -> pa.Table:
         values = np.unique(keys_of(read_block(table)))
@@ -195,6 +201,16 @@ def _powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(powers, dtype=np.uint64)
 
 
+def window_hashes(units: np.ndarray, ends: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """First unit and hash of every window that lies within one document."""
+    if len(units) < window:
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(units * _powers(_BASE, len(units))[:-1])])
+    first = np.arange(len(units) - window + 1)
+    first = first[first + window <= np.repeat(ends, np.diff(ends, prepend=0))[: len(first)]]
+    return first, (sums[first + window] - sums[first]) * _powers(pow(_BASE, -1, 1 << 64), len(units))[first]
+
+
 def word_units(data: np.ndarray, ends: np.ndarray, fold_case: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Words of documents that follow each other in `data`: hash, first byte and end of each, and each document's end in words."""
     space = _SPACE[data]

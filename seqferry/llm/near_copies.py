@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seqferry.llm.blocks import Block, mix, read_block, shared_keys, spread, stretches, text_blocks, word_units
+from seqferry.llm.blocks import Block, block_count, mix, read_block, shared_keys, spread, stretches, text_blocks, word_units
 from seqferry.llm.columns import free_name
 from seqferry.session import new_work_dir
 
@@ -130,8 +130,8 @@ def may_be_similar(one: tuple[str, str], other: tuple[str, str], percent: int) -
 
 def indexed_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Every document's shingle set: its identity, its size and, if another set may be similar, its keys and shingles."""
-    blocks = text_blocks(docs)
-    buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = block_count(docs)
+    blocks = text_blocks(docs, buckets)
     bands = np.array(size_bands(percent, 1 << 31))
 
     def keys_in(shingles: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -172,7 +172,7 @@ def indexed_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
         return pa.table({"doc_id": pa.array(block.doc_ids, pa.int64()), "set_key": pa.array(identities, pa.int64()), "n_shingles": pa.array(sizes, pa.int64()),
                          "keys": pa.array(keys_column, pa.list_(pa.int64())), "parities": pa.array(parity_column, pa.list_(pa.int64())), "shingles": pa.array(shingle_column, pa.binary())})
 
-    return blocks.groupBy("block").cogroup(shared_keys(blocks, keys_of).groupBy("block")).applyInArrow(index, SETS)
+    return blocks.groupBy("block").cogroup(shared_keys(blocks, buckets, keys_of).groupBy("block")).applyInArrow(index, SETS)
 
 
 def verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

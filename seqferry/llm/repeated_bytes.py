@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from seqferry.llm.blocks import Block, anchor_runs, deal, read_block, repeated, shared_keys, text_blocks
+from seqferry.llm.blocks import Block, anchor_runs, block_count, deal, read_block, repeated, shared_keys, text_blocks
 
 GRAM = 32
 STRINGS = "bucket int, block int, doc_ids binary, places binary, sizes binary, strings binary"
@@ -104,8 +104,8 @@ def remove_earlier_bytes(docs: DataFrame, length: int = 100) -> DataFrame:
     the input; matches never cross documents.  Returns doc_id, kept (bytes, which may cut
     characters), n_bytes, n_removed, n_spans.  A null text is empty; of repeated rows only the first keeps its text.
     """
-    blocks = text_blocks(docs)
-    buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = block_count(docs)
+    blocks = text_blocks(docs, buckets)
 
     def runs_of(block: Block):
         for first, last in block.stretches():
@@ -167,6 +167,6 @@ def remove_earlier_bytes(docs: DataFrame, length: int = 100) -> DataFrame:
         return pa.table({"doc_id": pa.array(block.doc_ids, pa.int64()), "kept": pa.array(kept, pa.binary()), "n_bytes": columns[0], "n_removed": columns[1], "n_spans": columns[2]})
 
     by_block = blocks.groupBy("block")
-    strings = by_block.cogroup(shared_keys(blocks, keys_of).groupBy("block")).applyInArrow(gather, STRINGS)
+    strings = by_block.cogroup(shared_keys(blocks, buckets, keys_of).groupBy("block")).applyInArrow(gather, STRINGS)
     spans = strings.groupBy("bucket").applyInArrow(compare, SPANS)
     return by_block.cogroup(spans.groupBy("block")).applyInArrow(cut, KEPT)

@@ -16,12 +16,34 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from seqferry.llm.blocks import Block, anchor_runs, deal, read_block, repeated, shared_keys, text_blocks, word_units
+from seqferry.llm.blocks import Block, anchor_runs, block_count, deal, read_block, repeated, shared_keys, stretches, text_blocks, window_hashes, word_units
 
 GRAM = 8
-PASSAGES = "bucket int, block int, keys binary, places binary, passages binary"
+PASSAGES = "bucket int, block int, keys binary, copies binary, places binary, passages binary"
 SPANS = "block int, starts binary, ends binary"
 KEPT = "doc_id bigint, kept string, n_words bigint, n_removed bigint"
+# From so many different passages around one anchor on, windows that stand once are found first and kept out of the index.
+MANY = 1_000
+
+
+def places_worth_indexing(texts: list[bytes], window: int) -> list[np.ndarray]:
+    """For each text, the first words of its windows that may stand elsewhere, by their hashes."""
+    hashes, places, counts = [], [], []
+    for first, last in stretches(np.cumsum([len(t) for t in texts])):
+        part = texts[first:last]
+        units, _, _, ends = word_units(np.frombuffer(b"".join(part), np.uint8), np.cumsum([len(t) for t in part]))
+        windows, of_window = window_hashes(units, ends, window)
+        text = np.searchsorted(ends, windows, side="right")
+        hashes.append(of_window)
+        places.append((windows - np.concatenate([[0], ends])[text]).astype(np.int32))
+        counts.append(np.bincount(text, minlength=len(part)))
+    hashes, places = np.concatenate(hashes), np.concatenate(places)
+    order = np.argsort(hashes)
+    same = hashes[order[1:]] == hashes[order[:-1]]
+    again = np.zeros(len(hashes), bool)
+    again[order[1:][same]] = again[order[:-1][same]] = True
+    cuts = np.cumsum(np.concatenate(counts))
+    return [places[a:b][again[a:b]] for a, b in zip([0, *cuts[:-1].tolist()], cuts.tolist(), strict=True)]
 
 
 def factor_passages(passages: list[bytes], window: int) -> list[list[tuple[int, int]]]:
@@ -37,6 +59,7 @@ def factor_passages(passages: list[bytes], window: int) -> list[list[tuple[int,
     starts: list[array] = []  # first byte of every word, and one behind the space that would follow the last
     spans = []
     index: dict[int, int] = {}  # hash of a window -> number of its passage and its first word
+    worth = places_worth_indexing(texts, window) if len(texts) >= MANY else None
 
     def part(number: int, first: int, last: int) -> bytes:
         return texts[number][starts[number][first] : starts[number][last] - 1]
@@ -47,6 +70,11 @@ def factor_passages(passages: list[bytes], window: int) -> list[list[tuple[int,
         spans.append([(0, count)] if len(places) > 1 else [])
         at, last = 0, count - window
         while at <= last:
+            if worth is not None:
+                coming = int(np.searchsorted(worth[number], at))
+                if coming == len(worth[number]):
+                    break
+                at = int(worth[number][coming])
             own = part(number, at, at + window)
             key = hash(own)
             while (source := index.get(key)) is not None:
@@ -78,8 +106,8 @@ def remove_repeated_words(docs: DataFrame, window: int = 35) -> DataFrame:
     document and are judged on the input.  Returns doc_id, kept (the words left, joined by one
     space), n_words and n_removed.  A null text has no words; repeated rows of `window` words or more lose all of them.
     """
-    blocks = text_blocks(docs)
-    buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = block_count(docs)
+    blocks = text_blocks(docs, buckets)
 
     def runs_of(block: Block):
         """Per stretch: runs, and first and last byte of every word in the block, with the number of words before."""
@@ -105,32 +133,48 @@ def remove_repeated_words(docs: DataFrame, window: int = 35) -> DataFrame:
         seen = repeated(keys, shared, buckets)
         order, cuts = deal(keys[seen], buckets)
         keys, places, begins, ends = (x[seen][order] for x in (keys, places, begins, ends))
-        text = block.data.tobytes()
-        full = np.flatnonzero(np.diff(cuts))
-        passages = [b"\n".join([b" ".join(text[a:b].split()) for a, b in zip(begins[cuts[u] : cuts[u + 1]].tolist(), ends[cuts[u] : cuts[u + 1]].tolist(), strict=True)]) for u in full]
-        return pa.table({"bucket": pa.array(full, pa.int32()), "block": pa.array([key[0].as_py()] * len(full), pa.int32()),
-                         "keys": pa.array([keys[cuts[u] : cuts[u + 1]].tobytes() for u in full], pa.binary()),
-                         "places": pa.array([places[cuts[u] : cuts[u + 1]].tobytes() for u in full], pa.binary()), "passages": pa.array(passages, pa.binary())})
+        text, rows = block.data.tobytes(), []
+        for bucket in np.flatnonzero(np.diff(cuts)).tolist():
+            at = slice(cuts[bucket], cuts[bucket + 1])
+            # A passage that the block has several times is sent once, with all its places.
+            copies: dict[tuple[int, bytes], list[int]] = {}
+            for anchor, place, a, b in zip(keys[at].tolist(), places[at].tolist(), begins[at].tolist(), ends[at].tolist(), strict=True):
+                copies.setdefault((anchor, b" ".join(text[a:b].split())), []).append(place)
+            rows.append((bucket, key[0].as_py(), np.array([k for k, _ in copies], np.uint64).tobytes(), np.array([len(c) for c in copies.values()], np.int64).tobytes(),
+                         np.concatenate([np.array(c, np.int64) for c in copies.values()]).tobytes(), b"\n".join([p for _, p in copies])))
+        columns = list(zip(*rows, strict=True)) or [[]] * 6
+        kinds = [pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.binary()]
+        return pa.table({n.split()[0]: pa.array(c, k) for n, c, k in zip(PASSAGES.split(", "), columns, kinds, strict=True)})
 
     def parse(table: pa.Table) -> pa.Table:
-        keys = np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint64)
-        places = np.frombuffer(b"".join(table["places"].to_pylist()), np.int64)
-        of_block = np.repeat(table["block"].to_numpy(), [len(x) // 8 for x in table["places"].to_pylist()])
-        passages = b"\n".join(table["passages"].to_pylist()).split(b"\n")
+        def numbers(name: str, kind: type) -> np.ndarray:
+            return np.frombuffer(b"".join(table[name].to_pylist()), kind)
+
+        keys, copies, places = numbers("keys", np.uint64), numbers("copies", np.int64), numbers("places", np.int64)
+        row = np.repeat(np.arange(table.num_rows), [len(x) // 8 for x in table["keys"].to_pylist()])
+        of_block, behind = table["block"].to_numpy()[row], np.cumsum(copies)
+        # Passages stay where they arrived; those of one anchor at a time are taken out.
+        texts = [memoryview(x.as_buffer()) for x in table["passages"]]
+        breaks = [np.flatnonzero(np.frombuffer(t, np.uint8) == 10) for t in texts]
+        begins = np.concatenate([np.concatenate([[0], b + 1]) for b in breaks])
+        ends = np.concatenate([np.concatenate([b, [len(t)]]) for b, t in zip(breaks, texts, strict=True)])
         order = np.argsort(keys, kind="stable")
-        found: dict[int, tuple[list[int], list[int]]] = {}
+        found: dict[int, tuple[array, array]] = {}
         # Equal windows have equal anchors, so the index is needed for one anchor at a time.
         for group in np.split(order, np.flatnonzero(np.diff(keys[order])) + 1):
-            if len(group) < 2:
+            if len(group) < 2 and copies[group[0]] < 2:
                 continue
-            for i, spans in zip(group.tolist(), factor_passages([passages[i] for i in group.tolist()], window), strict=True):
+            passages = []
+            for r, a, b, count in zip(row[group].tolist(), begins[group].tolist(), ends[group].tolist(), copies[group].tolist(), strict=True):
+                passages += [bytes(texts[r][a:b])] * count
+            at = np.concatenate([places[behind[i] - copies[i] : behind[i]] for i in group]).tolist()
+            for place, block, spans in zip(at, np.repeat(of_block[group], copies[group]).tolist(), factor_passages(passages, window), strict=True):
                 if spans:
-                    starts, ends = found.setdefault(int(of_block[i]), ([], []))
-                    place = int(places[i])
+                    starts, stops = found.setdefault(block, (array("q"), array("q")))
                     starts.extend([place + a for a, _ in spans])
-                    ends.extend([place + b for _, b in spans])
-        return pa.table({"block": pa.array(list(found), pa.int32()), "starts": pa.array([np.array(s, np.int64).tobytes() for s, _ in found.values()], pa.binary()),
-                         "ends": pa.array([np.array(e, np.int64).tobytes() for _, e in found.values()], pa.binary())})
+                    stops.extend([place + b for _, b in spans])
+        return pa.table({"block": pa.array(list(found), pa.int32()), "starts": pa.array([s.tobytes() for s, _ in found.values()], pa.binary()),
+                         "ends": pa.array([e.tobytes() for _, e in found.values()], pa.binary())})
 
     def cut(table: pa.Table, spans: pa.Table) -> pa.Table:
         block = read_block(table)
@@ -150,6 +194,6 @@ def remove_repeated_words(docs: DataFrame, window: int = 35) -> DataFrame:
         return pa.table({"doc_id": pa.array(block.doc_ids, pa.int64()), "kept": pa.array(kept, pa.string()), "n_words": counts, "n_removed": counts - np.array(left, np.int64)})
 
     by_block = blocks.groupBy("block")
-    passages = by_block.cogroup(shared_keys(blocks, keys_of).groupBy("block")).applyInArrow(gather, PASSAGES)
+    passages = by_block.cogroup(shared_keys(blocks, buckets, keys_of).groupBy("block")).applyInArrow(gather, PASSAGES)
     spans = passages.groupBy("bucket").applyInArrow(parse, SPANS)
     return by_block.cogroup(spans.groupBy("block")).applyInArrow(cut, KEPT)

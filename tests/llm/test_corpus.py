@@ -16,7 +16,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from seqferry.llm import exact, fingerprints, language, main_text, matrices, mixing, near_copies, packing, repeated_bytes, repeated_words
+from seqferry.llm import blocks, exact, fingerprints, language, main_text, matrices, mixing, near_copies, packing, repeated_bytes, repeated_words
 from seqferry.llm.tokens import text_encoder, vocabulary_path
 
 SPACE = "[\x20\x09-\x0d]+"
@@ -368,3 +368,23 @@ def test_minimum_cut_is_minimal():
             return sum(max(s, 0) if not l else max(-s, 0) for s, l in zip(scores, labels, strict=True)) + sum(w for i, j, w in edges if labels[i] != labels[j])
 
         assert cost(main_text.minimum_cut(scores, edges)) == pytest.approx(min(map(cost, itertools.product([False, True], repeat=n))))
+
+
+def test_passages_around_a_common_anchor(monkeypatch):
+    # Made-up words: one stretch that all passages share, between beginnings and ends that some of them share.
+    rng = np.random.default_rng(3)
+    around = [[b"w%d" % w for w in rng.integers(0, 40, 30)] for _ in range(60)]
+    passages = [b" ".join(around[a][c:] + [b"common"] * 9 + around[b][:d]) for a, b, c, d in zip(*rng.integers(0, 60, (2, 300)), rng.integers(0, 9, 300), rng.integers(5, 30, 300), strict=True)]
+    expected = repeated_words.factor_passages(passages, 35)
+    monkeypatch.setattr(repeated_words, "MANY", 1)
+    assert repeated_words.factor_passages(passages, 35) == expected
+    alone = b" ".join(b"x%d" % i for i in range(60))
+    assert [len(places) for places in repeated_words.places_worth_indexing([alone, alone + b" y", b"z " + alone[3:]], 35)] == [26, 26, 25]
+    assert not len(repeated_words.places_worth_indexing([alone], 35)[0])
+
+
+def test_blocks_follow_the_size_of_the_corpus(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 1 << 20)
+    texts = spark.range(40).selectExpr("id as doc_id", "repeat('word ', 400000) as text")
+    assert blocks.block_count(texts) == 77
+    assert blocks.block_count(texts.where("false")) == 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
