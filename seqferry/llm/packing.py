@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +19,8 @@ from seqferry.llm.tokens import text_encoder
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 PACKED = PIECES + ", sequence_id bigint, offset bigint"
+# Documents whose pieces are returned together.
+AT_ONCE = 1_000
 
 
 def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -63,18 +65,22 @@ def tokenize_pieces(docs: DataFrame, capacity: int, tokenizer_path: str | None =
     """
     import zlib
 
-    def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = text_encoder(tokenizer_path)
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = encode(text) + bytes(4)
-                for start in range(0, len(ids), 4 * capacity):
-                    part = ids[start : start + 4 * capacity]
-                    rows.append((doc_id, start // (4 * capacity), start // 4, len(part) // 4, zlib.crc32(part)))
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"]).astype({"doc_id": "Int64"})
+            for first in range(0, batch.num_rows, AT_ONCE):
+                part = batch.slice(first, AT_ONCE)
+                rows = []
+                for doc_id, text in zip(part["doc_id"].to_pylist(), part["text"], strict=True):
+                    ids = encode(text.as_py()) + bytes(4)
+                    for start in range(0, len(ids), 4 * capacity):
+                        piece = ids[start : start + 4 * capacity]
+                        rows.append((doc_id, start // (4 * capacity), start // 4, len(piece) // 4, zlib.crc32(piece)))
+                types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
+                columns = [pa.array(values, kind) for values, kind in zip(zip(*rows, strict=True), types, strict=True)]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "piece", "start", "length", "ids_crc32"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(pieces, PIECES)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pieces, PIECES)
 
 
 def pack_documents(docs: DataFrame, capacity: int = 2048, tokenizer_path: str | None = None) -> DataFrame:
@@ -87,16 +93,16 @@ def pack_documents(docs: DataFrame, capacity: int = 2048, tokenizer_path: str |
     repeated rows are packed as documents of their own.
     """
 
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
         parts = list(batches)
         if not parts:
             return
-        rows = pd.concat(parts, ignore_index=True)
-        rows = rows.sort_values(["doc_id", "piece", "ids_crc32"], kind="stable", ignore_index=True)
+        rows = pa.Table.from_batches(parts).sort_by([(c, "ascending") for c in ("doc_id", "piece", "ids_crc32")])
         bins, offsets = sum_of_squares(rows["length"].to_numpy(), capacity)
-        yield rows.assign(sequence_id=bins + (TaskContext.get().partitionId() << 40), offset=offsets)
+        rows = rows.append_column("sequence_id", pa.array(bins + (TaskContext.get().partitionId() << 40)))
+        yield from rows.append_column("offset", pa.array(offsets)).to_batches()
 
     pieces = tokenize_pieces(docs, capacity, tokenizer_path)
-    return pieces.repartition(F.xxhash64("doc_id", "piece", "ids_crc32")).mapInPandas(pack, PACKED)
+    return pieces.repartition(F.xxhash64("doc_id", "piece", "ids_crc32")).mapInArrow(pack, PACKED)
