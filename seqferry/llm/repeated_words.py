@@ -46,18 +46,30 @@ def places_worth_indexing(texts: list[bytes], window: int) -> list[np.ndarray]:
     return [places[a:b][again[a:b]] for a, b in zip([0, *cuts[:-1].tolist()], cuts.tolist(), strict=True)]
 
 
+def join_spans(spans: dict[int, int]) -> list[tuple[int, int]]:
+    """The same words in as few spans as possible, in order."""
+    out: list[tuple[int, int]] = []
+    for first, last in sorted(spans.items()):
+        if out and first <= out[-1][1]:
+            out[-1] = (out[-1][0], max(out[-1][1], last))
+        else:
+            out.append((first, last))
+    return out
+
+
 def factor_passages(passages: list[bytes], window: int) -> list[list[tuple[int, int]]]:
     """Duplicate spans of every passage, as word ranges: parts of `window` or more words that also start elsewhere.
 
     Passages are words joined by one space.  Both ends of a match are marked, a
     factor and its source, so the first of several equal parts counts too.  Equal passages are parsed once.
+    Spans that meet are joined, so a passage has few of them, however many others repeat parts of it.
     """
     copies: dict[bytes, list[int]] = {}
     for i, passage in enumerate(passages):
         copies.setdefault(passage, []).append(i)
     texts = list(copies)
     starts: list[array] = []  # first byte of every word, and one behind the space that would follow the last
-    spans = []
+    spans: list[dict[int, int]] = []  # for each text, first word of a span -> behind the last, of the longest span from there
     index: dict[int, int] = {}  # hash of a window -> number of its passage and its first word
     worth = places_worth_indexing(texts, window) if len(texts) >= MANY else None
 
@@ -67,7 +79,7 @@ def factor_passages(passages: list[bytes], window: int) -> list[list[tuple[int,
     for number, (passage, places) in enumerate(copies.items()):
         starts.append(array("I", accumulate((len(w) + 1 for w in passage.split(b" ")), initial=0)))
         count = len(starts[-1]) - 1
-        spans.append([(0, count)] if len(places) > 1 else [])
+        spans.append({0: count} if len(places) > 1 else {})
         at, last = 0, count - window
         while at <= last:
             if worth is not None:
@@ -89,13 +101,14 @@ def factor_passages(passages: list[bytes], window: int) -> list[list[tuple[int,
             size, theirs = window, len(starts[other]) - 1
             while at + size < count and there + size < theirs and part(number, at + size, at + size + 1) == part(other, there + size, there + size + 1):
                 size += 1
-            spans[number].append((at, at + size))
-            spans[other].append((there, there + size))
+            for text, first in ((number, at), (other, there)):
+                spans[text][first] = max(spans[text].get(first, 0), first + size)
             at += size - window + 1
     out: list[list[tuple[int, int]]] = [[] for _ in passages]
     for places, found in zip(copies.values(), spans, strict=True):
+        joined = join_spans(found)
         for i in places:
-            out[i] = found
+            out[i] = joined
     return out
 
 
@@ -179,18 +192,20 @@ def remove_repeated_words(docs: DataFrame, window: int = 35) -> DataFrame:
     def cut(table: pa.Table, spans: pa.Table) -> pa.Table:
         block = read_block(table)
         text = block.data.tobytes()
-        words = [text[a:b].split() for a, b in zip(block.starts.tolist(), block.ends.tolist(), strict=True)]
-        counts = np.array([len(w) for w in words], np.int64)
-        change = np.zeros(int(counts.sum()) + 1, np.int32)
+        # Words are split one document at a time; all together they number at most half the bytes and documents.
+        change = np.zeros((len(text) + len(block.ends)) // 2 + 2, np.int32)
         np.add.at(change, np.frombuffer(b"".join(spans["starts"].to_pylist()), np.int64), 1)
         np.add.at(change, np.frombuffer(b"".join(spans["ends"].to_pylist()), np.int64), -1)
-        stays = np.cumsum(change[:-1]) == 0
-        kept, left, start = [], [], 0
-        for own, count in zip(words, counts.tolist(), strict=True):
-            mask = stays[start : start + count]
+        stays = np.cumsum(change) == 0
+        kept, counts, left, start = [], [], [], 0
+        for a, b in zip(block.starts.tolist(), block.ends.tolist(), strict=True):
+            own = text[a:b].split()
+            mask = stays[start : start + len(own)]
+            counts.append(len(own))
             left.append(int(mask.sum()))
-            kept.append((b" ".join(own) if left[-1] == count else b" ".join(compress(own, mask.tolist()))).decode())
-            start += count
+            kept.append((b" ".join(own) if left[-1] == len(own) else b" ".join(compress(own, mask.tolist()))).decode())
+            start += len(own)
+        counts = np.array(counts, np.int64)
         return pa.table({"doc_id": pa.array(block.doc_ids, pa.int64()), "kept": pa.array(kept, pa.string()), "n_words": counts, "n_removed": counts - np.array(left, np.int64)})
 
     by_block = blocks.groupBy("block")

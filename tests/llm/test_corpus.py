@@ -383,6 +383,14 @@ def test_passages_around_a_common_anchor(monkeypatch):
     assert not len(repeated_words.places_worth_indexing([alone], 35)[0])
 
 
+def test_spans_of_a_common_passage_stay_few():
+    # Made-up words: many passages that each repeat another part of one, which has copies.
+    common = [f"w{i}" for i in range(60)]
+    others = [" ".join([f"a{i}", *common[i % 20 : i % 20 + 38], f"b{i}"]) for i in range(200)]
+    found = repeated_words.factor_passages([p.encode() for p in [" ".join(common), *others, *[" ".join(common[:58])] * 2]], 35)
+    assert found == [[(0, 58)], *[[(1, 39)]] * 200, *[[(0, 58)]] * 2]
+
+
 def test_blocks_follow_the_size_of_the_corpus(spark, monkeypatch):
     monkeypatch.setattr(blocks, "BLOCK_BYTES", 1 << 20)
     texts = spark.range(40).selectExpr("id as doc_id", "repeat('word ', 400000) as text")
