@@ -80,10 +80,18 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def distinct_keys(keys: np.ndarray) -> np.ndarray:
+    """The distinct keys, ascending; for millions of them much faster than `np.unique`, which hashes them first."""
+    keys = np.sort(keys)
+    new = np.ones(len(keys), bool)
+    new[1:] = keys[1:] != keys[:-1]
+    return keys[new]
+
+
 def deal(values: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """Values in order of their bucket, and the first place of each bucket and the end."""
     bucket = (values >> np.uint64(32)) % np.uint64(buckets)
-    order = np.argsort(bucket, kind="stable")
+    order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")  # small integers sort faster
     return order, np.searchsorted(bucket[order], np.arange(buckets + 1))
 
 
@@ -96,7 +104,7 @@ def shared_keys(blocks: DataFrame, buckets: int, keys_of: Callable[[Block], np.n
     """
 
     def send(key: tuple, table: pa.Table) -> pa.Table:
-        values = np.unique(keys_of(read_block(table)))
+        values = distinct_keys(keys_of(read_block(table)))
         order, places = deal(values, buckets)
         low = values[order].astype(np.uint32)
         full = np.flatnonzero(np.diff(places))

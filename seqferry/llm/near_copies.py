@@ -11,8 +11,6 @@ meet under a key are compared exactly.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
-from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -123,7 +121,8 @@ def parity_sketch(shingles: np.ndarray) -> np.ndarray:
 def may_be_similar(one: tuple[str, str], other: tuple[str, str], percent: int) -> Column:
     """False only if sketches (size, parities) prove that two sets differ in too many shingles."""
     (size, bits), (other_size, other_bits) = one, other
-    differ = reduce(add, [F.bit_count(F.col(bits)[i].bitwiseXOR(F.col(other_bits)[i])) for i in range(PARITIES)])
+    # A loop over the words: written out, they make a method so long that the JVM only interprets it.
+    differ = F.aggregate(F.zip_with(bits, other_bits, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x)
     sizes = F.col(size) + F.col(other_size)
     return (100 + percent) * differ <= (100 - percent) * sizes
 
@@ -192,6 +191,24 @@ def verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return joined.select("a", "b", "of_a", "of_b").mapInArrow(compare, "a bigint, b bigint")
 
 
+def crossing_pairs(keyed: DataFrame, labels: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of sets that share a key but no label and are of similar size, each once, however many keys they share.
+
+    `keyed` has set_key and key, `labels` node and label (a set without one is its own), `sizes` set_key and n.  Pairs with the
+    smallest set of a key are left out.
+    """
+    labelled = keyed.join(labels, F.col("set_key") == F.col("node"), "left").select("key", "set_key", F.coalesce("label", "set_key").alias("label"))
+    mixed = labelled.groupBy("key").agg(F.min("label").alias("least"), F.max("label").alias("most"), F.min("set_key").alias("first")).where("least != most").select("key", "first")
+    others = labelled.join(mixed, "key").where("set_key != first")
+    apart = others.join(sizes, "set_key").select("key", "set_key", "label", "n")
+    # Of two sets with different labels, one at least lacks the key's most common label: large groups never meet themselves.
+    common = others.groupBy("key").agg(F.mode("label").alias("common"))
+    rare = apart.join(common, "key").where("label != common").drop("common")
+    one, other = rare.toDF("key", "a", "label_a", "n_a"), apart.toDF("key", "b", "label_b", "n_b")
+    near = F.expr("label_a != label_b") & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+    return one.join(other, (one["key"] == other["key"]) & near).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def components(links: DataFrame, folder: str) -> DataFrame:
     """node and label (the smallest node reachable) for every node of `links` (a, b).
 
@@ -235,19 +252,16 @@ def find_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     keyed = indexed.select("set_key", F.explode("keys").alias("key")).distinct()
     firsts = keyed.groupBy("key").agg(F.min("set_key").alias("a"), F.max("set_key").alias("last")).where("a != last").select("key", "a")
     stars = keyed.join(firsts, "key").where("a != set_key").select("a", F.col("set_key").alias("b")).distinct()
-    near = stars.join(sketches.toDF("a", "n_a", "bits_a"), "a").join(sketches.toDF("b", "n_b", "bits_b"), ["b"])
-    verify(near.where(may_be_similar(("n_a", "bits_a"), ("n_b", "bits_b"), percent)).select("a", "b"), sets, percent).write.parquet(f"{folder}/stars")
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        near = pairs.join(sketches.toDF("a", "n_a", "bits_a"), "a").join(sketches.toDF("b", "n_b", "bits_b"), "b")
+        return near.where(may_be_similar(("n_a", "bits_a"), ("n_b", "bits_b"), percent)).select("a", "b")
+
+    verify(similar(stars), sets, percent).write.parquet(f"{folder}/stars")
     links = spark.read.parquet(f"{folder}/stars")
     labels = components(links, f"{folder}/first")
-    labelled = keyed.join(labels, F.col("set_key") == F.col("node"), "left").select("key", "set_key", F.coalesce("label", "set_key").alias("label"))
-    mixed = labelled.groupBy("key").agg(F.min("label").alias("least"), F.max("label").alias("most"), F.min("set_key").alias("first")).where("least != most").select("key", "first")
-    apart = labelled.join(mixed, "key").where("set_key != first").join(sketches, "set_key").select("key", "set_key", "label", "n", "bits")
-    # Of two sets with different labels, one at least lacks the key's most common label: large groups never meet themselves.
-    common = labelled.join(mixed, "key").where("set_key != first").groupBy("key").agg(F.mode("label").alias("common"))
-    rare = apart.join(common, "key").where("label != common").drop("common")
-    one, other = rare.toDF("key", "a", "label_a", "n_a", "bits_a"), apart.toDF("key", "b", "label_b", "n_b", "bits_b")
-    crossing = one.join(other, (one["key"] == other["key"]) & F.expr("label_a != label_b") & may_be_similar(("n_a", "bits_a"), ("n_b", "bits_b"), percent))
-    verify(crossing.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), sets, percent).write.parquet(f"{folder}/crossing")
+    crossing = crossing_pairs(keyed, labels, sketches.select("set_key", "n"), percent)
+    verify(similar(crossing), sets, percent).write.parquet(f"{folder}/crossing")
     found = components(links.union(spark.read.parquet(f"{folder}/crossing")), f"{folder}/second")
     grouped = members.join(found, F.col("set_key") == F.col("node"), "left").where("n_shingles > 0").select("doc_id", "n_shingles", F.coalesce("label", "set_key").alias("label"))
     smallest = grouped.groupBy("label").agg(F.min("doc_id").alias("component_id"))

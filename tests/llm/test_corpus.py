@@ -139,6 +139,16 @@ def test_similar_sets_always_share_an_index_key():
             assert len(np.intersect1d(*chosen))
 
 
+def test_sets_with_many_common_keys_are_compared_once(spark):
+    sets, keys = range(1, 9), range(20)
+    keyed = spark.createDataFrame([(s, k) for s in sets for k in keys], "set_key bigint, key bigint")
+    labels = spark.createDataFrame([(2, 2), (3, 2), (4, 2)], "node bigint, label bigint")
+    sizes = spark.createDataFrame([(s, 126 if s == 8 else 100 + (s == 7)) for s in sets], "set_key bigint, n bigint")
+    linked, too_far = {(2, 3), (2, 4), (3, 4)}, {(s, 8) for s in range(2, 7)}  # 126 and 101 may be similar by 80%, 126 and 100 not
+    expected = set(itertools.combinations(range(2, 9), 2)) - linked - too_far
+    assert Counter(map(tuple, near_copies.crossing_pairs(keyed, labels, sizes, 80).collect())) == Counter(expected)
+
+
 def test_packing(docs, empty, rows):
     from tokenizers import Tokenizer
 
