@@ -95,16 +95,16 @@ def deal(values: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     return order, np.searchsorted(bucket[order], np.arange(buckets + 1))
 
 
-def shared_keys(blocks: DataFrame, buckets: int, keys_of: Callable[[Block], np.ndarray]) -> DataFrame:
+def shared_keys(blocks: DataFrame, buckets: int, keys_of: Callable, read: Callable = read_block) -> DataFrame:
     """Keys (64-bit, evenly spread) that stand in two or more blocks, and in how many: a row for each block and bucket that has any.
 
     Only the low half of a key travels, as the bucket tells of the rest; a chance
     match costs a closer look and no more.  A key crosses the shuffle once per
-    block, however often the block has it.
+    block, however often the block has it.  `read` turns a block's rows into what `keys_of` takes.
     """
 
     def send(key: tuple, table: pa.Table) -> pa.Table:
-        values = distinct_keys(keys_of(read_block(table)))
+        values = distinct_keys(keys_of(read(table)))
         order, places = deal(values, buckets)
         low = values[order].astype(np.uint32)
         full = np.flatnonzero(np.diff(places))

@@ -4,8 +4,11 @@ Two shingle sets of similarity t or more differ in a bounded number of shingles.
 hash into more segments than that, by a scheme for each band of set sizes, so two such sets agree in a
 whole segment.  Every set is indexed under its cheapest segments, the ones that fewest blocks of the
 corpus have, and under just so many that one of them must be untouched.  Small sets, which may differ
-in one shingle at most, are indexed as a whole and with each one shingle left out.  Sets that
-meet under a key are compared exactly.
+in one shingle at most, are indexed as a whole and with each one shingle left out.
+
+Sets that may have a similar one are then indexed again without their lone shingles, which no other of them
+has.  Lone shingles use up a part of what two sets may differ in, so the rest must agree all the more: heavily
+edited copies of a common text, which are similar to nothing, hardly meet.  Sets that meet under a key are compared exactly.
 """
 
 from __future__ import annotations
@@ -17,11 +20,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seqferry.llm.blocks import Block, block_count, mix, read_block, shared_keys, spread, stretches, text_blocks, word_units
+from seqferry.llm.blocks import Block, block_count, mix, read_block, repeated, shared_keys, spread, stretches, text_blocks, word_units
 from seqferry.llm.columns import free_name
 from seqferry.session import new_work_dir
 
-SETS = "doc_id bigint, set_key bigint, n_shingles bigint, keys array<bigint>, parities array<bigint>, shingles binary"
+SETS = "doc_id bigint, set_key bigint, n_shingles bigint, parities array<bigint>, shingles binary"
+PARTS = "block int, set_key bigint, lone int, shingles binary"
+KEYED = "key bigint, set_key bigint, lone int, place int"
 # Words of 64 bits in a set's parity sketch.
 PARITIES = 32
 
@@ -63,13 +68,15 @@ def size_bands(percent: int, most: int) -> list[int]:
     return bands
 
 
-def index_keys(shingles: np.ndarray, sizes: np.ndarray, percent: int, bands: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def index_keys(shingles: np.ndarray, counts: np.ndarray, percent: int, bands: np.ndarray, lone: np.ndarray | int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Keys of all sets, the role that each key belongs to, and how many keys each role must be indexed under.
 
     A set has two roles: number 2 i in the scheme of its own band and, as the larger of a pair, 2 i + 1 in the one below.  The sets of
     a pair with intersection i and union u, 100 i >= percent u, differ in at most (100 - percent) / (100 + percent) of their sizes' sum.
+
+    `counts` are the numbers of shingles given for each set, `lone` those of further ones that no other set has.
     """
-    of = np.repeat(np.arange(len(sizes)), sizes)
+    of, sizes = np.repeat(np.arange(len(counts)), counts), counts + lone
     own = np.searchsorted(bands, sizes, side="right") - 1
     keys, roles, needed = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], np.zeros(2 * len(sizes), np.int64)
     for below in (0, 1):
@@ -101,7 +108,7 @@ def index_keys(shingles: np.ndarray, sizes: np.ndarray, percent: int, bands: np.
         keys.append(mix(sums[full] + (full - begins[owner]).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + salt[owner]))
         roles.append(2 * owner + below)
         other = smaller if below else np.minimum(largest, 100 * smaller // percent)
-        needed[2 * sets + below] = ((100 - percent) * (sizes + other) // (100 + percent) + 1)[sets]
+        needed[2 * sets + below] = ((100 - percent) * (sizes + other) // (100 + percent) + 1 - lone)[sets]
         # Where too few segments have shingles, such sets also meet under a key of their own.
         short = sets[np.bincount(owner, minlength=len(sizes))[sets] < needed[2 * sets + below]]
         keys.append(mix(salt[short] + np.uint64(1)))
@@ -109,6 +116,33 @@ def index_keys(shingles: np.ndarray, sizes: np.ndarray, percent: int, bands: np.
     return np.concatenate(keys), np.concatenate(roles), needed
 
 
+def index_all(shingles: np.ndarray, counts: np.ndarray, percent: int, lone: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """`index_keys` for any number of sets, a stretch of them at a time."""
+    bands, ends, lone = np.array(size_bands(percent, 1 << 31)), np.cumsum(counts), np.zeros(len(counts), np.int64) if lone is None else lone
+    parts = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
+    for first, last in stretches(ends):
+        keys, roles, needed = index_keys(shingles[ends[first] - counts[first] : ends[last - 1]], counts[first:last], percent, bands, lone[first:last])
+        parts.append((keys, roles + 2 * first, needed))
+    keys, roles, needed = zip(*parts, strict=True)
+    return np.concatenate(keys), np.concatenate(roles), np.concatenate(needed)
+
+
+def cheapest_keys(keys: np.ndarray, roles: np.ndarray, needed: np.ndarray, shared: pa.Table, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The keys to index sets under, if another set has them too: key, number of the set, and the key's place among all of its role.
+
+    All blocks order keys alike.  If two sets first agree in the keys at places i and j, they differ in max(i, j) segments at least.
+    A role that needs all its keys has them all at place 0.
+    """
+    distinct, back, here = np.unique(keys, return_inverse=True, return_counts=True)
+    blocks_with = spread(distinct, shared, buckets)
+    order = np.lexsort((keys, blocks_with[back], roles))
+    roles = roles[order]
+    places = np.arange(len(order)) - np.searchsorted(roles, roles)
+    chosen = (places < needed[roles]) & ((blocks_with > 1) | (here > 1))[back[order]]
+    places[(np.bincount(roles, minlength=len(needed)) <= needed)[roles]] = 0
+    return keys[order][chosen], roles[chosen] // 2, places[chosen]
+
+
 def parity_sketch(shingles: np.ndarray) -> np.ndarray:
     """For each of 64 * PARITIES hash values, whether an odd number of shingles has it.
 
@@ -128,22 +162,12 @@ def may_be_similar(one: tuple[str, str], other: tuple[str, str], percent: int) -
 
 
 def indexed_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Every document's shingle set: its identity, its size and, if another set may be similar, its keys and shingles."""
+    """Every document's shingle set: its identity, its size and, if another set may be similar, its sketch and shingles."""
     buckets = block_count(docs)
     blocks = text_blocks(docs, buckets)
-    bands = np.array(size_bands(percent, 1 << 31))
-
-    def keys_in(shingles: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        ends = np.cumsum(sizes)
-        parts = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
-        for first, last in stretches(ends):
-            keys, roles, needed = index_keys(shingles[ends[first] - sizes[first] : ends[last - 1]], sizes[first:last], percent, bands)
-            parts.append((keys, roles + 2 * first, needed))
-        keys, roles, needed = zip(*parts, strict=True)
-        return np.concatenate(keys), np.concatenate(roles), np.concatenate(needed)
 
     def keys_of(block: Block) -> np.ndarray:
-        return keys_in(*block_sets(block, words))[0]
+        return index_all(*block_sets(block, words), percent)[0]
 
     def index(table: pa.Table, shared: pa.Table) -> pa.Table:
         block = read_block(table)
@@ -153,27 +177,54 @@ def indexed_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
         new = np.zeros(len(sizes), bool)
         new[np.unique(identities, return_index=True)[1]] = True
         new &= sizes > 0
-        keys, roles, needed = keys_in(shingles[np.repeat(new, sizes)], sizes[new])
-        distinct, back, here = np.unique(keys, return_inverse=True, return_counts=True)
-        blocks_with = spread(distinct, shared, buckets)
-        order = np.lexsort((keys, blocks_with[back], roles))
-        roles = roles[order]
-        cheapest = np.arange(len(order)) - np.searchsorted(roles, roles) < needed[roles]
-        chosen = cheapest & ((blocks_with > 1) | (here > 1))[back[order]]
-        counts = np.zeros(len(sizes), np.int64)
-        counts[new] = np.bincount(roles[chosen] // 2, minlength=int(new.sum()))
-        of_set = np.split(keys[order][chosen].view(np.int64), np.cumsum(counts)[:-1])
-        keys_column, parity_column, shingle_column = [], [], []
-        for count, own_keys, begin, end in zip(counts.tolist(), of_set, (ends - sizes).tolist(), ends.tolist(), strict=True):
-            keys_column.append(own_keys if count else None)
-            parity_column.append(parity_sketch(shingles[begin:end]) if count else None)
-            shingle_column.append(shingles[begin:end].tobytes() if count else None)
+        _, sets, _ = cheapest_keys(*index_all(shingles[np.repeat(new, sizes)], sizes[new], percent), shared, buckets)
+        meets = np.zeros(len(sizes), bool)
+        meets[np.flatnonzero(new)[sets]] = True
+        parity_column, shingle_column = [], []
+        for other, begin, end in zip(meets.tolist(), (ends - sizes).tolist(), ends.tolist(), strict=True):
+            parity_column.append(parity_sketch(shingles[begin:end]) if other else None)
+            shingle_column.append(shingles[begin:end].tobytes() if other else None)
         return pa.table({"doc_id": pa.array(block.doc_ids, pa.int64()), "set_key": pa.array(identities, pa.int64()), "n_shingles": pa.array(sizes, pa.int64()),
-                         "keys": pa.array(keys_column, pa.list_(pa.int64())), "parities": pa.array(parity_column, pa.list_(pa.int64())), "shingles": pa.array(shingle_column, pa.binary())})
+                         "parities": pa.array(parity_column, pa.list_(pa.int64())), "shingles": pa.array(shingle_column, pa.binary())})
 
     return blocks.groupBy("block").cogroup(shared_keys(blocks, buckets, keys_of).groupBy("block")).applyInArrow(index, SETS)
 
 
+def read_sets(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of a block's sets, one set after another, and how many each has."""
+    shingles = table["shingles"].to_pylist()
+    return np.frombuffer(b"".join(shingles), np.uint64), np.array([len(s) // 8 for s in shingles], np.int64)
+
+
+def keyed_sets(sets: DataFrame, percent: int, folder: str) -> DataFrame:
+    """Keys under which distinct sets (set_key, shingles) meet: key, set_key, lone (shingles that no other set has) and place (see `cheapest_keys`).
+
+    Sets with too many lone shingles to be similar to any other are left out.
+    """
+    buckets = block_count(sets.select(F.col("shingles").alias("text")))
+    blocks = sets.select(F.pmod(F.xxhash64("set_key"), F.lit(buckets)).cast("int").alias("block"), "set_key", "shingles")
+
+    def without_lone(table: pa.Table, shared: pa.Table) -> pa.Table:
+        shingles, sizes = read_sets(table)
+        again, of = repeated(shingles, shared, buckets), np.repeat(np.arange(len(sizes)), sizes)
+        counts = np.bincount(of[again], minlength=len(sizes))
+        ends, left = np.cumsum(counts), shingles[again]
+        kept = np.flatnonzero(100 * counts >= percent * sizes)
+        return pa.table({"block": table["block"].take(pa.array(kept)), "set_key": table["set_key"].take(pa.array(kept)), "lone": pa.array((sizes - counts)[kept], pa.int32()),
+                         "shingles": pa.array([left[ends[i] - counts[i] : ends[i]].tobytes() for i in kept], pa.binary())})
+
+    def index(table: pa.Table, shared: pa.Table) -> pa.Table:
+        lone = table["lone"].to_numpy().astype(np.int64)
+        keys, of, places = cheapest_keys(*index_all(*read_sets(table), percent, lone), shared, buckets)
+        return pa.table({"key": pa.array(keys.view(np.int64)), "set_key": table["set_key"].take(pa.array(of)), "lone": pa.array(lone[of], pa.int32()), "place": pa.array(places, pa.int32())})
+
+    shared = shared_keys(blocks, buckets, lambda found: found[0], read_sets)
+    blocks.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(without_lone, PARTS).write.parquet(f"{folder}/parts")
+    parts = sets.sparkSession.read.parquet(f"{folder}/parts")
+    shared = shared_keys(parts, buckets, lambda found: found[0], lambda table: index_all(*read_sets(table), percent, table["lone"].to_numpy().astype(np.int64)))
+    return parts.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(index, KEYED)
+
+
 def verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of set keys whose sets are similar, by exact intersection."""
 
@@ -192,20 +243,22 @@ def verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def crossing_pairs(keyed: DataFrame, labels: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of sets that share a key but no label and are of similar size, each once, however many keys they share.
+    """Pairs (a, b) of sets that share a key but no label and may be similar, each once, however many keys they share.
 
-    `keyed` has set_key and key, `labels` node and label (a set without one is its own), `sizes` set_key and n.  Pairs with the
-    smallest set of a key are left out.
+    `keyed` has set_key, key and, if known, lone and place (see `keyed_sets`), `labels` node and label (a set without one is its own),
+    `sizes` set_key and n.  Pairs with the first set of a key (the one with the fewest lone shingles) are left out.
     """
-    labelled = keyed.join(labels, F.col("set_key") == F.col("node"), "left").select("key", "set_key", F.coalesce("label", "set_key").alias("label"))
-    mixed = labelled.groupBy("key").agg(F.min("label").alias("least"), F.max("label").alias("most"), F.min("set_key").alias("first")).where("least != most").select("key", "first")
+    keyed = keyed.withColumns({name: F.lit(0) for name in ("lone", "place") if name not in keyed.columns})
+    labelled = keyed.join(labels, F.col("set_key") == F.col("node"), "left").select(*keyed.columns, F.coalesce("label", "set_key").alias("label"))
+    mixed = labelled.groupBy("key").agg(F.min("label").alias("least"), F.max("label").alias("most"), F.min(F.struct("lone", "set_key"))["set_key"].alias("first")).where("least != most").select("key", "first")
     others = labelled.join(mixed, "key").where("set_key != first")
-    apart = others.join(sizes, "set_key").select("key", "set_key", "label", "n")
+    apart = others.join(sizes, "set_key").select("key", "set_key", "label", "n", "lone", "place")
     # Of two sets with different labels, one at least lacks the key's most common label: large groups never meet themselves.
     common = others.groupBy("key").agg(F.mode("label").alias("common"))
     rare = apart.join(common, "key").where("label != common").drop("common")
-    one, other = rare.toDF("key", "a", "label_a", "n_a"), apart.toDF("key", "b", "label_b", "n_b")
-    near = F.expr("label_a != label_b") & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+    one, other = rare.toDF("key", "a", "label_a", "n_a", "lone_a", "place_a"), apart.toDF("key", "b", "label_b", "n_b", "lone_b", "place_b")
+    differ = F.greatest("place_a", "place_b") + F.col("lone_a") + F.col("lone_b")
+    near = F.expr("label_a != label_b") & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")) & ((100 + percent) * differ <= (100 - percent) * F.expr("n_a + n_b"))
     return one.join(other, (one["key"] == other["key"]) & near).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
@@ -239,19 +292,21 @@ def find_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     Shingles are `words` consecutive words, A-Z lower-cased.  Documents link when 100 times their common shingles are at least
     `percent` times all of theirs.  Equal sets are compared once.  Documents without words link with nothing, not even each other.
 
-    Sets under one key are first compared with the smallest of them.  Only where that leaves several
+    Sets under one key are first compared with the one that has the fewest lone shingles.  Only where that leaves several
     groups under a key are the sets outside its largest group compared with those of other groups, if their sketches allow it.
     """
     spark = docs.sparkSession
     folder = new_work_dir(spark, "near-copies")
     indexed_sets(docs, words, percent).write.parquet(f"{folder}/sets")
     members = spark.read.parquet(f"{folder}/sets")
-    indexed = members.where("keys is not null")
-    sets = indexed.groupBy("set_key").agg(F.first("shingles").alias("shingles"))
-    sketches = indexed.groupBy("set_key").agg(F.first("n_shingles").alias("n"), F.first("parities").alias("bits"))
-    keyed = indexed.select("set_key", F.explode("keys").alias("key")).distinct()
-    firsts = keyed.groupBy("key").agg(F.min("set_key").alias("a"), F.max("set_key").alias("last")).where("a != last").select("key", "a")
-    stars = keyed.join(firsts, "key").where("a != set_key").select("a", F.col("set_key").alias("b")).distinct()
+    indexed = members.where("shingles is not null").groupBy("set_key")
+    indexed.agg(F.first("n_shingles").alias("n"), F.first("parities").alias("bits"), F.first("shingles").alias("shingles")).write.parquet(f"{folder}/distinct")
+    sets = spark.read.parquet(f"{folder}/distinct")
+    sketches = sets.select("set_key", "n", "bits")
+    keyed_sets(sets, percent, folder).write.parquet(f"{folder}/keyed")
+    keyed = spark.read.parquet(f"{folder}/keyed")
+    firsts = keyed.groupBy("key").agg(F.min(F.struct("lone", "set_key"))["set_key"].alias("a"))
+    stars = keyed.join(firsts, "key").where("a != set_key").select(F.least("a", "set_key").alias("a"), F.greatest("a", "set_key").alias("b")).distinct()
 
     def similar(pairs: DataFrame) -> DataFrame:
         near = pairs.join(sketches.toDF("a", "n_a", "bits_a"), "a").join(sketches.toDF("b", "n_b", "bits_b"), "b")

@@ -149,6 +149,27 @@ def test_sets_with_many_common_keys_are_compared_once(spark):
     assert Counter(map(tuple, near_copies.crossing_pairs(keyed, labels, sizes, 80).collect())) == Counter(expected)
 
 
+def test_edited_copies_that_are_not_similar_hardly_meet(spark, monkeypatch):
+    rng, met, find = random.Random(8), [], near_copies.crossing_pairs
+    text, copies = [f"w{i}" for i in range(300)], []
+    for n in range(80):  # each copy of the made-up text has 6 words of its own, far enough apart that no two copies are similar
+        words = list(text)
+        for place in rng.sample(range(2, 298, 5), 6):
+            words[place] = f"own{n}at{place}"
+        copies.append((n, " ".join(words)))
+    copies += [(n + 100, text + " end") for n, text in copies[:5]]
+
+    def count(*args):
+        pairs = find(*args)
+        met.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(near_copies, "crossing_pairs", count)
+    found = near_copies.find_near_copies(spark.createDataFrame(copies, "doc_id bigint, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {n: n % 100 for n, _ in copies}
+    assert 5 * met[0] < len(copies) * (len(copies) - 1) / 2
+
+
 def test_packing(docs, empty, rows):
     from tokenizers import Tokenizer
 
