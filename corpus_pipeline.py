@@ -38,8 +38,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of all documents, placed in sequences of 2,048 tokens."""
-    return pack_documents(docs)
+    """The pieces of all documents, placed in sequences of 2,048 tokens.
+
+    Executors still hold memory of the earlier stages, so this one takes little.
+    """
+    return pack_documents(docs, save_memory=True)
 
 
 STAGES = [

@@ -58,7 +58,7 @@ def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.n
     return bins, offsets
 
 
-def tokenize_pieces(docs: DataFrame, capacity: int, tokenizer_path: str | None = None) -> DataFrame:
+def tokenize_pieces(docs: DataFrame, capacity: int, tokenizer_path: str | None = None, save_memory: bool = False) -> DataFrame:
     """Every document as pieces of at most `capacity` tokens: position, length and CRC-32 of the ids.
 
     A document's ids end with id 0; a null text is empty and has that one id.
@@ -66,7 +66,7 @@ def tokenize_pieces(docs: DataFrame, capacity: int, tokenizer_path: str | None =
     import zlib
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = text_encoder(tokenizer_path)
+        encode = text_encoder(tokenizer_path, save_memory)
         for batch in batches:
             for first in range(0, batch.num_rows, AT_ONCE):
                 part = batch.slice(first, AT_ONCE)
@@ -83,14 +83,15 @@ def tokenize_pieces(docs: DataFrame, capacity: int, tokenizer_path: str | None =
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pieces, PIECES)
 
 
-def pack_documents(docs: DataFrame, capacity: int = 2048, tokenizer_path: str | None = None) -> DataFrame:
+def pack_documents(docs: DataFrame, capacity: int = 2048, tokenizer_path: str | None = None, save_memory: bool = False) -> DataFrame:
     """Pack all documents into sequences of at most `capacity` tokens; one row per piece.
 
     Only documents longer than a sequence are cut.  Texts are tokenized where
     they are read; only the pieces' lengths are shuffled.  Adaptive execution sizes
     the packing tasks, each of which fills its own sequences, so at most a few
     sequences per task stay partly empty.  An empty table gives no rows;
-    repeated rows are packed as documents of their own.
+    repeated rows are packed as documents of their own.  `save_memory` is for executors that
+    hold much besides (see `text_encoder`); the result is the same.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,5 +105,5 @@ def pack_documents(docs: DataFrame, capacity: int = 2048, tokenizer_path: str |
         rows = rows.append_column("sequence_id", pa.array(bins + (TaskContext.get().partitionId() << 40)))
         yield from rows.append_column("offset", pa.array(offsets)).to_batches()
 
-    pieces = tokenize_pieces(docs, capacity, tokenizer_path)
+    pieces = tokenize_pieces(docs, capacity, tokenizer_path, save_memory)
     return pieces.repartition(F.xxhash64("doc_id", "piece", "ids_crc32")).mapInArrow(pack, PACKED)

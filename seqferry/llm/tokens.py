@@ -15,6 +15,8 @@ from unicodedata import normalize
 
 # Bytes that remembered words and their pieces take in a worker before they are forgotten, and what each takes besides.
 REMEMBERED, PER_WORD = 200_000_000, 180
+# The same where memory is short, and how many marks by hash tell which words were asked for before.
+REMEMBERED_SHORT, MARKS = 40_000_000, 1 << 22
 # The pieces into which the vocabulary's own pre-tokenizer splits a lower-cased word.
 WORD_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
 # Characters from here on may be newer than the tokenizer's tables, so it splits such words itself.
@@ -30,43 +32,49 @@ def vocabulary_path(path: str | None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-def text_encoder(path: str | None = None):
+def text_encoder(path: str | None = None, save_memory: bool = False):
     """A function from a text to its ids as little-endian unsigned 32-bit bytes.
 
     One encoder per vocabulary lives in a module object of the worker process:
     functions reach executors by value, so a plain global would be lost after each task.
+    With `save_memory` it remembers words in a fifth of the memory and takes about a fifth longer.
     """
     path = vocabulary_path(path)
     kept = sys.modules.setdefault("_seqferry_encoders", types.ModuleType("_seqferry_encoders"))
     if not hasattr(kept, "by_path"):
         kept.by_path = {}
-    if path not in kept.by_path:
-        kept.by_path[path] = _make_encoder(path)
-    return kept.by_path[path]
+    if (path, save_memory) not in kept.by_path:
+        kept.by_path[path, save_memory] = _make_encoder(path, save_memory)
+    return kept.by_path[path, save_memory]
 
 
 class Remembered(dict):
     """Results of a function from strings to bytes, in `REMEMBERED` bytes at most.
 
-    When half of that is full, only what was asked for since then is kept.
+    When half of that is full, only what was asked for since then is kept.  With `save_memory` the limit is
+    `REMEMBERED_SHORT`, and a result is kept once it is asked for again, as most words of a large corpus are rare.
     """
 
-    def __init__(self, function):
+    def __init__(self, function, save_memory: bool = False):
         self.function, self.size, self.older = function, 0, {}
+        self.most, self.marks = (REMEMBERED_SHORT, bytearray(MARKS)) if save_memory else (REMEMBERED, None)
 
     def __missing__(self, key: str) -> bytes:
         value = self.older.get(key)
         if value is None:
-            value = self.function(key)
+            value, mark = self.function(key), hash(key) % MARKS
+            if self.marks and not self.marks[mark]:
+                self.marks[mark] = 1
+                return value
         self.size += len(key) + len(value) + PER_WORD
-        if 2 * self.size > REMEMBERED:
-            self.older, self.size = dict(self), 0
+        if 2 * self.size > self.most:
+            self.older, self.size, self.marks = dict(self), 0, self.marks and bytearray(MARKS)
             self.clear()
         self[key] = value
         return value
 
 
-def _make_encoder(path: str):
+def _make_encoder(path: str, save_memory: bool):
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     import regex
     from tokenizers import Tokenizer
@@ -92,7 +100,7 @@ def _make_encoder(path: str):
         pieces = [lowered] if lowered.isalpha() else split_word(lowered)
         return piece_ids(word) if pieces == [word] else b"".join(map(words.__getitem__, pieces))
 
-    words = Remembered(word_ids)
+    words = Remembered(word_ids, save_memory)
 
     def by_word(text: str) -> bytes:
         return b"".join(map(words.__getitem__, text.split()))

@@ -16,7 +16,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from seqferry.llm import blocks, exact, fingerprints, language, main_text, matrices, mixing, near_copies, packing, repeated_bytes, repeated_words
+from seqferry.llm import blocks, exact, fingerprints, language, main_text, matrices, mixing, near_copies, packing, repeated_bytes, repeated_words, tokens
 from seqferry.llm.tokens import text_encoder, vocabulary_path
 
 SPACE = "[\x20\x09-\x0d]+"
@@ -191,6 +191,19 @@ def test_packing(docs, empty, rows):
     assert packing.pack_documents(empty).count() == 0
 
 
+def test_encoder_that_saves_memory(monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED_SHORT", 20_000)
+    rng = random.Random(4)
+    texts = [" ".join("".join(rng.choices("abcde.", k=rng.randint(1, 4))) for _ in range(200)) for _ in range(20)]
+    encode = tokens._make_encoder(vocabulary_path(None), save_memory=True)
+    assert [encode(t) for t in texts] == [text_encoder()(t) for t in texts]
+    words = tokens.Remembered(str.encode, save_memory=True)
+    assert [words[w] for w in "a b c a a".split()] == [b"a", b"b", b"c", b"a", b"a"] and list(words) == ["a"]
+    for n in range(2_000):
+        assert words[str(n % 1_000)] == str(n % 1_000).encode()
+        assert (len(words) + len(words.older)) * tokens.PER_WORD <= 20_000
+
+
 def test_sums_of_squares_fill_sequences():
     lengths = np.random.default_rng(2).integers(1, 900, 5000)
     sequences, _ = packing.sum_of_squares(lengths, 2048)
